@@ -71,6 +71,13 @@ def read_csv_quoted(spark: SparkSession, paths: str | Sequence[str], columns: Se
                      F.col("_corrupt_record").alias("bad_record"))
 
 
+def unescape_field(field: Column) -> Column:
+    """Decode one backslash-escaped field: exactly ``\\N`` is NULL and a
+    backslash followed by a character stands for that character."""
+    return (F.when(field == r"\N", F.lit(None).cast("string"))
+            .otherwise(F.regexp_replace(field, r"\\(.)", "$1")))
+
+
 def read_delimited_text(spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Comma-separated, backslash-escaped text after one skipped header line.
 
@@ -90,12 +97,7 @@ def read_delimited_text(spark: SparkSession, paths: str | Sequence[str], columns
              .select(F.coalesce(F.col("line"), F.lit("")).alias("line"), source_file_name().alias("source_file")))
     fields = F.regexp_extract_all(F.concat(F.col("line"), F.lit(",")),
                                   F.lit(r"((?:[^,\\]|\\.)*+),"), F.lit(1))
-    decoded = [
-        F.when(F.get(F.col("fields"), i) == r"\N", F.lit(None).cast("string"))
-        .otherwise(F.regexp_replace(F.get(F.col("fields"), i), r"\\(.)", "$1"))
-        .alias(name)
-        for i, name in enumerate(columns)
-    ]
+    decoded = [unescape_field(F.get(F.col("fields"), i)).alias(name) for i, name in enumerate(columns)]
     return (lines.select(fields.alias("fields"), "source_file", "line")
             .select(*decoded, "source_file",
                     F.when(F.length(F.array_join("fields", ",")) == F.length("line"),
