@@ -19,8 +19,9 @@ from lakeetl.functions.scalars import (
 )
 from lakeetl.operators.relational import apply_mapping, desc_nulls_last_key, keep_values, pick_one_per_key
 from lakeetl.session import table_path
-from lakeetl.sources.readers import read_parquet
-from lakeetl.spec import STATISTICS_MAPPING, STATISTICS_REGIONS
+from lakeetl.sinks.writers import write_compacted, write_dataset, write_partitioned
+from lakeetl.sources.readers import read_json_documents, read_parquet, read_partitions
+from lakeetl.spec import CATEGORY_DOCUMENT_SCHEMA, STATISTICS_MAPPING, STATISTICS_REGIONS
 
 _MICROS_PER_HOUR = 3_600_000_000
 _MICROS_PER_DAY = 86_400_000_000
@@ -52,6 +53,28 @@ def cleanse_statistics(raw: DataFrame, regions=STATISTICS_REGIONS) -> DataFrame:
     return apply_mapping(keep_values(raw, "region", regions), statistics_mapping())
 
 
+def cleanse_statistics_table(spark: SparkSession, raw_table: str, sink: str,
+                             regions=STATISTICS_REGIONS) -> DataFrame:
+    """Scan only the listed region partitions of a raw catalog table, map the
+    17 columns and append Snappy Parquet under ``region=<value>`` folders."""
+    raw = read_partitions(spark, raw_table, F.col("region").isin(list(regions)))
+    write_partitioned(cleanse_statistics(raw, regions), sink, ["region"], mode="append")
+    return read_parquet(spark, sink)
+
+
+def replace_region_partitions(batch: DataFrame, sink: str) -> DataFrame:
+    """Overwrite only the region partitions present in ``batch``; other
+    regions keep their files."""
+    write_partitioned(batch, sink, ["region"], mode="overwrite_partitions")
+    return read_parquet(batch.sparkSession, sink)
+
+
+def compact_dataset(spark: SparkSession, source: str, sink: str, num_files: int = 1) -> DataFrame:
+    """Rewrite a Parquet dataset into exactly ``num_files`` files, rows unchanged."""
+    write_compacted(read_parquet(spark, source), sink, num_files)
+    return read_parquet(spark, sink)
+
+
 # -- category documents ------------------------------------------------------------
 
 
@@ -65,6 +88,14 @@ def flatten_categories(docs: DataFrame) -> DataFrame:
     return sanitize_names(flatten_structs(items, sep="."))
 
 
+def load_category_documents(spark: SparkSession, docs_path: str, table: str, table_path: str,
+                            mode: str = "append") -> dict:
+    """Flatten the category documents under ``docs_path`` into catalog table
+    ``table`` (Parquet at ``table_path``) and return the write summary."""
+    docs = read_json_documents(spark, docs_path, CATEGORY_DOCUMENT_SCHEMA).drop("file_name")
+    return write_dataset(flatten_categories(docs), table, table_path, mode)
+
+
 def document_region(file_name: Column | str) -> Column:
     """Region of a category document: its file name, lower-cased, up to the first ``_``."""
     return F.split(F.lower(F.col(file_name) if isinstance(file_name, str) else file_name), "_", 2)[0]
