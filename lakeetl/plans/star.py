@@ -187,9 +187,37 @@ def files_of_table(routed: DataFrame, table: str) -> DataFrame:
     return routed.where(F.lower("file_name").contains(table))
 
 
-def _paths(df: DataFrame) -> list[str]:
-    # File paths are metadata: one entry per file, never rows of data.
-    return [r.path for r in df.select("path").distinct().collect()]
+@dataclass(frozen=True)
+class StarFile:
+    """One star file: its routing and whether the ledger records it."""
+
+    file_name: str
+    path: str
+    target: str
+    candidate: bool
+    routable: bool
+    seen: bool
+
+    def belongs_to(self, table: str) -> bool:
+        return table in self.file_name.lower()
+
+
+def file_plan(spark: SparkSession, folder: str, ledger: DataFrame | None = None) -> list[StarFile]:
+    """Every ``.csv`` file in ``folder`` with its routing and ledger state.
+
+    One small job: file names are metadata (a few per batch), so the plan is
+    kept on the driver to pick the files each table's scan reads.
+    """
+    routed = route_files(list_star_files(spark, folder)).withColumn("__key", F.lower("file_name"))
+    if ledger is not None:
+        recorded = (ledger.select(F.lower("filename").alias("__key")).distinct()
+                    .withColumn("__seen", F.lit(True)))
+        routed = routed.join(recorded, "__key", "left")
+    else:
+        routed = routed.withColumn("__seen", F.lit(False))
+    rows = routed.select("file_name", "path", "target", "candidate", "routable",
+                         F.coalesce("__seen", F.lit(False)).alias("seen")).collect()
+    return sorted((StarFile(**r.asDict()) for r in rows), key=lambda f: f.file_name)
 
 
 # -- reports on the files ---------------------------------------------------------------
@@ -225,25 +253,27 @@ def reconcile_ledger(spark: SparkSession, folder: str, ledger: DataFrame) -> Dat
 
 def parse_table_files(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Typed rows of every file of one star table in ``folder``."""
-    spec = STAR_SPECS[table]
-    files = files_of_table(route_files(list_star_files(spark, folder)), table)
-    return parse_files(spark, _paths(files), spec)
+    paths = [f.path for f in file_plan(spark, folder) if f.belongs_to(table)]
+    return parse_files(spark, paths, STAR_SPECS[table])
 
 
 def type_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Every breaking value in every star file, grouped by file, column and text."""
-    routed = route_files(list_star_files(spark, folder))
+    plan = file_plan(spark, folder)
     parts = []
     for spec in STAR_LOAD_ORDER:
-        paths = _paths(files_of_table(routed, spec.name))
+        paths = [f.path for f in plan if f.belongs_to(spec.name)]
         if paths:
             parts.append(violation_cells(read_raw(spark, paths, spec).drop("bad_record"), spec))
+    if not parts:
+        return spark.createDataFrame(
+            [], "source_file string, table_name string, column_name string, raw_value string, rows bigint")
     cells = parts[0]
     for p in parts[1:]:
         cells = cells.unionByName(p)
-    targets = routed.select(F.col("file_name").alias("source_file"), F.col("target").alias("table_name"))
+    targets = spark.createDataFrame([(f.file_name, f.target) for f in plan], "source_file string, table_name string")
     return (cells.groupBy("source_file", "column_name", "raw_value").agg(F.count(F.lit(1)).alias("rows"))
-            .join(targets, "source_file", "left")
+            .join(F.broadcast(targets), "source_file", "left")
             .select("source_file", "table_name", "column_name", "raw_value", "rows"))
 
 
@@ -257,17 +287,12 @@ class KeyInputs:
 
 def key_inputs_from_files(spark: SparkSession, folder: str, ledger: DataFrame) -> KeyInputs:
     """Batch rows from new routable files; stored rows from recorded files."""
-    routed = route_files(list_star_files(spark, folder))
-    recorded = ledger.select(F.lower("filename").alias("__key")).distinct()
-    keyed = routed.withColumn("__key", F.lower("file_name"))
-    fresh = keyed.join(recorded, "__key", "left_anti")
-    seen = keyed.join(recorded, "__key", "left_semi")
+    plan = file_plan(spark, folder, ledger)
     batch, stored = {}, {}
     for spec in STAR_LOAD_ORDER:
-        b = _paths(fresh.where(F.col("table_name") == spec.name))
-        s = _paths(seen.where(F.col("table_name") == spec.name))
-        batch[spec.name] = _typed_or_empty(spark, b, spec)
-        stored[spec.name] = _typed_or_empty(spark, s, spec)
+        mine = [f for f in plan if f.routable and f.target == spec.name]
+        batch[spec.name] = _typed_or_empty(spark, [f.path for f in mine if not f.seen], spec)
+        stored[spec.name] = _typed_or_empty(spark, [f.path for f in mine if f.seen], spec)
     return KeyInputs(batch, stored)
 
 
@@ -306,6 +331,8 @@ def reference_violations(inputs: KeyInputs) -> DataFrame:
 
 # -- the all-or-nothing load ---------------------------------------------------------
 
+_VIOLATION_SCHEMA = "check string, table_name string, detail string, rows bigint"
+
 
 @dataclass
 class StarLoadResult:
@@ -318,6 +345,13 @@ def star_table_name(database: str | None, table: str) -> str:
     return f"{database}.{table}" if database else table
 
 
+def _stored_rows(spark: SparkSession, name: str, spec: TableSpec, load_id: str) -> DataFrame:
+    if spark.catalog.tableExists(name):
+        # Rows an interrupted attempt of this same load wrote are not "stored".
+        return spark.table(name).where(F.col(LOAD_ID) != load_id)
+    return _typed_or_empty(spark, [], spec)
+
+
 def load_star(spark: SparkSession, folder: str, ledger_path: str, warehouse: str,
               database: str | None = None, raise_on_failure: bool = False) -> StarLoadResult:
     """Load unseen star files into the five tables, parents first, all or nothing.
@@ -325,10 +359,10 @@ def load_star(spark: SparkSession, folder: str, ledger_path: str, warehouse: str
     1. List the ``.csv`` files and drop those whose lower-case name is in
        the ledger.
     2. Route the rest; a candidate that routes to no star table fails the run.
-    3. Parse each table's new files and check types, field counts, primary
-       keys (against the batch and the stored table) and foreign keys
-       (against stored and new parents).  Any violation fails the run and
-       nothing is written.
+    3. Parse each table's new files once (checkpointed to the shared folder)
+       and check types, field counts, primary keys (against the batch and
+       the stored table) and foreign keys (against stored and new parents).
+       Any violation fails the run and nothing is written.
     4. Create missing tables from their declared model, write each table's
        rows under a ``load_id`` partition derived from the loaded file names
        (a retry after a crash overwrites the same partition, so it adds no
@@ -337,94 +371,74 @@ def load_star(spark: SparkSession, folder: str, ledger_path: str, warehouse: str
     Returns the status of every file (``seen``, ``ignored``, ``loaded`` or
     ``failed``) and, on failure, the violations.
     """
-    files = list_star_files(spark, folder)
     ledger = read_parquet(spark, ledger_path)
-    recorded = ledger.select(F.lower("filename").alias("__key")).distinct()
-    routed = route_files(files).withColumn("__key", F.lower("file_name"))
-    seen = routed.join(recorded, "__key", "left_semi")
-    fresh = routed.join(recorded, "__key", "left_anti")
-    candidates = fresh.where("candidate")
-    # One row per new candidate file: small metadata, kept on the driver to
-    # drive per-table reads.
-    plan = candidates.select("file_name", "path", "target", "routable").collect()
-    load_id = hashlib.sha1("\n".join(sorted(r.file_name.lower() for r in plan)).encode()).hexdigest()[:16]
-
-    batch, stored = {}, {}
-    problems = []
-    for r in plan:
-        if not r.routable:
-            problems.append(("routing", r.file_name, r.target))
+    plan = file_plan(spark, folder, ledger)
+    new = [f for f in plan if f.candidate and not f.seen]
+    load_id = hashlib.sha1("\n".join(sorted(f.file_name.lower() for f in new)).encode()).hexdigest()[:16]
+
+    batch, stored, checks = {}, {}, []
+    unroutable = [("routing", f.file_name, f.target, 1) for f in new if not f.routable]
+    if unroutable:
+        checks.append(spark.createDataFrame(unroutable, _VIOLATION_SCHEMA))
     for spec in STAR_LOAD_ORDER:
-        paths = [r.path for r in plan if r.routable and r.target == spec.name]
-        raw = read_raw(spark, paths, spec) if paths else None
-        if raw is not None:
-            # Written once to the shared folder: every later check reads it, not the files.
-            raw = raw.checkpoint(eager=True)
+        paths = [f.path for f in new if f.routable and f.target == spec.name]
+        if paths:
+            # Parsed once and written to the shared folder: the checks and the
+            # final write all read these rows, never the files again.
+            raw = read_raw(spark, paths, spec).checkpoint(eager=True)
             batch[spec.name] = type_rows(raw.drop("bad_record"), spec)
-            bad_records = raw.where(F.col("bad_record").isNotNull()).count()
-            if bad_records:
-                problems.append(("field_count", spec.name, bad_records))
+            checks.append(raw.where(F.col("bad_record").isNotNull()).groupBy("source_file")
+                          .agg(F.count(F.lit(1)).alias("rows"))
+                          .select(F.lit("field_count").alias("check"), F.lit(spec.name).alias("table_name"),
+                                  F.col("source_file").alias("detail"), "rows"))
+            checks.append(batch[spec.name].select(F.explode("violations").alias("detail"))
+                          .groupBy("detail").agg(F.count(F.lit(1)).alias("rows"))
+                          .select(F.lit("type").alias("check"), F.lit(spec.name).alias("table_name"),
+                                  "detail", "rows"))
         else:
             batch[spec.name] = _typed_or_empty(spark, [], spec)
-        name = star_table_name(database, spec.name)
-        if spark.catalog.tableExists(name):
-            stored[spec.name] = spark.table(name).where(F.col(LOAD_ID) != load_id)
-        else:
-            stored[spec.name] = _typed_or_empty(spark, [], spec)
+        stored[spec.name] = _stored_rows(spark, star_table_name(database, spec.name), spec, load_id)
 
     inputs = KeyInputs(batch, stored)
-    type_problems = None
+    checks.append(key_violations(inputs).select(
+        F.concat(F.lit("primary_key:"), "kind").alias("check"), "table_name",
+        F.col("key_value").alias("detail"), "rows"))
+    checks.append(reference_violations(inputs).select(
+        F.lit("foreign_key").alias("check"), F.col("child_table").alias("table_name"),
+        F.concat_ws("=", "fk_column", F.col("fk_value").cast("string")).alias("detail"), "rows"))
+    violations = checks[0]
+    for c in checks[1:]:
+        violations = violations.unionByName(c)
+    failed = bool(new) and not violations.isEmpty()
+
     for spec in STAR_LOAD_ORDER:
-        cells = (batch[spec.name].where(F.size("violations") > 0)
-                 .select(F.lit(spec.name).alias("table_name"), F.explode("violations").alias("column_name")))
-        type_problems = cells if type_problems is None else type_problems.unionByName(cells)
-    type_summary = type_problems.groupBy("table_name", "column_name").count()
-    pk = key_violations(inputs)
-    fk = reference_violations(inputs)
-    violations = (type_summary.select(F.lit("type").alias("check"), "table_name",
-                                      F.col("column_name").alias("detail"), F.col("count").alias("rows"))
-                  .unionByName(pk.select(F.concat(F.lit("primary_key:"), "kind").alias("check"), "table_name",
-                                         F.col("key_value").alias("detail"), "rows"))
-                  .unionByName(fk.select(F.lit("foreign_key").alias("check"),
-                                         F.col("child_table").alias("table_name"),
-                                         F.concat_ws("=", "fk_column", F.col("fk_value").cast("string"))
-                                         .alias("detail"), "rows")))
-    for kind, where, what in problems:
-        violations = violations.unionByName(spark.createDataFrame(
-            [(kind, str(where), str(what), 1)], "check string, table_name string, detail string, rows bigint"))
-    violations = violations.checkpoint(eager=True)
-    failed = not violations.isEmpty()
-
-    if not failed and plan:
+        ensure_table(spark, star_table_name(database, spec.name), spec.ddl() + f", {LOAD_ID} string",
+                     f"{warehouse.rstrip('/')}/{spec.name}", [LOAD_ID])
+    if new and not failed:
         for spec in STAR_LOAD_ORDER:
-            name = star_table_name(database, spec.name)
-            location = f"{warehouse.rstrip('/')}/{spec.name}"
-            ensure_table(spark, name, spec.ddl() + f", {LOAD_ID} string", location, [LOAD_ID])
-            rows = batch[spec.name]
-            if rows.isEmpty():
+            if not any(f.target == spec.name for f in new):
                 continue
-            (rows.select(*spec.column_names, F.lit(load_id).alias(LOAD_ID))
+            (batch[spec.name].select(*spec.column_names, F.lit(load_id).alias(LOAD_ID))
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(LOAD_ID).parquet(location))
-            spark.catalog.recoverPartitions(name)
-        loaded_files = spark.createDataFrame([(r.file_name, r.target) for r in plan],
+             .partitionBy(LOAD_ID).parquet(f"{warehouse.rstrip('/')}/{spec.name}"))
+            spark.catalog.recoverPartitions(star_table_name(database, spec.name))
+        loaded_files = spark.createDataFrame([(f.file_name, f.target) for f in new],
                                              "file_name string, table_name string")
         record_loaded_files(loaded_files, ledger_path)
-    elif not plan:
-        for spec in STAR_LOAD_ORDER:
-            ensure_table(spark, star_table_name(database, spec.name), spec.ddl() + f", {LOAD_ID} string",
-                         f"{warehouse.rstrip('/')}/{spec.name}", [LOAD_ID])
-
-    status = (routed.join(seen.select("__key").distinct().withColumn("__seen", F.lit(True)), "__key", "left")
-              .select("file_name",
-                      F.when(F.col("candidate"), F.col("target")).alias("table_name"),
-                      F.when(F.col("__seen"), F.lit("seen"))
-                      .when(~F.col("candidate"), F.lit("ignored"))
-                      .when(F.lit(failed), F.lit("failed"))
-                      .otherwise(F.lit("loaded")).alias("status")))
+
+    def status(f: StarFile) -> str:
+        if f.seen:
+            return "seen"
+        if not f.candidate:
+            return "ignored"
+        return "failed" if failed else "loaded"
+
+    status_df = spark.createDataFrame(
+        [(f.file_name, f.target if f.candidate else None, status(f)) for f in plan],
+        "file_name string, table_name string, status string")
     if failed and raise_on_failure:
         raise StarLoadError(f"star load refused: {violations.limit(20).collect()}")
-    return StarLoadResult(status, violations if failed else None, not failed and bool(plan))
+    return StarLoadResult(status_df, violations if failed else None, bool(new) and not failed)
 
 
 # -- reports on the typed tables ---------------------------------------------------------

@@ -139,8 +139,10 @@ def latest_video_stats(stats: DataFrame) -> DataFrame:
         "likes", "dislikes", "comment_count")
     order = [desc_nulls_last_key("trending_day", "date"), desc_nulls_last_key("views", "long"),
              desc_nulls_last_key("captured_at"), F.col("title")]
+    # Days per (video, region) are bounded by the calendar, so the distinct
+    # set is collected in the same single-shuffle aggregation as the pick.
     picked = pick_one_per_key(rows, ["video_id", "region"], order, extra=[
-        F.count_distinct("trending_day").alias("days_trending"),
+        F.size(F.collect_set("trending_day")).cast("long").alias("days_trending"),
         F.min("trending_day").alias("first_day"),
         F.max("trending_day").alias("last_day"),
     ])
