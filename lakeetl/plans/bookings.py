@@ -367,6 +367,28 @@ def booking_hub_traffic(spark: SparkSession, tables_root: str) -> DataFrame:
     return hub_traffic(curate_requests(_read(spark, tables_root, REQUESTS)))
 
 
+def movement_transitions(movements: DataFrame) -> DataFrame:
+    """Life-cycle transitions between consecutive movements of a request.
+
+    Exact repeated rows count once.  Movements of a request are ordered by
+    date, then movement id, code, comment and flag; each movement forms a
+    transition from the one before it (NULL for the first).  One row per
+    (from_movement, to_movement): transitions counted, and distinct requests.
+    """
+    distinct_rows = movements.repartition("id_request").dropDuplicates()
+    order = Window.partitionBy("id_request").orderBy(
+        "movement_date", "id_request_movement", "movement", F.col("comments").asc_nulls_first(),
+        F.col("movement_error_flag").asc_nulls_first())
+    steps = distinct_rows.select("id_request", F.lag("movement").over(order).alias("from_movement"),
+                                 F.col("movement").alias("to_movement"))
+    return steps.groupBy("from_movement", "to_movement").agg(
+        F.count(F.lit(1)).alias("transitions"), F.count_distinct("id_request").alias("requests"))
+
+
+def booking_movement_transitions(spark: SparkSession, tables_root: str) -> DataFrame:
+    return movement_transitions(curate_movements(_read(spark, tables_root, MOVEMENTS)))
+
+
 # -- reference SQL (DuckDB) over the typed tables, used by the tests -------------------
 
 CURATED_REQUESTS_SQL = """
@@ -490,3 +512,12 @@ SELECT code, departures, arrivals,
        CAST(dense_rank() OVER (ORDER BY departures + arrivals DESC) AS INTEGER) AS traffic_rank
 FROM t
 """
+
+MOVEMENT_TRANSITIONS_SQL = _CURATED_CTES + """
+, d AS (SELECT DISTINCT * FROM m),
+s AS (SELECT id_request, lag(movement) OVER (PARTITION BY id_request ORDER BY movement_date, id_request_movement,
+             movement, comments ASC NULLS FIRST, movement_error_flag ASC NULLS FIRST) AS from_movement,
+             movement AS to_movement FROM d)
+SELECT from_movement, to_movement, count(*) AS transitions, count(DISTINCT id_request) AS requests
+FROM s GROUP BY 1, 2
+"""

@@ -519,6 +519,18 @@ def revenue_rank(enriched: DataFrame, top: int = 10) -> DataFrame:
             .select("subcategoryname", "rank", "productkey", "productname", "revenue"))
 
 
+def monthly_subcategory_revenue(enriched: DataFrame) -> DataFrame:
+    """Order lines, orders, units and revenue per month and product subcategory.
+
+    Lines without revenue or order date are left out; a NULL subcategory
+    (unknown product or subcategory) forms its own group.
+    """
+    lines = enriched.where(F.col("revenue").isNotNull() & F.col("orderdate").isNotNull())
+    return (lines.groupBy(month_start("orderdate").alias("month"), "subcategoryname")
+            .agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("ordernumber").alias("orders"),
+                 F.sum("orderquantity").cast("long").alias("units"), F.sum("revenue").alias("revenue")))
+
+
 def _shop(spark: SparkSession, tables_root: str, table: str, shop_table: str) -> DataFrame:
     return typed_from_table(read_parquet(spark, table_path(tables_root, shop_table)), table)
 
@@ -547,6 +559,10 @@ def product_revenue_rank(spark: SparkSession, tables_root: str) -> DataFrame:
     return revenue_rank(sales_enriched(spark, tables_root))
 
 
+def sales_monthly_subcategory_revenue(spark: SparkSession, tables_root: str) -> DataFrame:
+    return monthly_subcategory_revenue(sales_enriched(spark, tables_root))
+
+
 # -- reference SQL (DuckDB) over the shop tables, used by the tests ----------------------
 #
 # The shop tables hold each file field's text; these templates type that
@@ -644,3 +660,10 @@ r AS (SELECT *, row_number() OVER (PARTITION BY subcategoryname ORDER BY revenue
 SELECT subcategoryname, CAST(rank AS INTEGER) AS rank, productkey, productname, revenue
 FROM r WHERE rank <= 10
 """
+
+SALES_MONTHLY_SUBCATEGORY_REVENUE_SQL = f"""
+SELECT CAST(date_trunc('month', orderdate) AS DATE) AS month, subcategoryname, count(*) AS lines,
+       count(DISTINCT ordernumber) AS orders, sum(orderquantity) AS units, sum(revenue) AS revenue
+FROM ({SALES_ENRICHED_SQL}) WHERE revenue IS NOT NULL AND orderdate IS NOT NULL
+GROUP BY 1, 2
+"""

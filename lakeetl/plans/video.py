@@ -131,6 +131,17 @@ def trending_with_category(spark: SparkSession, tables_root: str) -> DataFrame:
                                     _read(spark, tables_root, "category_docs"))
 
 
+def category_views(with_titles: DataFrame) -> DataFrame:
+    """Rows, distinct videos and views per region and category, with its title."""
+    return (with_titles.groupBy("region", "category_id", "category_title")
+            .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("video_id").alias("videos"),
+                 F.coalesce(F.sum("views"), F.lit(0)).cast("long").alias("total_views")))
+
+
+def category_views_by_region(spark: SparkSession, tables_root: str) -> DataFrame:
+    return category_views(trending_with_category(spark, tables_root))
+
+
 def latest_video_stats(stats: DataFrame) -> DataFrame:
     """One row per (video, region): counts of the latest trending row and the
     span of trending days."""
@@ -521,3 +532,9 @@ FROM ({NOTIFICATION_OBJECT_PATHS_SQL})
 WHERE starts_with(event_name, 'ObjectCreated') AND ends_with(object_key, '_category_id.json')
 GROUP BY bucket, object_key
 """
+
+CATEGORY_VIEWS_BY_REGION_SQL = f"""
+SELECT region, category_id, category_title, count(*) AS rows, count(DISTINCT video_id) AS videos,
+       CAST(coalesce(sum(views), 0) AS BIGINT) AS total_views
+FROM ({TRENDING_WITH_CATEGORY_SQL}) GROUP BY 1, 2, 3
+"""

@@ -12,6 +12,7 @@ CASES = [
     (s.sales_units_by_territory_month, s.SALES_UNITS_BY_TERRITORY_MONTH_SQL),
     (s.customer_order_summary, s.CUSTOMER_ORDER_SUMMARY_SQL),
     (s.product_revenue_rank, s.PRODUCT_REVENUE_RANK_SQL),
+    (s.sales_monthly_subcategory_revenue, s.SALES_MONTHLY_SUBCATEGORY_REVENUE_SQL),
 ]
 
 

@@ -23,6 +23,7 @@ CASES = [
     (v.late_row_report, v.LATE_ROW_REPORT_SQL),
     (v.notification_object_paths, v.NOTIFICATION_OBJECT_PATHS_SQL),
     (v.category_files_to_ingest, v.CATEGORY_FILES_TO_INGEST_SQL),
+    (v.category_views_by_region, v.CATEGORY_VIEWS_BY_REGION_SQL),
 ]
 
 
