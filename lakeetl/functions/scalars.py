@@ -50,6 +50,19 @@ def coerce_decimal(c: Column | str, precision: int = 10, scale: int = 2) -> Colu
     return F.when(c.rlike(_DECIMAL_TEXT), rounded.try_cast(f"decimal({precision},{scale})"))
 
 
+def coerce_numeric(c: Column | str, sql_type: str) -> Column:
+    """Text to ``int`` or ``decimal(p,s)``; NULL when the text breaks the type.
+
+    A NULL result from non-NULL text is how callers detect a violation.
+    """
+    if sql_type == "int":
+        return coerce_int(c)
+    if sql_type.startswith("decimal(") and sql_type.endswith(")"):
+        precision, scale = (int(x) for x in sql_type[8:-1].split(","))
+        return coerce_decimal(c, precision, scale)
+    raise ValueError(f"not a numeric type: {sql_type}")
+
+
 def coerce_char(c: Column | str, n: int) -> Column:
     """Text to CHAR(n): at most ``n`` characters once trailing blanks go,
     padded with blanks to exactly ``n``.  NULL when longer."""
