@@ -21,6 +21,21 @@ from lakeetl.functions.scalars import trending_day
 
 Transform = Callable[[DataFrame], DataFrame]
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Use the RocksDB state store unless a provider was chosen explicitly.
+
+    Keyed state (seen keys, running totals) grows with the distinct keys of
+    the stream; RocksDB keeps it on local disk with checkpointed changelogs
+    instead of in executor memory.  The choice is recorded in each query's
+    checkpoint, so it only affects queries started from a new checkpoint.
+    """
+    if spark.conf.get(_STATE_STORE, None) is None:
+        spark.conf.set(_STATE_STORE, _ROCKSDB)
+
 
 def file_stream(spark: SparkSession, source: str, schema: T.StructType, fmt: str = "parquet",
                 options: dict | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -120,6 +135,7 @@ def first_rows(stream: DataFrame, keys: Sequence[str], order_col: str) -> DataFr
 def dedup_trending(spark: SparkSession, source: str, schema: T.StructType, sink: str,
                    checkpoint: str, max_files_per_trigger: int | None = 1) -> None:
     """Stream raw trending rows and keep the first row of each (video, day, region)."""
+    keep_state_on_disk(spark)
     stream = file_stream(spark, source, schema, max_files_per_trigger=max_files_per_trigger)
     append_to_parquet(first_rows(stream, ["video_id", "trending_date", "region"], "captured_at"),
                       sink, checkpoint)
@@ -140,6 +156,7 @@ def region_day_totals(spark: SparkSession, source: str, schema: T.StructType, si
     The totals live in the state store (one entry per region and day); after
     each micro-batch the whole, small result replaces the snapshot at ``sink``.
     """
+    keep_state_on_disk(spark)
     stream = file_stream(spark, source, schema, max_files_per_trigger=max_files_per_trigger)
     totals = (stream.groupBy("region", trending_day("trending_date").alias("trending_day"))
               .agg(F.count(F.lit(1)).alias("rows"),
@@ -160,6 +177,7 @@ def watermarked_day_counts(spark: SparkSession, source: str, schema: T.StructTyp
     day is emitted once, when the watermark passes it, and its state is
     then freed, so the state holds only the open days.
     """
+    keep_state_on_disk(spark)
     stream = file_stream(spark, source, schema, max_files_per_trigger=max_files_per_trigger)
     day = trending_day("trending_date")
     day_end = F.timestamp_micros((F.unix_date(day).cast("long") + 1) * F.lit(86_400_000_000))
