@@ -165,6 +165,34 @@ def video_latest_stats(spark: SparkSession, tables_root: str) -> DataFrame:
     return latest_video_stats(_stats(spark, tables_root))
 
 
+def trending_streaks(stats: DataFrame) -> DataFrame:
+    """Runs of consecutive trending days per (video, region).
+
+    Distinct non-NULL trending days are numbered in order; days of one run
+    share ``day - number``.  Per (video, region): the number of runs and the
+    longest run (the earliest when tied) with its first and last day.  Days
+    per video are bounded by the calendar, so each group is small.
+    """
+    days = (with_trending_day(stats).where(F.col("trending_day").isNotNull())
+            .select("video_id", "region", "trending_day").distinct())
+    order = Window.partitionBy("video_id", "region").orderBy("trending_day")
+    island = F.unix_date("trending_day") - F.row_number().over(order)
+    runs = (days.withColumn("island", island)
+            .groupBy("video_id", "region", "island")
+            .agg(F.count(F.lit(1)).alias("days"), F.min("trending_day").alias("start"),
+                 F.max("trending_day").alias("end")))
+    longest = F.min_by(F.struct("days", "start", "end"),
+                       F.struct((-F.col("days")).alias("neg_days"), F.col("start")))
+    return (runs.groupBy("video_id", "region")
+            .agg(F.count(F.lit(1)).alias("streaks"), longest.alias("best"))
+            .select("video_id", "region", "streaks", F.col("best.days").alias("longest_streak_days"),
+                    F.col("best.start").alias("longest_start"), F.col("best.end").alias("longest_end")))
+
+
+def video_trending_streaks(spark: SparkSession, tables_root: str) -> DataFrame:
+    return trending_streaks(_stats(spark, tables_root))
+
+
 def engagement(latest: DataFrame) -> DataFrame:
     likes, dislikes = F.col("likes"), F.col("dislikes")
     like_ratio = F.when(likes + dislikes != 0, likes.cast("double") / (likes + dislikes))
@@ -538,3 +566,15 @@ SELECT region, category_id, category_title, count(*) AS rows, count(DISTINCT vid
        CAST(coalesce(sum(views), 0) AS BIGINT) AS total_views
 FROM ({TRENDING_WITH_CATEGORY_SQL}) GROUP BY 1, 2, 3
 """
+
+VIDEO_TRENDING_STREAKS_SQL = f"""
+WITH d AS (SELECT DISTINCT video_id, region, {TRENDING_DAY_SQL} AS day FROM trending_stats),
+i AS (SELECT video_id, region, day,
+             (day - DATE '1970-01-01') - row_number() OVER (PARTITION BY video_id, region ORDER BY day) AS island
+      FROM d WHERE day IS NOT NULL),
+r AS (SELECT video_id, region, count(*) AS days, min(day) AS s, max(day) AS e FROM i GROUP BY 1, 2, island),
+k AS (SELECT *, count(*) OVER (PARTITION BY video_id, region) AS streaks,
+             row_number() OVER (PARTITION BY video_id, region ORDER BY days DESC, s ASC) AS rn FROM r)
+SELECT video_id, region, streaks, days AS longest_streak_days, s AS longest_start, e AS longest_end
+FROM k WHERE rn = 1
+"""

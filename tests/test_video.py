@@ -24,6 +24,7 @@ CASES = [
     (v.notification_object_paths, v.NOTIFICATION_OBJECT_PATHS_SQL),
     (v.category_files_to_ingest, v.CATEGORY_FILES_TO_INGEST_SQL),
     (v.category_views_by_region, v.CATEGORY_VIEWS_BY_REGION_SQL),
+    (v.video_trending_streaks, v.VIDEO_TRENDING_STREAKS_SQL),
 ]
 
 
