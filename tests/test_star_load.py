@@ -44,7 +44,7 @@ def star_env(spark, tmp_path):
     _write(folder, CLEAN)
     spark.createDataFrame([], LEDGER_SCHEMA).write.parquet(ledger)
     database = "star_" + tmp_path.name.replace("-", "_").lower()
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{warehouse}/catalog'")
     return folder, ledger, warehouse, database
 
 
