@@ -206,7 +206,8 @@ def booking_movement_rejects(spark: SparkSession, tables_root: str) -> DataFrame
                            f"{MOVEMENTS}_rejected")
 
 
-def _curated(spark: SparkSession, tables_root: str):
+def curated_tables(spark: SparkSession, tables_root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Curated requests, movements and airports of the typed tables, as lazy plans."""
     return (curate_requests(_read(spark, tables_root, REQUESTS)),
             curate_movements(_read(spark, tables_root, MOVEMENTS)),
             curate_airports(_read(spark, tables_root, AIRPORTS)))
@@ -214,7 +215,7 @@ def _curated(spark: SparkSession, tables_root: str):
 
 def booking_mart(spark: SparkSession, tables_root: str) -> DataFrame:
     """Write the functional group_booking dataset and return its rows."""
-    return _write_and_read(spark, booking_mart_rows(*_curated(spark, tables_root)), MART)
+    return _write_and_read(spark, booking_mart_rows(*curated_tables(spark, tables_root)), MART)
 
 
 # -- reports ---------------------------------------------------------------------------
@@ -226,7 +227,7 @@ def orphan_movements(requests: DataFrame, movements: DataFrame) -> DataFrame:
 
 
 def booking_orphan_movements(spark: SparkSession, tables_root: str) -> DataFrame:
-    requests, movements, _ = _curated(spark, tables_root)
+    requests, movements, _ = curated_tables(spark, tables_root)
     return orphan_movements(requests, movements)
 
 
@@ -242,7 +243,7 @@ def unknown_airports(requests: DataFrame, airports: DataFrame) -> DataFrame:
 
 
 def booking_unknown_airports(spark: SparkSession, tables_root: str) -> DataFrame:
-    requests, _, airports = _curated(spark, tables_root)
+    requests, _, airports = curated_tables(spark, tables_root)
     return unknown_airports(requests, airports)
 
 
@@ -282,7 +283,7 @@ def route_summary(requests: DataFrame, movements: DataFrame, airports: DataFrame
 
 
 def booking_route_summary(spark: SparkSession, tables_root: str) -> DataFrame:
-    return route_summary(*_curated(spark, tables_root))
+    return route_summary(*curated_tables(spark, tables_root))
 
 
 REQUEST_TIEBREAK = ["pos", "office_type", "airport_origin", "airport_destination", "flight_date",
@@ -343,7 +344,7 @@ def seats_by_origin_month(requests: DataFrame, airports: DataFrame) -> DataFrame
 
 
 def booking_seats_by_origin_month(spark: SparkSession, tables_root: str) -> DataFrame:
-    requests, _, airports = _curated(spark, tables_root)
+    requests, _, airports = curated_tables(spark, tables_root)
     return seats_by_origin_month(requests, airports)
 
 

@@ -134,9 +134,9 @@ def parse_files(spark: SparkSession, paths: list[str], spec: TableSpec) -> DataF
     # Check, then return the same checkpointed rows, so the files are parsed once.
     raw = raw.checkpoint(eager=True)
     typed = type_rows(raw.drop("bad_record"), spec)
-    problems = (raw.where(F.col("bad_record").isNotNull()).limit(1).count()
-                + typed.where(F.size("violations") > 0).limit(1).count())
-    if problems:
+    broken = (not raw.where(F.col("bad_record").isNotNull()).isEmpty()
+              or not typed.where(F.size("violations") > 0).isEmpty())
+    if broken:
         bad = violation_cells(raw, spec).limit(5).collect()
         raise StarLoadError(f"{spec.name}: values break their declared types: {bad}")
     return typed.drop("violations")

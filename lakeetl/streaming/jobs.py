@@ -53,7 +53,8 @@ def file_stream(spark: SparkSession, source: str, schema: T.StructType, fmt: str
     return reader.load(source)
 
 
-def _run(writer) -> None:
+def run_until_done(writer) -> None:
+    """Start a stream that processes what has landed, wait for it, re-raise its error."""
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
@@ -71,7 +72,7 @@ def append_to_parquet(stream: DataFrame, sink: str, checkpoint: str,
               .option("checkpointLocation", checkpoint).option("path", sink))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    _run(writer)
+    run_until_done(writer)
 
 
 def ingest_on_arrival(spark: SparkSession, source: str, schema: T.StructType, transform: Transform,
@@ -164,7 +165,7 @@ def region_day_totals(spark: SparkSession, source: str, schema: T.StructType, si
                    F.max("captured_at").alias("last_capture")))
     writer = (totals.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
               .foreachBatch(_overwrite_snapshot(sink)))
-    _run(writer)
+    run_until_done(writer)
 
 
 def watermarked_day_counts(spark: SparkSession, source: str, schema: T.StructType, sink: str,

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from lakeetl.plans.video import created_category_objects, flatten_categories, object_paths
 from lakeetl.sources.readers import read_json_documents
 from lakeetl.spec import CATEGORY_DOCUMENT_SCHEMA, CATEGORY_TABLE_SCHEMA, NOTIFICATION_SCHEMA
-from lakeetl.streaming.jobs import _run, file_stream
+from lakeetl.streaming.jobs import file_stream, run_until_done
 
 _GLOB_CHARS = re.compile(r"([\\\[\]{}*?])")
 
@@ -82,7 +82,7 @@ def ingest_announced_documents(spark: SparkSession, events_source: str, store_ro
                      .withColumn("error", F.lit("object not found")), failed_path, batch_id)
 
     writer = announced.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
-    _run(writer)
+    run_until_done(writer)
 
 
 def category_rows(spark: SparkSession, sink: str) -> DataFrame:
