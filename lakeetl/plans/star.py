@@ -29,7 +29,7 @@ from lakeetl.sinks.writers import ensure_table, record_loaded_files
 from lakeetl.sources.readers import (
     list_data_files, read_csv_quoted, read_delimited_text, read_parquet, unescape_field,
 )
-from lakeetl.session import table_path
+from lakeetl.session import materialize, table_path
 from lakeetl.spec import STAR_LOAD_ORDER, STAR_SPECS, TableSpec
 
 STAR_TABLES = [spec.name for spec in STAR_LOAD_ORDER]
@@ -131,8 +131,8 @@ def parse_files(spark: SparkSession, paths: list[str], spec: TableSpec) -> DataF
     typed = type_rows(raw.drop("bad_record"), spec)
     if spec.reader == "quoted":
         return typed
-    # Check, then return the same checkpointed rows, so the files are parsed once.
-    raw = raw.checkpoint(eager=True)
+    # Check, then return the same written rows, so the files are parsed once.
+    raw = materialize(raw, f"parsed-{spec.name}")
     typed = type_rows(raw.drop("bad_record"), spec)
     broken = (not raw.where(F.col("bad_record").isNotNull()).isEmpty()
               or not typed.where(F.size("violations") > 0).isEmpty())
@@ -359,7 +359,7 @@ def load_star(spark: SparkSession, folder: str, ledger_path: str, warehouse: str
     1. List the ``.csv`` files and drop those whose lower-case name is in
        the ledger.
     2. Route the rest; a candidate that routes to no star table fails the run.
-    3. Parse each table's new files once (checkpointed to the shared folder)
+    3. Parse each table's new files once (written to the shared folder)
        and check types, field counts, primary keys (against the batch and
        the stored table) and foreign keys (against stored and new parents).
        Any violation fails the run and nothing is written.
@@ -385,7 +385,7 @@ def load_star(spark: SparkSession, folder: str, ledger_path: str, warehouse: str
         if paths:
             # Parsed once and written to the shared folder: the checks and the
             # final write all read these rows, never the files again.
-            raw = read_raw(spark, paths, spec).checkpoint(eager=True)
+            raw = materialize(read_raw(spark, paths, spec), f"batch-{spec.name}")
             batch[spec.name] = type_rows(raw.drop("bad_record"), spec)
             checks.append(raw.where(F.col("bad_record").isNotNull()).groupBy("source_file")
                           .agg(F.count(F.lit(1)).alias("rows"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -44,3 +44,15 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
 def table_path(root: str, table: str) -> str:
     """Path of one stored table below a folder of Parquet tables."""
     return f"{root.rstrip('/')}/{table}.parquet"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared folder and read it back.
+
+    Cuts the lineage in a single pass (a reliable ``checkpoint()`` computes
+    its input twice), and later readers get columnar, pruned scans.  The
+    folder is new for every call, so a retried job never sees a partial one.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
