@@ -12,8 +12,9 @@ Zones (one Parquet dataset per table and zone):
                was written
 
 The jobs named after a dataset take ``(spark, tables_root)``, read the typed
-booking tables below ``tables_root`` and write their zone below the session's
-shared folder (``spark.checkpoint.dir``).
+booking tables below ``tables_root`` and replace their dataset in a zone
+folder below the session's shared folder (``spark.checkpoint.dir``); the
+same tables always map to the same zone folder.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from lakeetl.operators.relational import (
     anti_join, desc_nulls_last_key, join_roles, max_length_rule, min_value_rule, not_null_rule,
     pick_one_per_key, split_by_rules,
 )
-from lakeetl.session import fresh_dir, table_path
+from lakeetl.session import table_path, zone_dir
 from lakeetl.sinks.writers import publish_if_present, write_compacted, write_overwrite
 from lakeetl.sources.readers import read_csv_typed, read_parquet
 from lakeetl.spec import (
@@ -174,36 +175,40 @@ def _read(spark: SparkSession, tables_root: str, table: str) -> DataFrame:
     return read_parquet(spark, table_path(tables_root, table))
 
 
-def _write_and_read(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    path = write_compacted(df, f"{fresh_dir(spark, 'bookings')}/{name}")
+def _write_and_read(spark: SparkSession, df: DataFrame, zone: str, name: str, tables_root: str) -> DataFrame:
+    """Replace one zone dataset of the tables under ``tables_root`` and read it back."""
+    path = write_compacted(df, table_path(f"{zone_dir(spark, 'bookings', tables_root)}/{zone}", name))
     return read_parquet(spark, path)
 
 
 def booking_request_curated(spark: SparkSession, tables_root: str) -> DataFrame:
     """Write the curated requests dataset and return its rows."""
-    return _write_and_read(spark, curate_requests(_read(spark, tables_root, REQUESTS)), REQUESTS)
+    return _write_and_read(spark, curate_requests(_read(spark, tables_root, REQUESTS)), "curated", REQUESTS,
+                           tables_root)
 
 
 def booking_movement_curated(spark: SparkSession, tables_root: str) -> DataFrame:
     """Write the curated movements dataset and return its rows."""
-    return _write_and_read(spark, curate_movements(_read(spark, tables_root, MOVEMENTS)), MOVEMENTS)
+    return _write_and_read(spark, curate_movements(_read(spark, tables_root, MOVEMENTS)), "curated", MOVEMENTS,
+                           tables_root)
 
 
 def airport_curated(spark: SparkSession, tables_root: str) -> DataFrame:
     """Write the curated airports dataset and return its rows."""
-    return _write_and_read(spark, curate_airports(_read(spark, tables_root, AIRPORTS)), AIRPORTS)
+    return _write_and_read(spark, curate_airports(_read(spark, tables_root, AIRPORTS)), "curated", AIRPORTS,
+                           tables_root)
 
 
 def booking_request_rejects(spark: SparkSession, tables_root: str) -> DataFrame:
     """Write the quarantined requests, each with the first rule it breaks."""
-    return _write_and_read(spark, reject_requests(_read(spark, tables_root, REQUESTS)),
-                           f"{REQUESTS}_rejected")
+    return _write_and_read(spark, reject_requests(_read(spark, tables_root, REQUESTS)), "curated",
+                           f"{REQUESTS}_rejected", tables_root)
 
 
 def booking_movement_rejects(spark: SparkSession, tables_root: str) -> DataFrame:
     """Write the quarantined movements, each with the first missing field."""
-    return _write_and_read(spark, reject_movements(_read(spark, tables_root, MOVEMENTS)),
-                           f"{MOVEMENTS}_rejected")
+    return _write_and_read(spark, reject_movements(_read(spark, tables_root, MOVEMENTS)), "curated",
+                           f"{MOVEMENTS}_rejected", tables_root)
 
 
 def curated_tables(spark: SparkSession, tables_root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -215,7 +220,8 @@ def curated_tables(spark: SparkSession, tables_root: str) -> tuple[DataFrame, Da
 
 def booking_mart(spark: SparkSession, tables_root: str) -> DataFrame:
     """Write the functional group_booking dataset and return its rows."""
-    return _write_and_read(spark, booking_mart_rows(*curated_tables(spark, tables_root)), MART)
+    return _write_and_read(spark, booking_mart_rows(*curated_tables(spark, tables_root)), "functional", MART,
+                           tables_root)
 
 
 # -- reports ---------------------------------------------------------------------------

@@ -8,6 +8,7 @@ folder of its own when the setting is missing.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -41,6 +42,16 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def zone_dir(spark: SparkSession, pipeline: str, source: str) -> str:
+    """The stable zone folder of a pipeline fed from ``source``.
+
+    The same source always maps to the same folder, so overwriting writes
+    replace the previous run's datasets instead of piling up new ones.
+    """
+    key = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/{pipeline}-{key}"
+
+
 def table_path(root: str, table: str) -> str:
     """Path of one stored table below a folder of Parquet tables."""
     return f"{root.rstrip('/')}/{table}.parquet"

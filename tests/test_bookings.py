@@ -38,3 +38,10 @@ def test_matches_reference_sql(spark, sf_dir, job, sql):
 def test_odd_rows(spark, data_dir, job, sql):
     odd = f"{data_dir}/odd"
     assert_same_rows(job(spark, odd), sql, odd)
+
+
+def test_zone_jobs_replace_their_previous_dataset(spark, sf_dir):
+    first = b.booking_request_curated(spark, sf_dir).count()
+    second = b.booking_request_curated(spark, sf_dir)
+    assert second.count() == first
+    assert b.booking_mart(spark, sf_dir).count() == b.booking_mart(spark, sf_dir).count()
