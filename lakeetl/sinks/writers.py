@@ -51,7 +51,10 @@ def write_partitioned(df: DataFrame, path: str, keys: Sequence[str], mode: str =
     """
     if mode not in WRITE_MODES:
         raise ValueError(f"unknown write mode {mode!r}")
-    writer = df.write.partitionBy(*keys).option("compression", "snappy")
+    # Rows of one partition value are clustered into few files, and adaptive
+    # execution splits a value holding a large share of the rows into evenly
+    # sized tasks instead of sending it through one.
+    writer = df.hint("rebalance", *keys).write.partitionBy(*keys).option("compression", "snappy")
     if mode == "overwrite_partitions":
         writer = writer.option("partitionOverwriteMode", "dynamic").mode("overwrite")
     else:
@@ -73,13 +76,14 @@ def write_dataset(df: DataFrame, table: str, path: str, mode: str = "append",
         raise ValueError(f"unknown write mode {mode!r}")
     spark = df.sparkSession
     exists = spark.catalog.tableExists(table)
+    shaped = df.hint("rebalance", *keys)
     if mode == "overwrite_partitions" and keys and exists:
         # insertInto binds by position and only honours dynamic overwrite
         # through the table's own option, which is set when it is created.
         target_cols = spark.table(table).columns
-        df.select(*target_cols).write.insertInto(table, overwrite=True)
+        shaped.select(*target_cols).write.insertInto(table, overwrite=True)
     else:
-        writer = df.write.format("parquet").option("path", path)
+        writer = shaped.write.format("parquet").option("path", path)
         if keys:
             writer = writer.partitionBy(*keys)
             writer = writer.option("partitionOverwriteMode", "dynamic")

@@ -165,3 +165,24 @@ def test_compaction_writes_exactly_n_files(spark, tmp_path):
         files = [f for f in os.listdir(out) if f.endswith(".parquet")]
         assert len(files) == n
         assert spark.read.parquet(out).count() == 1000
+
+
+def test_catalog_partition_overwrite_keeps_other_partitions(spark, tmp_path):
+    table = f"catp_{tmp_path.name.replace('-', '_')}"
+    path = str(tmp_path / "t")
+    first = spark.createDataFrame([("a", "ca"), ("b", "gb"), ("c", "us")], "v string, region string")
+    write_dataset(first, table, path, "append", keys=("region",))
+    write_dataset(spark.createDataFrame([("z", "gb")], "v string, region string"), table, path,
+                  "overwrite_partitions", keys=("region",))
+    got = sorted(tuple(r) for r in spark.table(table).select("v", "region").collect())
+    assert got == [("a", "ca"), ("c", "us"), ("z", "gb")]
+
+
+def test_partitioned_write_clusters_files_by_key(spark, tmp_path):
+    path = str(tmp_path / "p")
+    df = spark.range(3000).select((F.col("id") % 3).cast("string").alias("region"), "id").repartition(9)
+    write_partitioned(df, path, ["region"], mode="append")
+    for region in ("0", "1", "2"):
+        files = [f for f in os.listdir(f"{path}/region={region}") if f.endswith(".parquet")]
+        assert 1 <= len(files) < 9
+    assert spark.read.parquet(path).count() == 3000
