@@ -17,8 +17,6 @@ from lakeetl.functions.scalars import percent_decode
 # A value that never occurs in text data; set as the CSV reader's null marker
 # so that only a bare empty field reads as NULL and a quoted "" stays "".
 _NO_NULL_MARKER = "\u0000"
-# Field separator for reading whole lines through the CSV reader.
-_LINE_SEPARATOR = "\u0001"
 
 
 def _paths(paths: str | Sequence[str]) -> list[str]:
@@ -84,21 +82,26 @@ def read_delimited_text(spark: SparkSession, paths: str | Sequence[str], columns
     Per field: exactly ``\\N`` is NULL; a backslash followed by a character
     stands for that character (``\\,`` is a comma inside the field); double
     quotes are data; an empty field is the empty string.  Returns every field
-    as text, plus ``source_file`` and ``field_count`` for the caller's checks.
+    as text, plus ``source_file`` and ``field_count`` (-1 when the line does
+    not split cleanly) for the caller's checks.
+
+    Lines are read as plain text, so any character is data.  The header of
+    each file is its first line: the smallest row id within the file's first
+    split, found with one small aggregation per file.
     """
-    lines = (spark.read.schema("line string")
-             .option("header", True)
-             .option("sep", _LINE_SEPARATOR)
-             .option("quote", "")
-             .option("nullValue", _NO_NULL_MARKER)
-             .option("ignoreLeadingWhiteSpace", False)
-             .option("ignoreTrailingWhiteSpace", False)
-             .csv(_paths(paths))
-             .select(F.coalesce(F.col("line"), F.lit("")).alias("line"), source_file_name().alias("source_file")))
+    lines = (spark.read.text(_paths(paths))
+             .select(F.col("value").alias("line"),
+                     F.col("_metadata.file_path").alias("__path"),
+                     F.col("_metadata.file_name").alias("__name"),
+                     F.col("_metadata.file_block_start").alias("__block"),
+                     F.monotonically_increasing_id().alias("__row")))
+    headers = (lines.where(F.col("__block") == 0)
+               .groupBy("__path").agg(F.min("__row").alias("__row")))
+    body = lines.join(headers, ["__path", "__row"], "left_anti")
     fields = F.regexp_extract_all(F.concat(F.col("line"), F.lit(",")),
                                   F.lit(r"((?:[^,\\]|\\.)*+),"), F.lit(1))
     decoded = [unescape_field(F.get(F.col("fields"), i)).alias(name) for i, name in enumerate(columns)]
-    return (lines.select(fields.alias("fields"), "source_file", "line")
+    return (body.select(fields.alias("fields"), percent_decode(F.col("__name")).alias("source_file"), "line")
             .select(*decoded, "source_file",
                     F.when(F.length(F.array_join("fields", ",")) == F.length("line"),
                            F.size("fields")).otherwise(F.lit(-1)).alias("field_count")))

@@ -186,3 +186,24 @@ def test_partitioned_write_clusters_files_by_key(spark, tmp_path):
         files = [f for f in os.listdir(f"{path}/region={region}") if f.endswith(".parquet")]
         assert 1 <= len(files) < 9
     assert spark.read.parquet(path).count() == 3000
+
+
+def test_escaped_text_headers_dropped_once_per_file_across_splits(spark, tmp_path):
+    folder = str(tmp_path / "split")
+    body = "".join(f"{i},name \\, {i}\u0001x,\\N\n" for i in range(2000))
+    _write(f"{folder}/Territories_1.csv", "K,A,B\n" + body)
+    _write(f"{folder}/Territories_2.csv", "K,A,B\n7,only,\n\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        df = read_delimited_text(spark, [f"{folder}/Territories_1.csv", f"{folder}/Territories_2.csv"],
+                                 ["k", "a", "b"])
+        assert df.rdd.getNumPartitions() > 2
+        rows = df.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    first = sorted(int(r.k) for r in rows if r.source_file == "Territories_1.csv")
+    assert first == list(range(2000))
+    assert {r.a for r in rows if r.k == "5"} == {"name , 5\u0001x"}
+    second = [(r.k, r.a, r.b, r.field_count) for r in rows if r.source_file == "Territories_2.csv"]
+    assert sorted(second, key=str) == sorted([("7", "only", "", 3), ("", None, None, 1)], key=str)
