@@ -33,6 +33,7 @@ REPORTS = {
     "booking_daily_requests": bookings.booking_daily_requests,
     "booking_movement_last": bookings.booking_movement_last,
     "booking_movement_transitions": bookings.booking_movement_transitions,
+    "booking_rejects_summary": bookings.booking_rejects_summary,
     "booking_seats_by_origin_month": bookings.booking_seats_by_origin_month,
     "booking_hub_traffic": bookings.booking_hub_traffic,
     "sales_enriched": star.sales_enriched,

@@ -392,6 +392,22 @@ def movement_transitions(movements: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("transitions"), F.count_distinct("id_request").alias("requests"))
 
 
+def rejects_summary(requests: DataFrame, movements: DataFrame, airports: DataFrame) -> DataFrame:
+    """Rows each curation rule sends to quarantine, per table and rule."""
+    parts = [
+        split_by_rules(requests, request_rules())[1].select(F.lit(REQUESTS).alias("table_name"), "reason"),
+        split_by_rules(movements, movement_rules())[1].select(F.lit(MOVEMENTS).alias("table_name"), "reason"),
+        split_by_rules(airports, airport_rules())[1].select(F.lit(AIRPORTS).alias("table_name"), "reason"),
+    ]
+    rejected = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return rejected.groupBy("table_name", "reason").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def booking_rejects_summary(spark: SparkSession, tables_root: str) -> DataFrame:
+    return rejects_summary(_read(spark, tables_root, REQUESTS), _read(spark, tables_root, MOVEMENTS),
+                           _read(spark, tables_root, AIRPORTS))
+
+
 def booking_movement_transitions(spark: SparkSession, tables_root: str) -> DataFrame:
     return movement_transitions(curate_movements(_read(spark, tables_root, MOVEMENTS)))
 
@@ -528,3 +544,12 @@ s AS (SELECT id_request, lag(movement) OVER (PARTITION BY id_request ORDER BY mo
 SELECT from_movement, to_movement, count(*) AS transitions, count(DISTINCT id_request) AS requests
 FROM s GROUP BY 1, 2
 """
+
+REJECTS_SUMMARY_SQL = f"""
+SELECT 'booking_requests' AS table_name, reason, count(*) AS rows FROM ({REQUEST_REJECTS_SQL}) GROUP BY reason
+UNION ALL
+SELECT 'booking_movements', reason, count(*) FROM ({MOVEMENT_REJECTS_SQL}) GROUP BY reason
+UNION ALL
+SELECT 'airports', 'incomplete_airport', count(*) FROM airports
+WHERE IATA IS NULL OR ICAO IS NULL OR NAME IS NULL OR COUNTRY IS NULL HAVING count(*) > 0
+"""

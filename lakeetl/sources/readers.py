@@ -28,15 +28,19 @@ def source_file_name() -> Column:
     return percent_decode(F.col("_metadata.file_name"))
 
 
-def read_csv_typed(spark: SparkSession, path: str | Sequence[str], schema: T.StructType) -> DataFrame:
+def read_csv_typed(spark: SparkSession, path: str | Sequence[str], schema: T.StructType,
+                   multi_line: bool = False) -> DataFrame:
     """Lenient CSV with a header line, bound to ``schema`` by position.
 
     A field that does not parse becomes NULL, a short record is padded with
     NULL and extra fields are ignored; no record is dropped.  A bare empty
     field is NULL and a quoted ``""`` is the empty string.  Quotes are doubled
-    inside quoted fields.
+    inside quoted fields.  Files are split across tasks unless
+    ``multi_line`` allows line breaks inside quoted fields, which makes each
+    file one task.
     """
     return (spark.read.schema(schema)
+            .option("multiLine", multi_line)
             .option("header", True)
             .option("enforceSchema", True)
             .option("mode", "PERMISSIVE")

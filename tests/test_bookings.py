@@ -26,6 +26,7 @@ CASES = [
     (b.booking_seats_by_origin_month, b.SEATS_BY_ORIGIN_MONTH_SQL),
     (b.booking_hub_traffic, b.HUB_TRAFFIC_SQL),
     (b.booking_movement_transitions, b.MOVEMENT_TRANSITIONS_SQL),
+    (b.booking_rejects_summary, b.REJECTS_SUMMARY_SQL),
 ]
 
 
