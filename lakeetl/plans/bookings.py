@@ -45,6 +45,7 @@ MART = "group_booking"
 # -- validation rules, in the order a rejected row reports them ---------------
 
 def request_rules():
+    """Request rules in reporting order: id, request date, point of sale, seats."""
     return [
         ("null_id_request", not_null_rule("id_request")),
         ("null_request_date", not_null_rule("request_date")),
@@ -54,6 +55,7 @@ def request_rules():
 
 
 def movement_rules():
+    """Movement rules in reporting order: request id, movement id, movement date."""
     return [
         ("null_id_request", not_null_rule("id_request")),
         ("null_id_request_movement", not_null_rule("id_request_movement")),
@@ -62,6 +64,7 @@ def movement_rules():
 
 
 def airport_rules():
+    """Airport rule: IATA, ICAO, name and country are all set."""
     return [("incomplete_airport", not_null_rule("IATA", "ICAO", "NAME", "COUNTRY"))]
 
 
@@ -72,6 +75,7 @@ def curate_requests(requests: DataFrame) -> DataFrame:
 
 
 def reject_requests(requests: DataFrame) -> DataFrame:
+    """Requests curation drops, each with the first rule it breaks."""
     return split_by_rules(requests, request_rules())[1]
 
 
@@ -81,6 +85,7 @@ def curate_movements(movements: DataFrame) -> DataFrame:
 
 
 def reject_movements(movements: DataFrame) -> DataFrame:
+    """Movements curation drops, each with the first missing field."""
     return split_by_rules(movements, movement_rules())[1]
 
 
@@ -233,6 +238,7 @@ def orphan_movements(requests: DataFrame, movements: DataFrame) -> DataFrame:
 
 
 def booking_orphan_movements(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Curated movements whose request id is on no curated request; the mart loses them."""
     requests, movements, _ = curated_tables(spark, tables_root)
     return orphan_movements(requests, movements)
 
@@ -249,11 +255,13 @@ def unknown_airports(requests: DataFrame, airports: DataFrame) -> DataFrame:
 
 
 def booking_unknown_airports(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Request codes per role that match no curated airport, with request counts."""
     requests, _, airports = curated_tables(spark, tables_root)
     return unknown_airports(requests, airports)
 
 
 def duplicate_airport_codes(airports: DataFrame) -> DataFrame:
+    """IATA codes on two or more airport rows, with the number of rows and distinct names."""
     return (airports.groupBy(F.col("IATA").alias("iata"))
             .agg(F.count(F.lit(1)).alias("airport_rows"),
                  F.count_distinct("NAME").alias("distinct_names"))
@@ -261,6 +269,7 @@ def duplicate_airport_codes(airports: DataFrame) -> DataFrame:
 
 
 def airport_duplicate_codes(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Curated IATA codes listed more than once; each multiplies mart rows."""
     return duplicate_airport_codes(curate_airports(_read(spark, tables_root, AIRPORTS)))
 
 
@@ -289,6 +298,7 @@ def route_summary(requests: DataFrame, movements: DataFrame, airports: DataFrame
 
 
 def booking_route_summary(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Requests, mart rows and first/last request date per origin-destination pair."""
     return route_summary(*curated_tables(spark, tables_root))
 
 
@@ -311,15 +321,18 @@ def latest_status(requests: DataFrame) -> DataFrame:
 
 
 def booking_latest_status(spark: SparkSession, tables_root: str) -> DataFrame:
+    """The most recently sent version of each curated request, with its version count."""
     return latest_status(curate_requests(_read(spark, tables_root, REQUESTS)))
 
 
 def daily_requests(requests: DataFrame) -> DataFrame:
+    """Requests and seats per UTC request day and office type."""
     return (requests.groupBy(utc_date("request_date").alias("request_day"), "office_type")
             .agg(F.count(F.lit(1)).alias("requests"), F.sum("seats").cast("long").alias("seats")))
 
 
 def booking_daily_requests(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Daily curated requests and seats asked per office type."""
     return daily_requests(curate_requests(_read(spark, tables_root, REQUESTS)))
 
 
@@ -335,6 +348,7 @@ def last_movement(movements: DataFrame) -> DataFrame:
 
 
 def booking_movement_last(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Each request's latest curated movement and its number of movements."""
     return last_movement(curate_movements(_read(spark, tables_root, MOVEMENTS)))
 
 
@@ -350,6 +364,7 @@ def seats_by_origin_month(requests: DataFrame, airports: DataFrame) -> DataFrame
 
 
 def booking_seats_by_origin_month(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Monthly curated requests and seats per origin airport, with its name."""
     requests, _, airports = curated_tables(spark, tables_root)
     return seats_by_origin_month(requests, airports)
 
@@ -371,6 +386,7 @@ def hub_traffic(requests: DataFrame) -> DataFrame:
 
 
 def booking_hub_traffic(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Departures, arrivals and dense traffic rank per airport code."""
     return hub_traffic(curate_requests(_read(spark, tables_root, REQUESTS)))
 
 
@@ -404,11 +420,13 @@ def rejects_summary(requests: DataFrame, movements: DataFrame, airports: DataFra
 
 
 def booking_rejects_summary(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Rows each curation rule sends to quarantine, per table and rule."""
     return rejects_summary(_read(spark, tables_root, REQUESTS), _read(spark, tables_root, MOVEMENTS),
                            _read(spark, tables_root, AIRPORTS))
 
 
 def booking_movement_transitions(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Transitions between consecutive curated movements of each request."""
     return movement_transitions(curate_movements(_read(spark, tables_root, MOVEMENTS)))
 
 

@@ -224,10 +224,12 @@ def file_plan(spark: SparkSession, folder: str, ledger: DataFrame | None = None)
 
 
 def discover_new_files(spark: SparkSession, folder: str, ledger: DataFrame) -> DataFrame:
+    """The ``.csv`` files in ``folder`` whose lower-case name no ledger row records."""
     return new_files(list_star_files(spark, folder), ledger).select("file_name")
 
 
 def file_routing(spark: SparkSession, folder: str, ledger: DataFrame) -> DataFrame:
+    """Each new candidate file with its target, its star table (or NULL) and whether it routes."""
     routed = route_files(new_files(list_star_files(spark, folder), ledger))
     return routed.where("candidate").select("file_name", "target", "table_name", "routable")
 
@@ -342,6 +344,7 @@ class StarLoadResult:
 
 
 def star_table_name(database: str | None, table: str) -> str:
+    """Catalog name of a star table, qualified by ``database`` when given."""
     return f"{database}.{table}" if database else table
 
 
@@ -445,6 +448,7 @@ def load_star(spark: SparkSession, folder: str, ledger_path: str, warehouse: str
 
 
 def typed_from_table(df: DataFrame, table: str) -> DataFrame:
+    """Typed rows with ``violations`` from a table holding each file field's text."""
     spec = STAR_SPECS[table]
     return type_rows(raw_from_table(df, spec).drop("bad_record"), spec)
 
@@ -485,6 +489,7 @@ def enriched_sales(orders: DataFrame, products: DataFrame, subcategories: DataFr
 
 
 def units_by_territory_month(orders: DataFrame, territories: DataFrame) -> DataFrame:
+    """Clean order lines, orders and units per territory and month, with region and country."""
     lines = orders.where((F.size("violations") == 0) & F.col("orderdate").isNotNull()
                          & F.col("territorykey").isNotNull() & F.col("orderquantity").isNotNull())
     monthly = (lines.groupBy("territorykey", month_start("orderdate").alias("month"))
@@ -501,6 +506,7 @@ def units_by_territory_month(orders: DataFrame, territories: DataFrame) -> DataF
 
 
 def order_summary(orders: DataFrame) -> DataFrame:
+    """Orders, lines, units and first/last order date per customer from clean order lines."""
     lines = orders.where((F.size("violations") == 0) & F.col("customerkey").isNotNull()
                          & F.col("orderdate").isNotNull() & F.col("orderquantity").isNotNull())
     return (lines.groupBy("customerkey")
@@ -547,19 +553,23 @@ def sales_enriched(spark: SparkSession, tables_root: str) -> DataFrame:
 
 
 def sales_units_by_territory_month(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Monthly lines, orders and units per sales territory from the shop tables."""
     return units_by_territory_month(_shop(spark, tables_root, "sales", "shop_orders"),
                                     _shop(spark, tables_root, "territories", "shop_territories"))
 
 
 def customer_order_summary(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Per-customer orders, lines, units and order date range from the shop tables."""
     return order_summary(_shop(spark, tables_root, "sales", "shop_orders"))
 
 
 def product_revenue_rank(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Top ten products by revenue within each product subcategory."""
     return revenue_rank(sales_enriched(spark, tables_root))
 
 
 def sales_monthly_subcategory_revenue(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Monthly lines, orders, units and revenue per product subcategory."""
     return monthly_subcategory_revenue(sales_enriched(spark, tables_root))
 
 
@@ -569,10 +579,12 @@ def sales_monthly_subcategory_revenue(spark: SparkSession, tables_root: str) ->
 # text the way ``typed_value`` does, so the SQL states the same results.
 
 def sql_unescape(x: str) -> str:
+    """DuckDB expression decoding one backslash-escaped field."""
     return f"(CASE WHEN {x} = '\\N' THEN NULL ELSE regexp_replace({x}, '\\\\(.)', '\\1', 'g') END)"
 
 
 def sql_typed(x: str, sql_type: str) -> str:
+    """DuckDB expression typing one text field the way ``typed_value`` does."""
     if sql_type == "int":
         return f"(CASE WHEN regexp_matches({x}, '^\\s*[+-]?[0-9]+\\s*$') THEN TRY_CAST(trim({x}) AS INTEGER) END)"
     if sql_type == "date":

@@ -36,6 +36,7 @@ def _stats(spark: SparkSession, tables_root: str) -> DataFrame:
 
 
 def with_trending_day(df: DataFrame) -> DataFrame:
+    """Add ``trending_day``, the date of the ``yy.dd.mm`` trending date text."""
     return df.withColumn("trending_day", trending_day("trending_date"))
 
 
@@ -127,6 +128,7 @@ def trending_with_categories(cleansed: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def trending_with_category(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Cleansed trending rows of ca, gb and us with their region's category title."""
     return trending_with_categories(cleanse_statistics(_stats(spark, tables_root)),
                                     _read(spark, tables_root, "category_docs"))
 
@@ -139,6 +141,7 @@ def category_views(with_titles: DataFrame) -> DataFrame:
 
 
 def category_views_by_region(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Rows, distinct videos and views per region and category, with its title."""
     return category_views(trending_with_category(spark, tables_root))
 
 
@@ -162,6 +165,7 @@ def latest_video_stats(stats: DataFrame) -> DataFrame:
 
 
 def video_latest_stats(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Latest trending counts and trending-day span per video and region."""
     return latest_video_stats(_stats(spark, tables_root))
 
 
@@ -190,10 +194,12 @@ def trending_streaks(stats: DataFrame) -> DataFrame:
 
 
 def video_trending_streaks(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Runs of consecutive trending days per video and region."""
     return trending_streaks(_stats(spark, tables_root))
 
 
 def engagement(latest: DataFrame) -> DataFrame:
+    """Like ratio and comment rate from each pair's latest counts."""
     likes, dislikes = F.col("likes"), F.col("dislikes")
     like_ratio = F.when(likes + dislikes != 0, likes.cast("double") / (likes + dislikes))
     comment_rate = F.when(F.col("views") != 0, F.col("comment_count").cast("double") / F.col("views"))
@@ -202,6 +208,7 @@ def engagement(latest: DataFrame) -> DataFrame:
 
 
 def video_engagement(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Like ratio and comment rate per video and region from its latest trending row."""
     return engagement(latest_video_stats(_stats(spark, tables_root)))
 
 
@@ -222,10 +229,12 @@ def top_channels(stats: DataFrame, top: int = 10) -> DataFrame:
 
 
 def channel_top_views(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Top ten channels per region by summed peak views of their videos."""
     return top_channels(_stats(spark, tables_root))
 
 
 def category_share(stats: DataFrame) -> DataFrame:
+    """Rows, distinct videos and share of the region's rows per category."""
     per = stats.groupBy("region", "category_id").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("video_id").alias("videos"))
     region_rows = F.sum("rows").over(Window.partitionBy("region"))
@@ -234,16 +243,19 @@ def category_share(stats: DataFrame) -> DataFrame:
 
 
 def category_share_by_region(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Share of trending rows each category takes in each region."""
     return category_share(_stats(spark, tables_root))
 
 
 def daily_counts(stats: DataFrame) -> DataFrame:
+    """Rows, distinct videos and total views per region and trending day."""
     return (with_trending_day(stats).groupBy("region", "trending_day")
             .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("video_id").alias("videos"),
                  F.coalesce(F.sum("views"), F.lit(0)).cast("long").alias("total_views")))
 
 
 def trending_daily_counts(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Rows, distinct videos and total views per region and trending day."""
     return daily_counts(_stats(spark, tables_root))
 
 
@@ -261,10 +273,12 @@ def duplicate_rows(stats: DataFrame) -> DataFrame:
 
 
 def video_duplicate_rows(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Sets of identical raw rows, their extra copies and all rows per region."""
     return duplicate_rows(_stats(spark, tables_root))
 
 
 def tag_counts(stats: DataFrame) -> DataFrame:
+    """Distinct videos and rows carrying each tag per region."""
     tagged = stats.select("region", "video_id",
                           F.explode(F.array_distinct(split_tags("tags"))).alias("tag"))
     return tagged.groupBy("region", "tag").agg(
@@ -272,6 +286,7 @@ def tag_counts(stats: DataFrame) -> DataFrame:
 
 
 def tag_frequency(spark: SparkSession, tables_root: str) -> DataFrame:
+    """How many trending videos and rows carry each tag, per region."""
     return tag_counts(_stats(spark, tables_root))
 
 
@@ -285,10 +300,12 @@ def unknown_categories(stats: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def stats_unknown_categories(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Trending rows per region and category id that no document of the region lists."""
     return unknown_categories(_stats(spark, tables_root), _read(spark, tables_root, "category_docs"))
 
 
 def title_conflicts(docs: DataFrame) -> DataFrame:
+    """Item ids with two or more distinct titles across the category documents."""
     items = docs.select("file_name", F.inline("items")).where(
         F.col("snippet").isNotNull() & F.col("snippet.title").isNotNull())
     per_id = items.groupBy("id").agg(
@@ -299,10 +316,12 @@ def title_conflicts(docs: DataFrame) -> DataFrame:
 
 
 def category_title_conflicts(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Category ids whose title differs between or within the regional documents."""
     return title_conflicts(_read(spark, tables_root, "category_docs"))
 
 
 def trend_lag(stats: DataFrame) -> DataFrame:
+    """Days from first publication to first trending day per video and region."""
     per = (stats.groupBy("video_id", "region")
            .agg(F.min(iso_instant("publish_time")).alias("published"),
                 F.min(trending_day("trending_date")).alias("first_day"))
@@ -312,6 +331,7 @@ def trend_lag(stats: DataFrame) -> DataFrame:
 
 
 def publish_to_trend_lag(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Days from a video's publication to its first trending day, per region."""
     return trend_lag(_stats(spark, tables_root))
 
 
@@ -327,6 +347,7 @@ def late_rows(stats: DataFrame, lateness_hours: int = 48) -> DataFrame:
 
 
 def late_row_report(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Rows and late rows (over 48 hours after their day ended) per region and day."""
     return late_rows(_stats(spark, tables_root))
 
 
@@ -341,6 +362,7 @@ def distinct_videos_estimate(stats: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def approx_distinct_videos(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Estimated distinct videos per region and month (HyperLogLog++)."""
     return distinct_videos_estimate(_stats(spark, tables_root))
 
 
@@ -355,6 +377,7 @@ def view_quantiles(stats: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 
 def approx_view_quantiles(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Approximate median and 90th percentile of views per category."""
     return view_quantiles(_stats(spark, tables_root))
 
 
@@ -374,6 +397,7 @@ def heavy_hitters(stats: DataFrame, share: float = 0.01) -> DataFrame:
 
 
 def approx_channel_heavy_hitters(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Channels holding at least one percent of the titled rows, with their counts."""
     return heavy_hitters(_stats(spark, tables_root))
 
 
@@ -398,6 +422,7 @@ def object_paths(notices: DataFrame) -> DataFrame:
 
 
 def notification_object_paths(spark: SparkSession, tables_root: str) -> DataFrame:
+    """One row per notification record with bucket, decoded key and URI."""
     return object_paths(_read(spark, tables_root, "object_events"))
 
 
@@ -405,6 +430,7 @@ CATEGORY_SUFFIX = "_category_id.json"
 
 
 def created_category_objects(paths: DataFrame) -> DataFrame:
+    """Records that create a ``*_category_id.json`` object."""
     return paths.where(F.col("event_name").startswith("ObjectCreated")
                        & F.col("object_key").endswith(CATEGORY_SUFFIX))
 
@@ -418,6 +444,7 @@ def files_to_ingest(paths: DataFrame) -> DataFrame:
 
 
 def category_files_to_ingest(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Each announced category document once, with first event, notices and deliveries."""
     return files_to_ingest(object_paths(_read(spark, tables_root, "object_events")))
 
 
