@@ -355,79 +355,123 @@ def _stored_rows(spark: SparkSession, name: str, spec: TableSpec, load_id: str)
     return _typed_or_empty(spark, [], spec)
 
 
-def load_star(spark: SparkSession, folder: str, ledger_path: str, warehouse: str,
-              database: str | None = None, raise_on_failure: bool = False) -> StarLoadResult:
-    """Load unseen star files into the five tables, parents first, all or nothing.
+@dataclass
+class StarBatch:
+    """The new files of one load, parsed once, and their own problems."""
 
-    1. List the ``.csv`` files and drop those whose lower-case name is in
-       the ledger.
-    2. Route the rest; a candidate that routes to no star table fails the run.
-    3. Parse each table's new files once (written to the shared folder)
-       and check types, field counts, primary keys (against the batch and
-       the stored table) and foreign keys (against stored and new parents).
-       Any violation fails the run and nothing is written.
-    4. Create missing tables from their declared model, write each table's
-       rows under a ``load_id`` partition derived from the loaded file names
-       (a retry after a crash overwrites the same partition, so it adds no
-       duplicates), and append the ledger rows last, in one file.
+    load_id: str
+    files: list[StarFile]
+    rows: dict[str, DataFrame]
+    problems: list[DataFrame]
 
-    Returns the status of every file (``seen``, ``ignored``, ``loaded`` or
-    ``failed``) and, on failure, the violations.
+
+def batch_load_id(files: list[StarFile]) -> str:
+    """Identity of a load: a hash of its lower-case file names.
+
+    A retry of the same files gets the same id, so its partition writes
+    replace whatever an interrupted attempt left.
     """
-    ledger = read_parquet(spark, ledger_path)
-    plan = file_plan(spark, folder, ledger)
-    new = [f for f in plan if f.candidate and not f.seen]
-    load_id = hashlib.sha1("\n".join(sorted(f.file_name.lower() for f in new)).encode()).hexdigest()[:16]
+    return hashlib.sha1("\n".join(sorted(f.file_name.lower() for f in files)).encode()).hexdigest()[:16]
+
 
-    batch, stored, checks = {}, {}, []
+def parse_batch(spark: SparkSession, new: list[StarFile]) -> StarBatch:
+    """Parse each table's new files once and collect routing, field-count and
+    type problems.
+
+    The parsed rows are written to the shared folder, so the key checks and
+    the final write read them, never the files again.
+    """
+    rows, problems = {}, []
     unroutable = [("routing", f.file_name, f.target, 1) for f in new if not f.routable]
     if unroutable:
-        checks.append(spark.createDataFrame(unroutable, _VIOLATION_SCHEMA))
+        problems.append(spark.createDataFrame(unroutable, _VIOLATION_SCHEMA))
     for spec in STAR_LOAD_ORDER:
         paths = [f.path for f in new if f.routable and f.target == spec.name]
-        if paths:
-            # Parsed once and written to the shared folder: the checks and the
-            # final write all read these rows, never the files again.
-            raw = materialize(read_raw(spark, paths, spec), f"batch-{spec.name}")
-            batch[spec.name] = type_rows(raw.drop("bad_record"), spec)
-            checks.append(raw.where(F.col("bad_record").isNotNull()).groupBy("source_file")
-                          .agg(F.count(F.lit(1)).alias("rows"))
-                          .select(F.lit("field_count").alias("check"), F.lit(spec.name).alias("table_name"),
-                                  F.col("source_file").alias("detail"), "rows"))
-            checks.append(batch[spec.name].select(F.explode("violations").alias("detail"))
-                          .groupBy("detail").agg(F.count(F.lit(1)).alias("rows"))
-                          .select(F.lit("type").alias("check"), F.lit(spec.name).alias("table_name"),
-                                  "detail", "rows"))
-        else:
-            batch[spec.name] = _typed_or_empty(spark, [], spec)
-        stored[spec.name] = _stored_rows(spark, star_table_name(database, spec.name), spec, load_id)
-
-    inputs = KeyInputs(batch, stored)
+        if not paths:
+            rows[spec.name] = _typed_or_empty(spark, [], spec)
+            continue
+        raw = materialize(read_raw(spark, paths, spec), f"batch-{spec.name}")
+        rows[spec.name] = type_rows(raw.drop("bad_record"), spec)
+        problems.append(raw.where(F.col("bad_record").isNotNull()).groupBy("source_file")
+                        .agg(F.count(F.lit(1)).alias("rows"))
+                        .select(F.lit("field_count").alias("check"), F.lit(spec.name).alias("table_name"),
+                                F.col("source_file").alias("detail"), "rows"))
+        problems.append(rows[spec.name].select(F.explode("violations").alias("detail"))
+                        .groupBy("detail").agg(F.count(F.lit(1)).alias("rows"))
+                        .select(F.lit("type").alias("check"), F.lit(spec.name).alias("table_name"),
+                                "detail", "rows"))
+    return StarBatch(batch_load_id(new), new, rows, problems)
+
+
+def validate_batch(batch: StarBatch, stored: dict[str, DataFrame]) -> DataFrame:
+    """Every reason to refuse the batch: ``check, table_name, detail, rows``.
+
+    Routing, field-count and type problems, primary keys against the batch
+    and ``stored``, and foreign keys against stored and new parents.  Empty
+    when the batch may be written.
+    """
+    inputs = KeyInputs(batch.rows, stored)
+    checks = list(batch.problems)
     checks.append(key_violations(inputs).select(
         F.concat(F.lit("primary_key:"), "kind").alias("check"), "table_name",
         F.col("key_value").alias("detail"), "rows"))
     checks.append(reference_violations(inputs).select(
         F.lit("foreign_key").alias("check"), F.col("child_table").alias("table_name"),
         F.concat_ws("=", "fk_column", F.col("fk_value").cast("string")).alias("detail"), "rows"))
-    violations = checks[0]
+    out = checks[0]
     for c in checks[1:]:
-        violations = violations.unionByName(c)
+        out = out.unionByName(c)
+    return out
+
+
+def write_batch(spark: SparkSession, batch: StarBatch, ledger_path: str, warehouse: str,
+                database: str | None = None) -> None:
+    """Write a validated batch, parents first, then its ledger rows in one file.
+
+    Each table's rows replace the batch's own ``load_id`` partition, so a
+    retry after a crash before the ledger write adds no duplicates.
+    """
+    for spec in STAR_LOAD_ORDER:
+        if not any(f.routable and f.target == spec.name for f in batch.files):
+            continue
+        (batch.rows[spec.name].select(*spec.column_names, F.lit(batch.load_id).alias(LOAD_ID))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(LOAD_ID).parquet(f"{warehouse.rstrip('/')}/{spec.name}"))
+        spark.catalog.recoverPartitions(star_table_name(database, spec.name))
+    loaded = spark.createDataFrame([(f.file_name, f.target) for f in batch.files],
+                                   "file_name string, table_name string")
+    record_loaded_files(loaded, ledger_path)
+
+
+def load_star(spark: SparkSession, folder: str, ledger_path: str, warehouse: str,
+              database: str | None = None, raise_on_failure: bool = False) -> StarLoadResult:
+    """Load unseen star files into the five tables, parents first, all or nothing.
+
+    1. List the ``.csv`` files and drop those whose lower-case name is in
+       the ledger (``file_plan``).
+    2. Parse each table's new files once (``parse_batch``).
+    3. Check routing, types, field counts, primary and foreign keys
+       (``validate_batch``); any violation fails the run and nothing is
+       written.
+    4. Create missing tables from their declared model and write the rows
+       and the ledger (``write_batch``).
+
+    Returns the status of every file (``seen``, ``ignored``, ``loaded`` or
+    ``failed``) and, on failure, the violations.
+    """
+    plan = file_plan(spark, folder, read_parquet(spark, ledger_path))
+    new = [f for f in plan if f.candidate and not f.seen]
+    batch = parse_batch(spark, new)
+    stored = {spec.name: _stored_rows(spark, star_table_name(database, spec.name), spec, batch.load_id)
+              for spec in STAR_LOAD_ORDER}
+    violations = validate_batch(batch, stored)
     failed = bool(new) and not violations.isEmpty()
 
     for spec in STAR_LOAD_ORDER:
         ensure_table(spark, star_table_name(database, spec.name), spec.ddl() + f", {LOAD_ID} string",
                      f"{warehouse.rstrip('/')}/{spec.name}", [LOAD_ID])
     if new and not failed:
-        for spec in STAR_LOAD_ORDER:
-            if not any(f.target == spec.name for f in new):
-                continue
-            (batch[spec.name].select(*spec.column_names, F.lit(load_id).alias(LOAD_ID))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(LOAD_ID).parquet(f"{warehouse.rstrip('/')}/{spec.name}"))
-            spark.catalog.recoverPartitions(star_table_name(database, spec.name))
-        loaded_files = spark.createDataFrame([(f.file_name, f.target) for f in new],
-                                             "file_name string, table_name string")
-        record_loaded_files(loaded_files, ledger_path)
+        write_batch(spark, batch, ledger_path, warehouse, database)
 
     def status(f: StarFile) -> str:
         if f.seen:
