@@ -18,7 +18,7 @@ from lakeetl.functions.scalars import (
     iso_instant, month_start, split_tags, trending_day, url_form_decode, utc_date,
 )
 from lakeetl.operators.relational import apply_mapping, desc_nulls_last_key, keep_values, pick_one_per_key
-from lakeetl.session import table_path
+from lakeetl.session import materialize, table_path
 from lakeetl.sinks.writers import write_compacted, write_dataset, write_partitioned
 from lakeetl.sources.readers import read_json_documents, read_parquet, read_partitions
 from lakeetl.spec import CATEGORY_DOCUMENT_SCHEMA, STATISTICS_MAPPING, STATISTICS_REGIONS
@@ -384,13 +384,17 @@ def approx_view_quantiles(spark: SparkSession, tables_root: str) -> DataFrame:
 def heavy_hitters(stats: DataFrame, share: float = 0.01) -> DataFrame:
     """Channels holding at least ``share`` of the titled rows.
 
-    Counts per channel come from a partial (map-side) aggregation, so they
-    are exact and a channel with a large share never meets in one task
-    uncombined.  The total is one scalar.
+    One scan: rows are counted per channel with a partial (map-side)
+    aggregation, so a channel with a large share is combined before the
+    shuffle and its count is exact.  The per-channel counts are written to
+    the shared folder once; the total is summed from them, not from the raw
+    rows.
     """
-    titled = stats.where(F.col("channel_title").isNotNull())
-    total = titled.count()
-    counts = titled.groupBy("channel_title").agg(F.count(F.lit(1)).alias("approx_rows"))
+    counts = materialize(
+        stats.where(F.col("channel_title").isNotNull())
+        .groupBy("channel_title").agg(F.count(F.lit(1)).alias("approx_rows")),
+        "channel-counts")
+    total = counts.agg(F.sum("approx_rows")).first()[0] or 0
     return (counts.where(F.col("approx_rows") >= F.lit(share * total))
             .select("channel_title", "approx_rows",
                     (F.col("approx_rows") / F.lit(float(max(total, 1)))).alias("approx_share")))
