@@ -16,6 +16,7 @@ never loaded again, whatever its content.
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -385,12 +386,20 @@ def parse_batch(spark: SparkSession, new: list[StarFile]) -> StarBatch:
     unroutable = [("routing", f.file_name, f.target, 1) for f in new if not f.routable]
     if unroutable:
         problems.append(spark.createDataFrame(unroutable, _VIOLATION_SCHEMA))
+    paths = {spec.name: [f.path for f in new if f.routable and f.target == spec.name]
+             for spec in STAR_LOAD_ORDER}
+    # The tables' parse-and-write jobs are independent; submitting them
+    # together lets the scheduler run them side by side.
+    with ThreadPoolExecutor(max_workers=len(STAR_LOAD_ORDER)) as pool:
+        parsed = {spec.name: pool.submit(materialize, read_raw(spark, paths[spec.name], spec),
+                                         f"batch-{spec.name}")
+                  for spec in STAR_LOAD_ORDER if paths[spec.name]}
+        parsed = {name: future.result() for name, future in parsed.items()}
     for spec in STAR_LOAD_ORDER:
-        paths = [f.path for f in new if f.routable and f.target == spec.name]
-        if not paths:
+        if spec.name not in parsed:
             rows[spec.name] = _typed_or_empty(spark, [], spec)
             continue
-        raw = materialize(read_raw(spark, paths, spec), f"batch-{spec.name}")
+        raw = parsed[spec.name]
         rows[spec.name] = type_rows(raw.drop("bad_record"), spec)
         problems.append(raw.where(F.col("bad_record").isNotNull()).groupBy("source_file")
                         .agg(F.count(F.lit(1)).alias("rows"))
