@@ -1,9 +1,7 @@
-"""Booking jobs against reference SQL over the typed tables, plus edge cases."""
+"""Booking jobs against reference SQL over the typed tables, and zone reruns."""
 
 from __future__ import annotations
 
-import datetime as dt
-
 import pytest
 
 from lakeetl.plans import bookings as b

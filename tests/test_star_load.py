@@ -8,7 +8,6 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from lakeetl.plans import star
 from lakeetl.spec import LEDGER_SCHEMA
