@@ -207,3 +207,24 @@ def test_escaped_text_headers_dropped_once_per_file_across_splits(spark, tmp_pat
     assert {r.a for r in rows if r.k == "5"} == {"name , 5\u0001x"}
     second = [(r.k, r.a, r.b, r.field_count) for r in rows if r.source_file == "Territories_2.csv"]
     assert sorted(second, key=str) == sorted([("7", "only", "", 3), ("", None, None, 1)], key=str)
+
+
+def test_ensure_table_never_alters_and_append_binds_by_name(spark, tmp_path):
+    from lakeetl.sinks.writers import append_rows, ensure_table
+    table = f"ens_{tmp_path.name.replace('-', '_')}"
+    assert ensure_table(spark, table, "k int, name string", str(tmp_path / "t"))
+    assert not ensure_table(spark, table, "k int, name string, extra string", str(tmp_path / "t"))
+    assert spark.table(table).columns == ["k", "name"]
+    append_rows(spark.createDataFrame([("x", 1)], "name string, k int"), table)
+    append_rows(spark.createDataFrame([("y", 2)], "name string, k int"), table)
+    assert sorted(tuple(r) for r in spark.table(table).collect()) == [(1, "x"), (2, "y")]
+
+
+def test_record_loaded_files_lower_cases_names(spark, tmp_path):
+    from lakeetl.sinks.writers import record_loaded_files
+    ledger = str(tmp_path / "ledger")
+    record_loaded_files(spark.createDataFrame([("Sales_1.CSV", "sales")], "file_name string, table_name string"),
+                        ledger)
+    rows = spark.read.parquet(ledger).collect()
+    assert [(r.filename, r.tablename) for r in rows] == [("sales_1.csv", "sales")]
+    assert rows[0].timeloaded is not None
