@@ -311,10 +311,14 @@ def key_violations(inputs: KeyInputs) -> DataFrame:
     out = None
     for spec in STAR_LOAD_ORDER:
         batch = inputs.batch[spec.name]
-        key = spec.primary_key
-        v = primary_key_violations(
-            spec.name, batch, key, inputs.stored[spec.name],
-            key_is_null=F.col(key).isNull() & ~F.array_contains("violations", key))
+        keys = [spec.primary_key] if isinstance(spec.primary_key, str) else list(spec.primary_key)
+        # A key part that is NULL because its text broke the type is a type
+        # violation, not a NULL key.
+        null_key = F.lit(False)
+        for k in keys:
+            null_key = null_key | (F.col(k).isNull() & ~F.array_contains("violations", k))
+        v = primary_key_violations(spec.name, batch, spec.primary_key, inputs.stored[spec.name],
+                                   key_is_null=null_key)
         out = v if out is None else out.unionByName(v)
     return out
 

@@ -96,13 +96,17 @@ class TableSpec:
 
     ``reader`` is ``"escaped"`` for backslash-escaped text files and
     ``"quoted"`` for RFC-4180 style CSV.  Escaped tables fail the load on a
-    type error; quoted tables report every breaking value.
+    type error; quoted tables report every breaking value.  ``primary_key``
+    is one column or a tuple of columns; sales are keyed on the order number
+    alone by default, so an order with two lines is a violation, and
+    ``dataclasses.replace(SALES, primary_key=("ordernumber", "orderlineitem"))``
+    keys them per line instead.
     """
 
     name: str
     columns: tuple[Column, ...]
     reader: str
-    primary_key: str
+    primary_key: str | tuple[str, ...]
     foreign_keys: tuple[ForeignKey, ...] = field(default=())
 
     @property

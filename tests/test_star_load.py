@@ -129,3 +129,14 @@ def test_foreign_keys_accept_null_and_same_batch_parent(spark):
     parents = spark.createDataFrame([(1,)], "k int")
     got = [tuple(r) for r in foreign_key_violations("sales", child, "p", parents).collect()]
     assert got == [("sales", "p", 7, 2)]
+
+
+def test_composite_primary_key(spark):
+    from lakeetl.operators.keys import primary_key_violations
+    batch = spark.createDataFrame([("SO1", 1), ("SO1", 2), ("SO1", 2), ("SO2", None)], "o string, line int")
+    stored = spark.createDataFrame([("SO1", 1)], "o string, line int")
+    got = {(r.key_value, r.kind, r.rows)
+           for r in primary_key_violations("sales", batch, ("o", "line"), stored).collect()}
+    assert got == {(None, "null", 1), ("SO1|2", "repeated", 2), ("SO1|1", "stored", 1)}
+    by_order = {(r.key_value, r.kind) for r in primary_key_violations("sales", batch, "o").collect()}
+    assert by_order == {("SO1", "repeated")}
