@@ -11,6 +11,7 @@ a plain function over ``DataFrame`` objects so Catalyst sees whole plans:
 * ``plans``     - the three pipelines (bookings, shop star, video trending)
                   and the reports built on them
 * ``streaming`` - file-arrival and incremental jobs on Structured Streaming
+* ``cli``       - ``python -m lakeetl.cli`` for scheduled pipeline and report runs
 """
 
 __version__ = "0.1.0"
