@@ -7,7 +7,7 @@ a plain function over ``DataFrame`` objects so Catalyst sees whole plans:
 * ``sources``   - typed readers for CSV, escaped text, JSON, Parquet, listings
 * ``sinks``     - overwrite, compacted, partitioned and catalog writes
 * ``functions`` - column expressions (dates, numbers, CHAR(n), URLs, names)
-* ``operators`` - filters, joins, key checks, latest-row selection, sketches
+* ``operators`` - row rules with quarantine reasons, joins, key checks, latest-row selection
 * ``plans``     - the three pipelines (bookings, shop star, video trending)
                   and the reports built on them
 * ``streaming`` - file-arrival and incremental jobs on Structured Streaming
