@@ -20,6 +20,7 @@ same tables always map to the same zone folder.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -116,30 +117,39 @@ def land_bookings(spark: SparkSession, csv_files: Mapping[str, str], landing_roo
     """Convert the three booking CSV files to typed Parquet landing datasets.
 
     ``csv_files`` maps ``booking_requests``, ``booking_movements`` and
-    ``airports`` to their CSV path.  Each dataset is replaced on a rerun.
-    Returns ``(table_name, landed_rows)`` counted from the written data.
+    ``airports`` to their CSV path.  Each dataset is replaced on a rerun; the
+    three independent writes are submitted together.  Returns
+    ``(table_name, landed_rows)`` counted from the written data.
     """
-    counts = []
-    for table in (REQUESTS, MOVEMENTS, AIRPORTS):
-        target = table_path(landing_root, table)
-        write_overwrite(read_csv_typed(spark, csv_files[table], SCHEMAS[table]), target)
-        counts.append(read_parquet(spark, target).groupBy()
-                      .agg(F.count(F.lit(1)).alias("landed_rows"))
-                      .select(F.lit(table).alias("table_name"), "landed_rows"))
+    targets = {table: table_path(landing_root, table) for table in (REQUESTS, MOVEMENTS, AIRPORTS)}
+    _run_together([(write_overwrite, read_csv_typed(spark, csv_files[t], SCHEMAS[t]), targets[t])
+                   for t in targets])
+    counts = [read_parquet(spark, targets[t]).groupBy().agg(F.count(F.lit(1)).alias("landed_rows"))
+              .select(F.lit(t).alias("table_name"), "landed_rows") for t in targets]
     out = counts[0]
     for df in counts[1:]:
         out = out.unionByName(df)
     return out
 
 
+def _run_together(calls) -> list:
+    """Run independent Spark writes from a small thread pool so the scheduler
+    can overlap them; errors are raised after all have finished."""
+    with ThreadPoolExecutor(max_workers=max(1, len(calls))) as pool:
+        futures = [pool.submit(fn, *args) for fn, *args in calls]
+        return [f.result() for f in futures]
+
+
 def curate_zone(spark: SparkSession, landing_root: str, curated_root: str) -> dict[str, str]:
     """Validate the landed tables into curated datasets plus quarantine datasets."""
-    written = {}
+    calls, written = [], {}
     for table, rules in ((REQUESTS, request_rules()), (MOVEMENTS, movement_rules()),
                          (AIRPORTS, airport_rules())):
         kept, rejected = split_by_rules(read_parquet(spark, table_path(landing_root, table)), rules)
-        written[table] = write_compacted(kept, table_path(curated_root, table))
-        write_compacted(rejected, table_path(curated_root, f"{table}_rejected"))
+        written[table] = table_path(curated_root, table)
+        calls.append((write_compacted, kept, written[table]))
+        calls.append((write_compacted, rejected, table_path(curated_root, f"{table}_rejected")))
+    _run_together(calls)
     return written
 
 
