@@ -17,8 +17,34 @@ from lakeetl.sources.readers import list_data_files
 WRITE_MODES = ("append", "overwrite", "overwrite_partitions")
 
 
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to overwrite anything but a Parquet dataset.
+
+    An overwrite deletes what is at ``path``.  It is allowed only when the
+    folder is missing or empty or holds what a Parquet write leaves: data
+    files, ``key=value`` partition folders and hidden or ``_``-prefixed
+    metadata.  A mistyped path pointing at other data raises instead.
+    """
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(jvm_path):
+        return
+    if fs.isFile(jvm_path):
+        raise ValueError(f"refusing to overwrite {path}: it is a file, not a dataset folder")
+    for status in fs.listStatus(jvm_path):
+        name = status.getPath().getName()
+        if name.startswith(("_", ".")):
+            continue
+        if status.isDirectory() and "=" in name:
+            continue
+        if not status.isDirectory() and name.endswith(".parquet"):
+            continue
+        raise ValueError(f"refusing to overwrite {path}: it holds {name!r}, which is not part of a dataset")
+
+
 def write_overwrite(df: DataFrame, path: str) -> str:
     """Replace a Parquet directory, so a rerun gives the same result."""
+    check_replaceable(df.sparkSession, path)
     df.write.mode("overwrite").parquet(path)
     return path
 
@@ -32,6 +58,8 @@ def write_compacted(df: DataFrame, path: str, num_files: int | None = None,
     pick evenly sized partitions, which avoids funnelling a large dataset
     through one task.
     """
+    if mode == "overwrite":
+        check_replaceable(df.sparkSession, path)
     if num_files is not None:
         if num_files < 1:
             raise ValueError("num_files must be at least 1")
@@ -54,6 +82,8 @@ def write_partitioned(df: DataFrame, path: str, keys: Sequence[str], mode: str =
     # Rows of one partition value are clustered into few files, and adaptive
     # execution splits a value holding a large share of the rows into evenly
     # sized tasks instead of sending it through one.
+    if mode != "append":
+        check_replaceable(df.sparkSession, path)
     writer = df.hint("rebalance", *keys).write.partitionBy(*keys).option("compression", "snappy")
     if mode == "overwrite_partitions":
         writer = writer.option("partitionOverwriteMode", "dynamic").mode("overwrite")
@@ -77,6 +107,8 @@ def write_dataset(df: DataFrame, table: str, path: str, mode: str = "append",
     spark = df.sparkSession
     exists = spark.catalog.tableExists(table)
     shaped = df.hint("rebalance", *keys)
+    if mode != "append":
+        check_replaceable(spark, path)
     if mode == "overwrite_partitions" and keys and exists:
         # insertInto binds by position and only honours dynamic overwrite
         # through the table's own option, which is set when it is created.
@@ -139,6 +171,7 @@ def replace_table(spark: SparkSession, path: str, table: str, schema: T.StructTy
     """
     if table_path.rstrip("/") == path.rstrip("/"):
         raise ValueError("refusing to overwrite a table from its own files")
+    check_replaceable(spark, table_path)
     source = (spark.read
               .option("recursiveFileLookup", True)
               .option("pathGlobFilter", "*.parquet")

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lakeetl.functions.scalars import trending_day
+from lakeetl.sinks.writers import check_replaceable
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -146,6 +147,7 @@ def _overwrite_snapshot(sink: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         # The complete result of every batch replaces the previous one, so a
         # replayed batch writes the same snapshot again.
+        check_replaceable(batch.sparkSession, sink)
         batch.write.mode("overwrite").parquet(sink)
     return write
 

@@ -228,3 +228,16 @@ def test_record_loaded_files_lower_cases_names(spark, tmp_path):
     rows = spark.read.parquet(ledger).collect()
     assert [(r.filename, r.tablename) for r in rows] == [("sales_1.csv", "sales")]
     assert rows[0].timeloaded is not None
+
+
+def test_overwrite_refuses_a_folder_that_is_not_a_dataset(spark, tmp_path):
+    from lakeetl.sinks.writers import write_overwrite
+    folder = str(tmp_path / "notes")
+    _write(f"{folder}/readme.txt", "keep me")
+    with pytest.raises(ValueError):
+        write_overwrite(spark.range(3), folder)
+    assert os.path.exists(f"{folder}/readme.txt")
+    target = str(tmp_path / "data")
+    write_overwrite(spark.range(3), target)
+    write_overwrite(spark.range(5), target)
+    assert spark.read.parquet(target).count() == 5
