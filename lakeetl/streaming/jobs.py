@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lakeetl.functions.scalars import trending_day
-from lakeetl.sinks.writers import check_replaceable
+from lakeetl.sinks.writers import check_replaceable, write_dataset
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -78,16 +78,32 @@ def append_to_parquet(stream: DataFrame, sink: str, checkpoint: str,
 
 def ingest_on_arrival(spark: SparkSession, source: str, schema: T.StructType, transform: Transform,
                       sink: str, checkpoint: str, fmt: str = "json", options: dict | None = None,
-                      partition_by: Sequence[str] = ()) -> None:
-    """Transform each file as it lands and append the result, one file per micro-batch.
-
-    A file that cannot be read fails the run with its error and is not
-    marked processed, so a rerun retries it.
+                      partition_by: Sequence[str] = (), table: str | None = None,
+                      mode: str = "append") -> None:
+    """Transform each file as it lands and write the result, one file per micro-batch.
+
+    ``append`` uses the exactly-once file sink; with ``table`` the sink is
+    also registered as a catalog table.  ``overwrite`` and
+    ``overwrite_partitions`` write each micro-batch to catalog table
+    ``table`` through ``foreachBatch`` (a replayed batch rewrites the same
+    rows, so replays are harmless).  A file that cannot be read fails the run
+    with its error and is not marked processed, so a rerun retries it.
     """
     opts = {"multiLine": True, "mode": "FAILFAST"} if fmt == "json" else {}
     opts.update(options or {})
-    stream = file_stream(spark, source, schema, fmt, opts, max_files_per_trigger=1)
-    append_to_parquet(transform(stream), sink, checkpoint, partition_by)
+    stream = transform(file_stream(spark, source, schema, fmt, opts, max_files_per_trigger=1))
+    if mode == "append":
+        append_to_parquet(stream, sink, checkpoint, partition_by)
+        if table is not None and not spark.catalog.tableExists(table):
+            spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{sink}'")
+        return
+    if table is None:
+        raise ValueError(f"write mode {mode!r} needs a catalog table")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_dataset(batch, table, sink, mode, partition_by)
+
+    run_until_done(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write))
 
 
 def process_new_data(spark: SparkSession, source: str, schema: T.StructType, transform: Transform,

@@ -110,3 +110,21 @@ def test_first_rows_keep_the_earliest_row_per_key(spark, tmp_path):
         jobs.dedup_trending(spark, f"{source}/part*", RAW_STATISTICS_SCHEMA, sink, cp)
     got = sorted((r.video_id or "", r.views) for r in spark.read.parquet(sink).collect())
     assert got == [("", 10), ("a", 1), ("b", 10)]
+
+
+def test_ingest_registers_a_table_and_supports_overwrite(spark, tmp_path):
+    source = str(tmp_path / "in")
+    os.makedirs(source)
+    now = time.time()
+    _put(f"{source}/US_category_id.json", _doc([_item(1, "A"), _item(2, "B")]), now)
+    name = f"cats_{tmp_path.name.replace('-', '_')}"
+    jobs.ingest_on_arrival(spark, source, CATEGORY_DOCUMENT_SCHEMA, video.flatten_categories,
+                           str(tmp_path / "out"), str(tmp_path / "cp"), table=name)
+    assert sorted(r.id for r in spark.table(name).collect()) == ["1", "2"]
+    latest = f"latest_{tmp_path.name.replace('-', '_')}"
+    jobs.ingest_on_arrival(spark, source, CATEGORY_DOCUMENT_SCHEMA, video.flatten_categories,
+                           str(tmp_path / "latest"), str(tmp_path / "cp2"), table=latest, mode="overwrite")
+    _put(f"{source}/GB_category_id.json", _doc([_item(9, "Z")]), now + 1)
+    jobs.ingest_on_arrival(spark, source, CATEGORY_DOCUMENT_SCHEMA, video.flatten_categories,
+                           str(tmp_path / "latest"), str(tmp_path / "cp2"), table=latest, mode="overwrite")
+    assert [r.id for r in spark.table(latest).collect()] == ["9"]
