@@ -108,13 +108,16 @@ def ingest_on_arrival(spark: SparkSession, source: str, schema: T.StructType, tr
 
 def process_new_data(spark: SparkSession, source: str, schema: T.StructType, transform: Transform,
                      sink: str, checkpoint: str, fmt: str = "parquet",
-                     partition_by: Sequence[str] = (), max_files_per_trigger: int | None = None) -> None:
+                     partition_by: Sequence[str] = (), max_files_per_trigger: int | None = None,
+                     options: dict | None = None) -> None:
     """One incremental run: process only files no earlier run processed.
 
     A file rewritten in place under a processed name is not read again.
-    A run with nothing new adds nothing.
+    A run with nothing new adds nothing.  ``options`` go to the file source,
+    e.g. ``maxFileAge`` or ``cleanSource`` to keep the listing of a large,
+    long-lived landing folder small.
     """
-    stream = file_stream(spark, source, schema, fmt, max_files_per_trigger=max_files_per_trigger)
+    stream = file_stream(spark, source, schema, fmt, options, max_files_per_trigger=max_files_per_trigger)
     append_to_parquet(transform(stream), sink, checkpoint, partition_by)
 
 
