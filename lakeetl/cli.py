@@ -10,8 +10,9 @@ Examples::
     python -m lakeetl.cli cleanse-statistics --raw-table raw_statistics --out s3a://lake/stats
     python -m lakeetl.cli report booking_route_summary --tables s3a://lake/typed --out s3a://reports/routes
 
-The session comes from ``SparkSession.builder.getOrCreate()``, so master,
-``spark.checkpoint.dir`` and other settings are given to ``spark-submit``.
+The session comes from ``SparkSession.builder.getOrCreate()`` (with the web
+UI off), so master, ``spark.checkpoint.dir`` and other settings are given to
+``spark-submit``.
 """
 
 from __future__ import annotations
@@ -100,7 +101,9 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
-    spark = SparkSession.builder.appName(f"lakeetl-{args.command}").getOrCreate()
+    spark = (SparkSession.builder.appName(f"lakeetl-{args.command}")
+             .config("spark.ui.enabled", "false")
+             .getOrCreate())
     if args.command == "refresh-bookings":
         bookings.refresh_bookings(
             spark, {bookings.REQUESTS: args.requests, bookings.MOVEMENTS: args.movements,
