@@ -368,6 +368,7 @@ class StarBatch:
     files: list[StarFile]
     rows: dict[str, DataFrame]
     problems: list[DataFrame]
+    flagged: list[DataFrame]
 
 
 def batch_load_id(files: list[StarFile]) -> str:
@@ -386,7 +387,7 @@ def parse_batch(spark: SparkSession, new: list[StarFile]) -> StarBatch:
     The parsed rows are written to the shared folder, so the key checks and
     the final write read them, never the files again.
     """
-    rows, problems = {}, []
+    rows, problems, flagged = {}, [], []
     unroutable = [("routing", f.file_name, f.target, 1) for f in new if not f.routable]
     if unroutable:
         problems.append(spark.createDataFrame(unroutable, _VIOLATION_SCHEMA))
@@ -405,6 +406,8 @@ def parse_batch(spark: SparkSession, new: list[StarFile]) -> StarBatch:
             continue
         raw = parsed[spec.name]
         rows[spec.name] = type_rows(raw.drop("bad_record"), spec)
+        flagged.append(raw.where(F.col("bad_record").isNotNull()).select(F.lit(1).alias("hit")))
+        flagged.append(rows[spec.name].where(F.size("violations") > 0).select(F.lit(1).alias("hit")))
         problems.append(raw.where(F.col("bad_record").isNotNull()).groupBy("source_file")
                         .agg(F.count(F.lit(1)).alias("rows"))
                         .select(F.lit("field_count").alias("check"), F.lit(spec.name).alias("table_name"),
@@ -413,7 +416,20 @@ def parse_batch(spark: SparkSession, new: list[StarFile]) -> StarBatch:
                         .groupBy("detail").agg(F.count(F.lit(1)).alias("rows"))
                         .select(F.lit("type").alias("check"), F.lit(spec.name).alias("table_name"),
                                 "detail", "rows"))
-    return StarBatch(batch_load_id(new), new, rows, problems)
+    return StarBatch(batch_load_id(new), new, rows, problems, flagged)
+
+
+def has_row_problems(spark: SparkSession, batch: StarBatch) -> bool:
+    """True when a file is unroutable or a parsed row has a wrong field count
+    or a type violation; one filter-only job that stops at the first hit."""
+    if any(not f.routable for f in batch.files):
+        return True
+    if not batch.flagged:
+        return False
+    checks = batch.flagged[0]
+    for f in batch.flagged[1:]:
+        checks = checks.unionByName(f)
+    return not checks.isEmpty()
 
 
 def validate_batch(batch: StarBatch, stored: dict[str, DataFrame]) -> DataFrame:
@@ -478,7 +494,9 @@ def load_star(spark: SparkSession, folder: str, ledger_path: str, warehouse: str
     stored = {spec.name: _stored_rows(spark, star_table_name(database, spec.name), spec, batch.load_id)
               for spec in STAR_LOAD_ORDER}
     violations = validate_batch(batch, stored)
-    failed = bool(new) and not violations.isEmpty()
+    # Problems found by plain filters (no shuffle) decide a refusal first;
+    # the key checks run only when those find nothing.
+    failed = bool(new) and (has_row_problems(spark, batch) or not violations.isEmpty())
 
     for spec in STAR_LOAD_ORDER:
         ensure_table(spark, star_table_name(database, spec.name), spec.ddl() + f", {LOAD_ID} string",
