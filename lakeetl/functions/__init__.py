@@ -1,0 +1 @@
+"""Column expressions: coercions, dates, names, URL decoding, and struct flattening."""

@@ -1,0 +1 @@
+"""The booking, shop star and video trending pipelines and their reports."""

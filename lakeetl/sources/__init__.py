@@ -1,0 +1 @@
+"""Readers for delimited text, CSV, JSON documents, Parquet, catalog tables and file listings."""

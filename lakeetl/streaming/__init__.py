@@ -1,0 +1 @@
+"""Structured Streaming jobs over landing folders and notification feeds."""
