@@ -289,13 +289,26 @@ class KeyInputs:
 
 
 def key_inputs_from_files(spark: SparkSession, folder: str, ledger: DataFrame) -> KeyInputs:
-    """Batch rows from new routable files; stored rows from recorded files."""
+    """Batch rows from new routable files; stored rows from recorded files.
+
+    Each table's files are parsed once (all tables side by side) and split
+    by file name, so no CSV file is read twice.
+    """
     plan = file_plan(spark, folder, ledger)
+    mine = {spec.name: [f for f in plan if f.routable and f.target == spec.name] for spec in STAR_LOAD_ORDER}
+    with ThreadPoolExecutor(max_workers=len(STAR_LOAD_ORDER)) as pool:
+        parsed = {spec.name: pool.submit(materialize, read_raw(spark, [f.path for f in mine[spec.name]], spec),
+                                         f"keys-{spec.name}")
+                  for spec in STAR_LOAD_ORDER if mine[spec.name]}
+        parsed = {name: future.result() for name, future in parsed.items()}
     batch, stored = {}, {}
     for spec in STAR_LOAD_ORDER:
-        mine = [f for f in plan if f.routable and f.target == spec.name]
-        batch[spec.name] = _typed_or_empty(spark, [f.path for f in mine if not f.seen], spec)
-        stored[spec.name] = _typed_or_empty(spark, [f.path for f in mine if f.seen], spec)
+        if spec.name not in parsed:
+            batch[spec.name] = stored[spec.name] = _typed_or_empty(spark, [], spec)
+            continue
+        typed = type_rows(parsed[spec.name].drop("bad_record"), spec)
+        batch[spec.name] = typed.where(F.col("source_file").isin([f.file_name for f in mine[spec.name] if not f.seen]))
+        stored[spec.name] = typed.where(F.col("source_file").isin([f.file_name for f in mine[spec.name] if f.seen]))
     return KeyInputs(batch, stored)
 
 
