@@ -197,7 +197,10 @@ def watermarked_day_counts(spark: SparkSession, source: str, schema: T.StructTyp
 
     The event time is the end of the trending day (next day, 00:00 UTC).  A
     day is emitted once, when the watermark passes it, and its state is
-    then freed, so the state holds only the open days.
+    then freed, so the state holds only the open days.  Rows for an emitted
+    day are dropped; a row already behind the watermark that arrives while
+    its day is still open may still be counted, as Spark guarantees only
+    that rows within the lateness limit are kept.
     """
     keep_state_on_disk(spark)
     stream = file_stream(spark, source, schema, max_files_per_trigger=max_files_per_trigger)

@@ -128,3 +128,37 @@ def test_ingest_registers_a_table_and_supports_overwrite(spark, tmp_path):
     jobs.ingest_on_arrival(spark, source, CATEGORY_DOCUMENT_SCHEMA, video.flatten_categories,
                            str(tmp_path / "latest"), str(tmp_path / "cp2"), table=latest, mode="overwrite")
     assert [r.id for r in spark.table(latest).collect()] == ["9"]
+
+
+def _land(spark, rows, folder, name, mtime):
+    path = f"{folder}/{name}"
+    _stats_rows(spark, rows).coalesce(1).write.parquet(path)
+    for f in os.listdir(path):
+        os.utime(f"{path}/{f}", (mtime, mtime))
+
+
+def test_region_day_totals_equal_the_batch_answer(spark, tmp_path):
+    source, sink, cp = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "cp")
+    os.makedirs(source)
+    t0, now = dt.datetime(2024, 1, 1, 8), time.time()
+    _land(spark, [_row("a", "24.01.01", "ca", t0, 5), _row("b", "24.01.01", "ca", t0, None)], source, "f1", now)
+    jobs.region_day_totals(spark, f"{source}/*", RAW_STATISTICS_SCHEMA, sink, cp)
+    _land(spark, [_row("a", "24.01.01", "ca", t0 + dt.timedelta(days=9), 7), _row("c", "bad", "gb", t0, 1)],
+          source, "f2", now + 1)
+    jobs.region_day_totals(spark, f"{source}/*", RAW_STATISTICS_SCHEMA, sink, cp)
+    got = {(r.region, r.trending_day): (r.rows, r.total_views, r.last_capture) for r in spark.read.parquet(sink).collect()}
+    assert got == {("ca", dt.date(2024, 1, 1)): (3, 12, t0 + dt.timedelta(days=9)), ("gb", None): (1, 1, t0)}
+
+
+def test_watermarked_counts_close_a_day_and_drop_later_rows(spark, tmp_path):
+    source, sink, cp = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "cp")
+    os.makedirs(source)
+    t0, now = dt.datetime(2024, 1, 1, 8), time.time()
+    _land(spark, [_row("a", "24.01.01", "ca", t0), _row("b", "24.01.01", "ca", t0)], source, "f1", now)
+    _land(spark, [_row("c", "24.05.01", "ca", t0 + dt.timedelta(days=4))], source, "f2", now + 1)
+    jobs.watermarked_day_counts(spark, f"{source}/*", RAW_STATISTICS_SCHEMA, sink, cp)
+    # The day closed in that run; a row for it arriving now is dropped.
+    _land(spark, [_row("d", "24.01.01", "ca", t0 + dt.timedelta(days=5))], source, "f3", now + 2)
+    jobs.watermarked_day_counts(spark, f"{source}/*", RAW_STATISTICS_SCHEMA, sink, cp)
+    got = [(r.region, r.trending_day, r.rows) for r in spark.read.parquet(sink).collect()]
+    assert got == [("ca", dt.date(2024, 1, 1), 2)]
