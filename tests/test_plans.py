@@ -46,3 +46,11 @@ def test_reports_read_only_needed_columns(spark, sf_dir):
     read_schema = plan.split("ReadSchema: ")[1].split("\n")[0]
     assert "description" not in read_schema and "title" not in read_schema
     assert "views" in read_schema and "trending_date" in read_schema
+
+
+def test_small_airport_dimension_is_broadcast(spark, sf_dir):
+    mart = bookings.booking_mart_rows(*bookings.curated_tables(spark, sf_dir))
+    mart.count()
+    plan = mart._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastHashJoin") >= 2
+    assert "SortMergeJoin" not in plan
