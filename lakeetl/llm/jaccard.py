@@ -21,13 +21,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeetl.llm.lookup import components, may_contain, membership_table
+from lakeetl.llm.lookup import TABLE_BITS, components, may_contain, membership_table
 from lakeetl.llm.tokens import Texts, mix, ngrams, text_chunks, words
 from lakeetl.session import materialize, table_path
 
 SHINGLE = 5
-GROUPS = 16
+GROUPS = 64
 FAN_OUT = 16
+NEIGHBOUR_ROUNDS, NEIGHBOURS = 2, 8
+#: Texts that a shingle may lead in before it counts as common.
+COMMON = 100
+#: Stored for a group with as many shingles or more; read as a count without an upper bound.
+FULL = 255
 
 
 def shingle_sets(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -60,21 +65,40 @@ def _listed(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32()), pa.array(values))
 
 
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for chunk in text_chunks(batch.column("text")):
-            gram, bounds = shingle_sets(chunk)
-            size = np.diff(bounds)
-            text = np.repeat(np.arange(len(chunk)), size)
-            group = (gram % np.uint64(GROUPS)).astype(np.int64)
-            counts = np.bincount(text * GROUPS + group, minlength=len(chunk) * GROUPS).astype(np.int32).reshape(-1, GROUPS)
-            first = np.where(size > 0, size - (4 * size + 4) // 5 + 1, 0)
-            leading = gram[np.arange(len(gram)) - bounds[text] < first[text]].view(np.int64)
-            rows = [batch.column(c).slice(chunk.first, len(chunk)) for c in ("id", "key")]
-            yield pa.RecordBatch.from_arrays(
-                [*rows, pa.array(_node(gram, bounds)), pa.array(size), pa.array([c.tobytes() for c in counts], pa.binary()), _listed(leading, first)],
-                ["id", "key", "node", "size", "counts", "leading"],
-            )
+def _leading(gram: np.ndarray, bounds: np.ndarray, late: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of each set that come first, one more than links may miss, and how many they are.
+
+    The order is that of the hashes, except that those marked in the table ``late`` come last.
+    """
+    size = np.diff(bounds)
+    text = np.repeat(np.arange(len(size)), size)
+    ordered = gram[np.lexsort((gram, may_contain(late, gram), text))]
+    first = np.where(size > 0, size - (4 * size + 4) // 5 + 1, 0)
+    return ordered[np.arange(len(gram)) - bounds[text] < first[text]].view(np.int64), first
+
+
+def common_shingles(texts: DataFrame) -> np.ndarray:
+    """A table that marks shingles which lead in more than ``COMMON`` texts.
+
+    Passages shared by many otherwise different texts would make all of them meet.
+    """
+    nothing = np.zeros(1 << TABLE_BITS - 3, np.uint8)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [_leading(*shingle_sets(chunk), nothing)[0] for chunk in text_chunks(batch.column("text"))]
+            gram, n = np.unique(np.concatenate([np.zeros(0, np.int64), *found]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(gram), pa.array(n.astype(np.int64))], ["gram", "n"])
+
+    counts = texts.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    return membership_table(counts.where(F.col("n") > COMMON).select("gram"))
+
+
+def _points(column: pa.Array) -> np.ndarray:
+    """Stored group counts, one row per set."""
+    counts = np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, GROUPS).astype(np.int32)
+    counts[counts == FULL] = 1 << 24
+    return counts
 
 
 def surviving_pairs(counts: np.ndarray, size: np.ndarray, family: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -118,15 +142,15 @@ def _pairs_within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     def flush(parts: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(parts).combine_chunks().to_batches()[0]
         gram, node, size, family = (rows.column(c).to_numpy() for c in ("gram", "node", "size", "family"))
-        counts = np.stack([np.frombuffer(c, np.int32) for c in rows.column("counts").to_pylist()])
+        counts = _points(rows.column("counts"))
         cuts = [0, *(np.flatnonzero(gram[1:] != gram[:-1]) + 1), len(gram)]
-        pairs = set()
+        pairs = []
         for low, high in zip(cuts, cuts[1:]):
             if (family[low:high] != family[low]).any():
                 a, b = surviving_pairs(counts[low:high], size[low:high], family[low:high])
-                pairs.update(zip(node[low + a].tolist(), node[low + b].tolist()))
+                pairs.append(np.column_stack((node[low + a], node[low + b])))
         if pairs:
-            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*pairs)], ["a", "b"])
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in np.concatenate(pairs).T.copy()], ["a", "b"])
 
     held: list[pa.RecordBatch] = []
     for batch in batches:
@@ -146,13 +170,62 @@ def _pairs_within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield from flush(held)
 
 
-def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs whose sets' intersection is large enough."""
+def _within_bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs that the group counts of both sets allow to link."""
+    for batch in batches:
+        size = batch.column("a_size").to_numpy() + batch.column("b_size").to_numpy()
+        shared = np.minimum(_points(batch.column("a_counts")), _points(batch.column("b_counts"))).sum(1)
+        yield batch.select(["a", "b"]).filter(pa.array(9 * shared >= 4 * size))
+
+
+def _linked(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs whose sets' intersection is large enough; only their texts are read into sets again."""
+    pairs = materialize(pairs, "compared-pairs")
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    needed = texts.sparkSession.sparkContext.broadcast(membership_table(nodes))
+
+    def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in text_chunks(batch.column("text")):
+                gram, bounds = shingle_sets(chunk)
+                node, size = _node(gram, bounds), np.diff(bounds)
+                wanted = (size > 0) & may_contain(needed.value, node)
+                grams = gram[np.repeat(wanted, size)].view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(node[wanted]), _listed(grams, size[wanted])], ["node", "grams"])
+
+    sets = texts.select("text").mapInArrow(full_sets, "node long, grams array<long>")
+    sets = materialize(sets.join(nodes, "node", "left_semi").dropDuplicates(["node"]), "compared-sets")
     a, b = (sets.select(F.col("node").alias(n), F.col("grams").alias(f"{n}_grams")) for n in ("a", "b"))
     shared = F.size(F.array_intersect("a_grams", "b_grams"))
     return pairs.join(a, "a").join(b, "b").where(9 * shared >= 4 * (F.size("a_grams") + F.size("b_grams"))).select("a", "b")
 
 
+def _mixed(postings: DataFrame, links: DataFrame | None) -> DataFrame:
+    """The postings with each set's ``family`` so far, without shingles that only one family has."""
+    if links is None:
+        return postings.withColumn("family", F.col("node"))
+    by_gram = Window.partitionBy("gram")
+    known = postings.join(components(links), "node", "left").withColumn("family", F.coalesce("root", "node")).drop("root")
+    return known.withColumn("mixed", F.min("family").over(by_gram) != F.max("family").over(by_gram)).where("mixed").drop("mixed")
+
+
+def _neighbours(postings: DataFrame, points: DataFrame, turn: int) -> DataFrame:
+    """For each set up to ``NEIGHBOURS`` of other families, those with most leading shingles in common."""
+    by_gram, other = Window.partitionBy("gram"), F.struct("node", "family")
+    # The next smaller set is often alike; a shuffle for each shingle adds members from all over a large family.
+    shuffled = by_gram.orderBy(F.xxhash64("node", "gram", F.lit(turn)), "node")
+    near = F.array(F.lag(other, 1).over(by_gram.orderBy("size", "node")), F.lag(other, 1).over(shuffled), F.lag(other, 2).over(shuffled))
+    pairs = (
+        postings.select("node", "family", near.alias("near")).select(F.explode("near").alias("other"), F.col("node").alias("b"), "family")
+        .where("other.family <> family").groupBy(F.col("other.node").alias("a"), "b").count()
+    )
+    most = Window.partitionBy("b").orderBy(F.desc("count"), F.xxhash64("a", "b"))
+    pairs = pairs.withColumn("order", F.row_number().over(most)).where(F.col("order") <= NEIGHBOURS).select("a", "b")
+    for side in ("a", "b"):
+        pairs = pairs.join(points.select(*(F.col(c).alias(n) for c, n in zip(points.columns, (side, f"{side}_size", f"{side}_counts")))), side)
+    return pairs.mapInArrow(_within_bound, "a long, b long")
+
+
 def similar_texts(texts: DataFrame) -> DataFrame:
     """Add to ``id`` and ``key`` of every text ``n_shingles`` and ``component``.
 
@@ -160,44 +233,44 @@ def similar_texts(texts: DataFrame) -> DataFrame:
     others have the same component.  Texts without a word, null included, link with nothing:
     their component is null.  Repeated rows each get a row.  Sets are told apart by 64-bit hashes.
     """
-    spark = texts.sparkSession
     kind = texts.schema["id"].dataType.simpleString()
-    described = materialize(texts.select("id", "key", "text").mapInArrow(
-        _describe, f"id {kind}, key long, node long, size long, counts binary, leading array<long>"
-    ), "shingle-sets")
-    sets = described.where("size > 0").dropDuplicates(["node"])
-    by_gram = Window.partitionBy("gram")
-    in_order = by_gram.orderBy("size", "node")
-    postings = (
-        sets.select(F.explode("leading").alias("gram"), "node", "size")
-        .withColumn("previous", F.lag("node").over(in_order)).withColumn("first", F.first("node").over(in_order))
-        .withColumn("next", F.lead("node").over(in_order)).where("previous is not null or next is not null")
-    )
-    postings = materialize(postings.drop("next"), "shared-shingles")
-    needed = spark.sparkContext.broadcast(membership_table(postings.select("node")))
+    late = texts.sparkSession.sparkContext.broadcast(common_shingles(texts))
 
-    def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in text_chunks(batch.column("text")):
                 gram, bounds = shingle_sets(chunk)
-                node, size = _node(gram, bounds), np.diff(bounds)
-                wanted = (size > 0) & may_contain(needed.value, node)
-                grams = gram[np.repeat(wanted, size)].view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(node[wanted]), _listed(grams, size[wanted])], ["node", "grams"])
+                size = np.diff(bounds)
+                group = np.repeat(np.arange(len(chunk)), size) * GROUPS + (gram % np.uint64(GROUPS)).astype(np.int64)
+                counts = np.minimum(np.bincount(group, minlength=len(chunk) * GROUPS), FULL).astype(np.uint8).reshape(-1, GROUPS)
+                rows = [batch.column(c).slice(chunk.first, len(chunk)) for c in ("id", "key")]
+                packed = pa.array([c.tobytes() for c in counts], pa.binary())
+                yield pa.RecordBatch.from_arrays(
+                    [*rows, pa.array(_node(gram, bounds)), pa.array(size), packed, _listed(*_leading(gram, bounds, late.value))],
+                    ["id", "key", "node", "size", "counts", "leading"],
+                )
 
-    full = texts.select("text").mapInArrow(full_sets, "node long, grams array<long>")
-    full = materialize(full.join(postings.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]), "compared-sets")
-    neighbours = postings.select(F.explode(F.array("previous", "first")).alias("a"), F.col("node").alias("b")).where("a <> b")
-    families = materialize(_linked(neighbours.distinct(), full), "links")
-    family = components(families)
-
-    points = sets.select("node", "counts").join(family, "node", "left").select("node", "counts", F.coalesce("root", "node").alias("family"))
+    described = materialize(texts.select("id", "key", "text").mapInArrow(
+        describe, f"id {kind}, key long, node long, size long, counts binary, leading array<long>"
+    ), "shingle-sets")
+    sets = described.where("size > 0").dropDuplicates(["node"])
+    by_gram = Window.partitionBy("gram")
+    postings = sets.select(F.explode("leading").alias("gram"), "node", "size").withColumn("n", F.count("*").over(by_gram))
+    postings = materialize(postings.where("n > 1").drop("n"), "shared-shingles")
+    points = sets.select("node", "size", "counts")
+
+    # Sets meet a few neighbours first, then all of other families that their bound allows.
+    links = None
+    for turn in range(NEIGHBOUR_ROUNDS):
+        pairs = _neighbours(_mixed(postings, links), points, turn)
+        fresh = _linked(texts, pairs)
+        links = materialize(fresh if links is None else links.unionByName(fresh), "links")
     rest = (
-        postings.select("gram", "node", "size").join(points, "node")
+        _mixed(postings, links).join(points.drop("size"), "node")
         .repartition("gram").sortWithinPartitions("gram").select("gram", "node", "size", "family", "counts")
         .mapInArrow(_pairs_within, "a long, b long")
     )
-    links = families.unionByName(_linked(rest.distinct(), full))
+    links = links.unionByName(_linked(texts, rest.distinct()))
     joined = components(links)
     return described.join(joined, "node", "left").select(
         "id", "key", F.col("size").alias("n_shingles"), F.when(F.col("size") > 0, F.coalesce("root", "node")).alias("component")
