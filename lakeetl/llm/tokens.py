@@ -22,11 +22,11 @@ _MULTIPLIER = 0x9E3779B97F4A7C15
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 _MARKS = bytes(b for b in (*range(33, 39), *range(40, 48), *range(58, 65), *range(91, 97), *range(123, 127)))
 #: Folding and gaps for words without punctuation: marks other than the apostrophe separate words.
-PLAIN = _LOWER.copy()
+PLAIN = LOWER.copy()
 PLAIN[list(_MARKS)] = 32
 PLAIN_GAPS = np.arange(256) <= 32
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -89,7 +89,7 @@ def text_chunks(column: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[Te
         low = high
 
 
-def words(texts: Texts, fold: np.ndarray = _LOWER, gaps: np.ndarray = _SPACE) -> Words:
+def words(texts: Texts, fold: np.ndarray = LOWER, gaps: np.ndarray = _SPACE) -> Words:
     """Find and hash the words of every text.
 
     ``fold`` maps each byte to the one it is hashed as; ``gaps`` tells which of
