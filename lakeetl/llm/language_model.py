@@ -122,11 +122,22 @@ def log_chance(counts: list[Level], weights: list[np.ndarray], code: np.ndarray)
     return np.log10(chance)
 
 
-class Model(NamedTuple):
-    """A fitted model: counts for every context length, and the weights they are mixed with."""
+class Model:
+    """A fitted model: counts of the longest strings, and the weights of all context lengths.
 
-    counts: list[Level]
-    weights: list[np.ndarray]
+    The counts of shorter contexts follow from these; each process works them out on first use, so
+    that only the longest ones are sent around.
+    """
+
+    def __init__(self, code: np.ndarray, n: np.ndarray, weights: list[np.ndarray]) -> None:
+        self.code, self.n, self.weights = code, n, weights
+        self._levels: list[Level] | None = None
+
+    def log_chance(self, code: np.ndarray) -> np.ndarray:
+        """log10 of the probability of every symbol given those before it."""
+        if self._levels is None:
+            self._levels = levels(self.code, self.n)
+        return log_chance(self._levels, self.weights, code)
 
 
 def fit_model(texts: DataFrame) -> Model:
@@ -148,8 +159,7 @@ def fit_model(texts: DataFrame) -> Model:
         .orderBy(F.desc(F.col("main") + F.col("back")), "code").limit(REMEMBERED).toPandas()
     )
     code, main, back = table["code"].to_numpy(np.int64).view(np.uint64), table["main"].to_numpy(float), table["back"].to_numpy(float)
-    weights = learn_weights(levels(code[main > 0], main[main > 0]), code[back > 0], back[back > 0])
-    return Model(levels(code, main + back), weights)
+    return Model(code, main + back, learn_weights(levels(code[main > 0], main[main > 0]), code[back > 0], back[back > 0]))
 
 
 #: Stands for the end of a text among the hashes of words.
@@ -244,7 +254,7 @@ def score_texts(df: DataFrame, learns: Column, text: str = "text") -> DataFrame:
             for chunk in text_chunks(batch.column("text"), 4 << 20):
                 text, code = spell(chunk, words(chunk))
                 value, where = np.unique(code, return_inverse=True)
-                result[chunk.first : chunk.first + len(chunk)] = np.bincount(text, log_chance(*model.value, value)[where], len(chunk))
+                result[chunk.first : chunk.first + len(chunk)] = np.bincount(text, model.value.log_chance(value)[where], len(chunk))
             yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("key"), pa.array(result)], ["row", "key", "score"])
 
     scored = rows.select("row", "key", "text").mapInArrow(score, rows.select("row", "key").schema.add("score", "double"))
