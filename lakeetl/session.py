@@ -46,10 +46,13 @@ def zone_dir(spark: SparkSession, pipeline: str, source: str) -> str:
     """The stable zone folder of a pipeline fed from ``source``.
 
     The same source always maps to the same folder, so overwriting writes
-    replace the previous run's datasets instead of piling up new ones.
+    replace the previous run's datasets instead of piling up new ones, also
+    across applications: the folder lies directly in the configured one, not
+    in the part of it that Spark opens for each application.
     """
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or shared_dir(spark)
     key = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/{pipeline}-{key}"
+    return f"{root.rstrip('/')}/{pipeline}-{key}"
 
 
 def table_path(root: str, table: str) -> str:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeetl.session import materialize
 from lakeetl.sources.readers import list_data_files
 
 WRITE_MODES = ("append", "overwrite", "overwrite_partitions")
@@ -105,21 +106,21 @@ def write_dataset(df: DataFrame, table: str, path: str, mode: str = "append",
     if mode not in WRITE_MODES:
         raise ValueError(f"unknown write mode {mode!r}")
     spark = df.sparkSession
-    exists = spark.catalog.tableExists(table)
-    shaped = df.hint("rebalance", *keys)
     if mode != "append":
         check_replaceable(spark, path)
-    if mode == "overwrite_partitions" and keys and exists:
-        # insertInto binds by position and only honours dynamic overwrite
-        # through the table's own option, which is set when it is created.
-        target_cols = spark.table(table).columns
-        shaped.select(*target_cols).write.insertInto(table, overwrite=True)
-    else:
-        writer = shaped.write.format("parquet").option("path", path)
-        if keys:
-            writer = writer.partitionBy(*keys)
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.mode("append" if mode == "append" else "overwrite").saveAsTable(table)
+    # The files are the truth: they are written by path in the requested mode,
+    # so a missing or lost registration never decides what is kept.
+    writer = df.hint("rebalance", *keys).write.mode("append" if mode == "append" else "overwrite")
+    if keys:
+        only_present = mode == "overwrite_partitions"
+        writer = (writer.partitionBy(*keys)
+                  .option("partitionOverwriteMode", "dynamic" if only_present else "static"))
+    writer.parquet(path)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+    ensure_table(spark, table, columns, path, [f"`{k}`" for k in keys])
+    if keys:
+        spark.sql(f"MSCK REPAIR TABLE {table} SYNC PARTITIONS")
+    spark.catalog.refreshTable(table)
     files = list_data_files(spark, path, ".parquet", recursive=True)
     return {
         "table": table,
@@ -134,13 +135,17 @@ def ensure_table(spark: SparkSession, name: str, ddl_columns: str, path: str,
                  partition_by: Sequence[str] = ()) -> bool:
     """Create a Parquet catalog table from its declared columns if absent.
 
-    Never alters an existing table.  Returns True when the table was created.
+    Never alters an existing table.  Partitions already stored at ``path``
+    become part of a new table.  Returns True when the table was created.
     """
     if spark.catalog.tableExists(name):
         return False
     partitioned = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl_columns}) USING parquet"
               f"{partitioned} LOCATION '{path}'")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if partition_by and folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        spark.catalog.recoverPartitions(name)
     return True
 
 
@@ -166,8 +171,9 @@ def replace_table(spark: SparkSession, path: str, table: str, schema: T.StructTy
     """Full refresh of ``table`` from every Parquet file under ``path``.
 
     Files are found at any depth; columns are matched by name to ``schema``.
-    The input and schema are checked before the table is touched, and a table
-    is never overwritten from its own files.
+    The rows are converted and written beside the table first, so an input that
+    can't be converted leaves the table as it was.  A table is never
+    overwritten from its own files.
     """
     if table_path.rstrip("/") == path.rstrip("/"):
         raise ValueError("refusing to overwrite a table from its own files")
@@ -177,7 +183,7 @@ def replace_table(spark: SparkSession, path: str, table: str, schema: T.StructTy
               .option("pathGlobFilter", "*.parquet")
               .option("mergeSchema", True)
               .parquet(path))
-    rows = _checked_input(source, schema)
+    rows = materialize(_checked_input(source, schema), "publish")
     rows.write.format("parquet").option("path", table_path).mode("overwrite").saveAsTable(table)
     return spark.table(table)
 

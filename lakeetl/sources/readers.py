@@ -149,13 +149,15 @@ def list_data_files(spark: SparkSession, path: str, suffix: str, recursive: bool
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
     if not fs.exists(jvm_path):
         return spark.createDataFrame([], schema)
-    listing = (spark.read.format("binaryFile")
-               .option("pathGlobFilter", f"*{suffix}")
-               .option("recursiveFileLookup", recursive)
-               .load(path)
-               .select("path", "length", F.col("modificationTime").alias("modified")))
-    # The glob filter is a pattern match; keep the exact, case-sensitive suffix.
-    return (listing
-            .withColumn("file_name", F.regexp_extract("path", r"[^/]*$", 0))
-            .where(F.col("file_name").endswith(suffix))
-            .select("path", "file_name", "length", "modified"))
+    # The store's own listing: Spark's readers leave out empty files and names
+    # that start with an underscore.
+    found, files = [], fs.listFiles(jvm_path, recursive)
+    root = fs.makeQualified(jvm_path).toString().rstrip("/") + "/"
+    while files.hasNext():
+        status = files.next()
+        name = status.getPath().toString()
+        folders = name.removeprefix(root).split("/")[:-1]
+        if name.endswith(suffix) and not any(f.startswith(("_", ".")) for f in folders):
+            found.append((name, name.rsplit("/", 1)[-1], status.getLen(), status.getModificationTime()))
+    listing = spark.createDataFrame(found, "path string, file_name string, length bigint, modified bigint")
+    return listing.withColumn("modified", F.timestamp_millis("modified"))

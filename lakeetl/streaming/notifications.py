@@ -45,7 +45,9 @@ def _processed_before(spark: SparkSession, processed: str, batch_id: int) -> Dat
     jpath = spark._jvm.org.apache.hadoop.fs.Path(processed)
     if not jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath):
         return None
-    return spark.read.parquet(processed).where(F.col("batch_id") < batch_id).select("bucket", "object_key")
+    # A batch that found nothing leaves a folder without a file to infer columns from.
+    schema = "bucket string, object_key string, path string, batch_id int"
+    return spark.read.schema(schema).parquet(processed).where(F.col("batch_id") < batch_id).select("bucket", "object_key")
 
 
 def ingest_announced_documents(spark: SparkSession, events_source: str, store_root: str,
@@ -90,5 +92,5 @@ def category_rows(spark: SparkSession, sink: str) -> DataFrame:
     jpath = spark._jvm.org.apache.hadoop.fs.Path(f"{sink}/rows")
     if not jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath):
         return spark.createDataFrame([], CATEGORY_TABLE_SCHEMA)
-    return spark.read.parquet(f"{sink}/rows").drop("batch_id")
+    return spark.read.schema(CATEGORY_TABLE_SCHEMA).parquet(f"{sink}/rows").drop("batch_id")
 

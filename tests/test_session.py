@@ -8,7 +8,7 @@ from lakeetl.session import fresh_dir, materialize, shared_dir, zone_dir
 def test_zone_folder_is_stable_per_source(spark):
     assert zone_dir(spark, "bookings", "/data/a") == zone_dir(spark, "bookings", "/data/a/")
     assert zone_dir(spark, "bookings", "/data/a") != zone_dir(spark, "bookings", "/data/b")
-    assert zone_dir(spark, "bookings", "/data/a").startswith(shared_dir(spark))
+    assert zone_dir(spark, "bookings", "/data/a").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
 def test_fresh_folders_differ(spark):
