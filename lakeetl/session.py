@@ -11,9 +11,13 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Folders that ``materialize`` wrote, by the frame that reads them.
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_dir(spark: SparkSession) -> str:
     """Return the shared folder named by ``spark.checkpoint.dir``.
@@ -69,4 +73,20 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """
     path = fresh_dir(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    stored = df.sparkSession.read.parquet(path)
+    _written[stored] = path
+    return stored
+
+
+def discard(*frames: DataFrame) -> None:
+    """Delete the folders that ``materialize`` wrote for ``frames``.
+
+    For use once everything computed from them is stored itself.  Other
+    frames are left alone.
+    """
+    for frame in frames:
+        path = _written.pop(frame, None)
+        if path is not None:
+            spark = frame.sparkSession
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

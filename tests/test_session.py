@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from lakeetl.session import fresh_dir, materialize, shared_dir, zone_dir
 
 
@@ -21,3 +23,14 @@ def test_materialize_keeps_rows_and_cuts_lineage(spark):
     assert sorted(tuple(r) for r in out.collect()) == sorted(tuple(r) for r in df.collect())
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "FileScan parquet" in plan
+
+
+def test_discard_removes_only_materialized_folders(spark, tmp_path):
+    from lakeetl.session import discard, materialize
+    stored = materialize(spark.range(3), "numbers")
+    folder = stored.inputFiles()[0].removeprefix("file://").rsplit("/", 1)[0]
+    spark.range(2).write.parquet(str(tmp_path / "given"))
+    given = spark.read.parquet(str(tmp_path / "given"))
+    discard(stored, given)
+    assert not os.path.exists(folder)
+    assert given.count() == 2
