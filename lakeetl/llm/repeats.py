@@ -1,9 +1,10 @@
 """Remove long byte strings that occur more than once anywhere in a collection.
 
 A suffix array puts equal strings next to each other, but sorting every suffix of a large
-collection isn't affordable.  Two steps keep it small and lose nothing.  Each string is
-sent to the task named by the smallest hash of its short substrings, so that
-equal strings meet; and strings whose name occurs once, most of ordinary text, stay behind.
+collection isn't affordable.  Three steps keep it small and lose nothing.  Each string is
+named by the smallest hash of its short substrings, so that equal strings have one name and
+can meet in one task.  Strings whose name occurs once, most of ordinary text, stay behind.  So
+do runs of strings that only occur as exact copies of each other: counting them is enough.
 What meets is sorted by the difference-cover algorithm: the triples at two of three positions are
 sorted and named, the names' order is found by recursion, the other suffixes are merged in, and
 adjacent prefixes are compared.
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from lakeetl.llm.lookup import may_contain, membership_table
 from lakeetl.llm.tokens import Texts, text_chunks, words_at
-from lakeetl.session import materialize, table_path
+from lakeetl.session import discard, materialize, table_path
 
 SHORT = 32
 #: Bytes that are put in one suffix array.
@@ -95,17 +96,20 @@ def named_runs(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray, np.nd
     keep = inside[first]
     first, end = first[keep], end[keep]
     known, kind = np.unique(name[first], return_inverse=True)
-    at = np.flatnonzero(np.isin(short, known))
+    # A substring that names a string around it equals the largest name around it.
+    window = length - SHORT + 1
+    around = np.pad(~name, window - 1, constant_values=np.iinfo(name.dtype).max)
+    at = np.flatnonzero(short == ~smallest_of(around, window)) if len(name) else first
+    at = at[np.isin(short[at], known)]
     places = np.sort(np.searchsorted(known, short[at]) * (len(data) + 1) + at)
     low, high = (np.searchsorted(places, kind * (len(data) + 1) + x) for x in (first, end + length - SHORT))
     return first, end, name[first], high - low
 
 
-def repeated_starts(runs: list[bytes], copies: np.ndarray, length: int) -> list[np.ndarray]:
+def repeated_starts(runs: list[bytes], length: int) -> list[np.ndarray]:
     """For every run, which of its starts have their string also at another start of any run.
 
-    ``runs``: the bytes from a run's first start to the end of its last string; ``copies``: how
-    often each run occurs, where more than once settles all its starts.
+    ``runs``: the bytes from a run's first start to the end of its last string.
     """
     sizes = np.array([len(r) for r in runs])
     data = np.frombuffer(b"".join(runs), np.uint8)
@@ -118,7 +122,7 @@ def repeated_starts(runs: list[bytes], copies: np.ndarray, length: int) -> list[
     again = np.zeros(len(data), bool)
     again[order[1:][equal]] = True
     again[order[:-1][equal]] = True
-    return [again[e - n : e - length + 1] | (c > 1) for e, n, c in zip(ends, sizes, copies)]
+    return [again[e - n : e - length + 1] for e, n in zip(ends, sizes)]
 
 
 def _spans(starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -129,7 +133,11 @@ def _spans(starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
-    """Covered stretches of bytes (``key``, ``begin``, ``end``), possibly overlapping; ``texts`` has ``key`` and ``text``."""
+    """Covered stretches of bytes of each ``key``, a sorted list of possibly overlapping ``spans``.
+
+    ``texts`` has ``key``, a hash of the text, and ``text``.
+    """
+    context = texts.sparkSession.sparkContext
 
     def names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,29 +148,51 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(name.view(np.int64)), pa.array(n)], ["name", "n"])
 
     counts = texts.select("text").mapInArrow(names, "name long, n long").groupBy("name").agg(F.sum("n").alias("n"))
-    shared = texts.sparkSession.sparkContext.broadcast(membership_table(counts.where("n > 1").select("name")))
+    shared = context.broadcast(membership_table(counts.where("n > 1").select("name")))
 
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column("key").to_numpy()
             for chunk in text_chunks(batch.column("text")):
-                first, end, name, _ = named_runs(chunk, length)
+                first, end, name, n = named_runs(chunk, length)
                 some = may_contain(shared.value, name)
-                first, end, name = first[some], end[some], name[some]
+                first, end, name, n = first[some], end[some], name[some], n[some]
                 text = np.searchsorted(chunk.offsets, first, side="right") - 1
+                run = words_at(chunk, _SAME, first, end + length - 1)
+                columns = (keys[chunk.first + text], first - chunk.offsets[text], name.view(np.int64), run.view(np.int64), end - first, n > 1)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "begin", "name", "run_hash", "starts", "again"])
+
+    met = texts.select("key", "text").mapInArrow(places, "key long, begin long, name long, run_hash long, starts long, again boolean")
+    met = materialize(met, "repeat-places")
+    kinds = met.groupBy("name", "run_hash").agg(F.count("*").alias("copies"), F.first("starts").alias("starts"), F.max("again").alias("again"))
+    whole = kinds.where("copies > 1").select("run_hash", F.lit(0).cast("long").alias("from"), (F.col("starts") + length - 1).alias("to"))
+    # Only names with different runs, or with a run that may repeat itself, need a look at the bytes.
+    open_names = materialize(kinds.groupBy("name").agg(F.count("*").alias("runs"), F.max("again").alias("again")).where("runs > 1 or again").select("name"), "open-names")
+    compared = context.broadcast(membership_table(open_names))
+    holders = context.broadcast(membership_table(met.join(open_names, "name", "left_semi").select("key")))
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.filter(pa.array(may_contain(holders.value, batch.column("key").to_numpy())))
+            for chunk in text_chunks(batch.column("text")):
+                first, end, name, _ = named_runs(chunk, length)
+                some = may_contain(compared.value, name)
+                first, end, name = first[some], end[some], name[some]
+                run = words_at(chunk, _SAME, first, end + length - 1)
+                _, once = np.unique(run, return_index=True)
                 raw = chunk.data.tobytes()
-                run = pa.array([raw[i : j + length - 1] for i, j in zip(first, end)], pa.binary())
-                columns = (keys[chunk.first + text], first - chunk.offsets[text], name.view(np.int64))
-                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), run], ["key", "begin", "name", "run"])
+                strings = [raw[i : j + length - 1] for i, j in zip(first[once], end[once])]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(name[once].view(np.int64)), pa.array(run[once].view(np.int64)), pa.array(strings, pa.binary())], ["name", "run_hash", "run"]
+                )
 
-    met = texts.select("key", "text").mapInArrow(runs, "key long, begin long, name long, run binary")
-    met = met.withColumn("run_hash", F.xxhash64("run"))
-    distinct = met.groupBy("name", "run_hash").agg(F.first("run").alias("run"), F.count("*").alias("copies"))
+    sent = texts.select("key", "text").mapInArrow(runs, "name long, run_hash long, run binary")
+    distinct = sent.groupBy("name", "run_hash").agg(F.first("run").alias("run"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def flush(rows: list[tuple]) -> pa.RecordBatch:
-            _, hashes, strings, copies = zip(*rows)
-            found = [(h, *_spans(s, length)) for h, s in zip(hashes, repeated_starts(list(strings), np.array(copies), length)) if s.any()]
+            _, hashes, strings = zip(*rows)
+            found = [(h, *_spans(s, length)) for h, s in zip(hashes, repeated_starts(list(strings), length)) if s.any()]
             columns = [np.repeat([h for h, _, _ in found], [len(b) for _, b, _ in found]).astype(np.int64)]
             columns += [np.concatenate([np.zeros(0, np.int64), *(f[i] for f in found)]) for i in (1, 2)]
             return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["run_hash", "from", "to"])
@@ -170,7 +200,7 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
         held: list[tuple] = []
         size = 0
         for batch in batches:
-            for row in zip(*(batch.column(c).to_pylist() for c in ("name", "run_hash", "run", "copies"))):
+            for row in zip(*(batch.column(c).to_pylist() for c in ("name", "run_hash", "run"))):
                 if size > BATCH_BYTES and held[-1][0] != row[0]:
                     yield flush(held)
                     held, size = [], 0
@@ -180,8 +210,11 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
             yield flush(held)
 
     spans = distinct.repartition("name").sortWithinPartitions("name").mapInArrow(compare, "run_hash long, from long, to long")
-    places = met.select("key", "begin", "run_hash")
-    return places.join(spans, "run_hash").select("key", (F.col("begin") + F.col("from")).alias("begin"), (F.col("begin") + F.col("to")).alias("end"))
+    found = met.select("key", "begin", "run_hash").distinct().join(whole.unionByName(spans).distinct(), "run_hash")
+    found = found.select("key", F.struct((F.col("begin") + F.col("from")).alias("begin"), (F.col("begin") + F.col("to")).alias("end")).alias("span"))
+    found = materialize(found.groupBy("key").agg(F.sort_array(F.collect_set("span")).alias("spans")), "repeats")
+    discard(met, open_names)
+    return found
 
 
 def remove_repeats(df: DataFrame, text: str = "text", length: int = 400) -> DataFrame:
@@ -196,8 +229,7 @@ def remove_repeats(df: DataFrame, text: str = "text", length: int = 400) -> Data
         raise ValueError(f"length must be at least {2 * SHORT}")
     columns = [c for c in df.columns if c.lower() not in ("kept", "removed", "n_bytes")]
     rows = df.select(F.struct(*(df[f"`{c}`"] for c in columns)).alias("row"), F.xxhash64(text).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
-    spans = repeated_spans(rows.select("key", "text"), length).distinct()
-    spans = materialize(spans.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("begin", "end"))).alias("spans")), "repeats")
+    spans = repeated_spans(rows.select("key", "text"), length)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
