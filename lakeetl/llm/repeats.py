@@ -25,10 +25,21 @@ from lakeetl.session import discard, materialize, table_path
 
 SHORT = 32
 #: Bytes that are put in one suffix array.
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 18
 _SAME = np.arange(256, dtype=np.uint8)
 
 
+def packed(*columns: np.ndarray) -> np.ndarray:
+    """One number per row that orders the rows like their columns, the first one first."""
+    total = columns[0]
+    for column in columns[1:]:
+        width = int(column.max(initial=0)) + 1
+        if int(total.max(initial=0)) >= 2**63 // width - 1:
+            total = np.unique(total, return_inverse=True)[1]
+        total = total * width + column
+    return total
+
+
 def suffix_order(symbols: np.ndarray) -> np.ndarray:
     """Start positions of all suffixes of ``symbols`` (whole numbers from 1) in ascending order."""
     n = len(symbols)
@@ -36,31 +47,29 @@ def suffix_order(symbols: np.ndarray) -> np.ndarray:
         return np.array(sorted(range(n), key=lambda i: symbols[i:].tolist()), np.int64)
     s = np.concatenate((symbols, np.zeros(3, symbols.dtype))).astype(np.int64)
     # Sampled positions: 1 and 2 modulo 3, and one past the end where that keeps the two runs apart.
-    first = np.arange(1, n + (n % 3 == 1), 3)
-    sample = np.concatenate((first, np.arange(2, n, 3)))
-    triple = np.lexsort((s[sample + 2], s[sample + 1], s[sample]))
-    ordered = sample[triple]
-    fresh = np.ones(len(ordered), bool)
-    fresh[1:] = (s[ordered[1:]] != s[ordered[:-1]]) | (s[ordered[1:] + 1] != s[ordered[:-1] + 1]) | (s[ordered[1:] + 2] != s[ordered[:-1] + 2])
-    names = np.empty(len(sample), np.int64)
-    names[triple] = np.cumsum(fresh)
-    by_rank = triple if fresh.all() else suffix_order(names)
+    sample = np.concatenate((np.arange(1, n + (n % 3 == 1), 3), np.arange(2, n, 3)))
+    triples = packed(s[sample], s[sample + 1], s[sample + 2])
+    by_rank = np.argsort(triples)
+    ordered = triples[by_rank]
+    fresh = np.append(True, ordered[1:] != ordered[:-1])
+    if not fresh.all():
+        names = np.empty(len(sample), np.int64)
+        names[by_rank] = np.cumsum(fresh)
+        by_rank = suffix_order(names)
     rank = np.zeros(n + 3, np.int64)
     rank[sample[by_rank]] = np.arange(1, len(sample) + 1)
 
     sampled = sample[by_rank]
     sampled = sampled[sampled < n]
     rest = np.arange(0, n, 3)
-    rest = rest[np.lexsort((rank[rest + 1], s[rest]))]
+    rest = rest[np.argsort(packed(s[rest], rank[rest + 1]))]
     # Merge: against positions 1 modulo 3 one symbol and a rank decide, against 2 modulo 3 two symbols and a rank.
     places = np.zeros(len(rest), np.int64)
-    for kind, depth in ((1, 1), (2, 2)):
-        own = sampled[sampled % 3 == kind]
-        keys = [np.concatenate((s[own + k], s[rest + k])) for k in range(depth)]
-        keys.append(np.concatenate((rank[own + depth], rank[rest + depth])))
-        both = np.lexsort(keys[::-1])
-        before = np.cumsum(both < len(own))
-        places[both[both >= len(own)] - len(own)] += before[both >= len(own)]
+    for depth in (1, 2):
+        own = sampled[sampled % 3 == depth]
+        both = np.concatenate((own, rest))
+        keys = packed(*(s[both + k] for k in range(depth)), rank[both + depth])
+        places += np.searchsorted(keys[: len(own)], keys[len(own) :])
     return np.insert(sampled, places, rest)
 
 
