@@ -366,11 +366,24 @@ def star_table_name(database: str | None, table: str) -> str:
     return f"{database}.{table}" if database else table
 
 
-def _stored_rows(spark: SparkSession, name: str, spec: TableSpec, load_id: str) -> DataFrame:
-    if spark.catalog.tableExists(name):
-        # Rows an interrupted attempt of this same load wrote are not "stored".
-        return spark.table(name).where(F.col(LOAD_ID) != load_id)
-    return _typed_or_empty(spark, [], spec)
+def open_star_tables(spark: SparkSession, ledger_path: str, warehouse: str, database: str | None = None) -> None:
+    """Register the star tables with the rows of every finished load, and only those.
+
+    A load is finished once the ledger names it.  Rows that an interrupted load
+    left in the warehouse stay out.  Works from any session: the ledger and the
+    warehouse folder decide, not what this session's catalog already knows.
+    """
+    for spec in STAR_LOAD_ORDER:
+        ensure_table(spark, star_table_name(database, spec.name), spec.ddl() + f", {LOAD_ID} string",
+                     f"{warehouse.rstrip('/')}/{spec.name}", [LOAD_ID], recover=False)
+    loads = (spark.read.schema(f"tablename string, {LOAD_ID} string").parquet(ledger_path)
+             .where(F.col(LOAD_ID).isNotNull() & F.col("tablename").isin(STAR_TABLES))
+             .groupBy("tablename").agg(F.collect_set(LOAD_ID).alias("ids")))
+    for table, ids in loads.collect():
+        name = star_table_name(database, table)
+        partitions = " ".join(f"PARTITION ({LOAD_ID} = '{i}')" for i in ids)
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
+        spark.catalog.refreshTable(name)
 
 
 @dataclass
@@ -470,8 +483,9 @@ def write_batch(spark: SparkSession, batch: StarBatch, ledger_path: str, warehou
                 database: str | None = None) -> None:
     """Write a validated batch, parents first, then its ledger rows in one file.
 
-    Each table's rows replace the batch's own ``load_id`` partition, so a
-    retry after a crash before the ledger write adds no duplicates.
+    Each table's rows replace the batch's own ``load_id`` partition, which joins
+    the table only after the ledger write.  So a crash before it leaves nothing
+    to see, and a retry, with more files or the same, adds no duplicates.
     """
     for spec in STAR_LOAD_ORDER:
         if not any(f.routable and f.target == spec.name for f in batch.files):
@@ -479,10 +493,10 @@ def write_batch(spark: SparkSession, batch: StarBatch, ledger_path: str, warehou
         (batch.rows[spec.name].select(*spec.column_names, F.lit(batch.load_id).alias(LOAD_ID))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(LOAD_ID).parquet(f"{warehouse.rstrip('/')}/{spec.name}"))
-        spark.catalog.recoverPartitions(star_table_name(database, spec.name))
     loaded = spark.createDataFrame([(f.file_name, f.target) for f in batch.files],
                                    "file_name string, table_name string")
-    record_loaded_files(loaded, ledger_path)
+    record_loaded_files(loaded, ledger_path, batch.load_id)
+    open_star_tables(spark, ledger_path, warehouse, database)
 
 
 def load_star(spark: SparkSession, folder: str, ledger_path: str, warehouse: str,
@@ -504,16 +518,12 @@ def load_star(spark: SparkSession, folder: str, ledger_path: str, warehouse: str
     plan = file_plan(spark, folder, read_parquet(spark, ledger_path))
     new = [f for f in plan if f.candidate and not f.seen]
     batch = parse_batch(spark, new)
-    stored = {spec.name: _stored_rows(spark, star_table_name(database, spec.name), spec, batch.load_id)
-              for spec in STAR_LOAD_ORDER}
+    open_star_tables(spark, ledger_path, warehouse, database)
+    stored = {name: spark.table(star_table_name(database, name)) for name in STAR_TABLES}
     violations = validate_batch(batch, stored)
     # Problems found by plain filters (no shuffle) decide a refusal first;
     # the key checks run only when those find nothing.
     failed = bool(new) and (has_row_problems(spark, batch) or not violations.isEmpty())
-
-    for spec in STAR_LOAD_ORDER:
-        ensure_table(spark, star_table_name(database, spec.name), spec.ddl() + f", {LOAD_ID} string",
-                     f"{warehouse.rstrip('/')}/{spec.name}", [LOAD_ID])
     if new and not failed:
         write_batch(spark, batch, ledger_path, warehouse, database)
 

@@ -132,11 +132,11 @@ def write_dataset(df: DataFrame, table: str, path: str, mode: str = "append",
 
 
 def ensure_table(spark: SparkSession, name: str, ddl_columns: str, path: str,
-                 partition_by: Sequence[str] = ()) -> bool:
+                 partition_by: Sequence[str] = (), recover: bool = True) -> bool:
     """Create a Parquet catalog table from its declared columns if absent.
 
     Never alters an existing table.  Partitions already stored at ``path``
-    become part of a new table.  Returns True when the table was created.
+    become part of a new table unless ``recover`` is off.  Returns True when the table was created.
     """
     if spark.catalog.tableExists(name):
         return False
@@ -144,7 +144,7 @@ def ensure_table(spark: SparkSession, name: str, ddl_columns: str, path: str,
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl_columns}) USING parquet"
               f"{partitioned} LOCATION '{path}'")
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    if partition_by and folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+    if recover and partition_by and folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
         spark.catalog.recoverPartitions(name)
     return True
 
@@ -203,14 +203,16 @@ def publish_if_present(spark: SparkSession, path: str, table: str, schema: T.Str
     return True
 
 
-def record_loaded_files(files: DataFrame, ledger_path: str) -> None:
+def record_loaded_files(files: DataFrame, ledger_path: str, load_id: str | None = None) -> None:
     """Append one ledger row per loaded file: lower-case name, table, load time.
 
     ``files`` has ``file_name`` and ``table_name`` columns.  The ledger rows
     of one call land in a single file, so a reader sees all or none of them.
+    ``load_id`` names the load that they belong to.
     """
     (files.select(F.lower("file_name").alias("filename"),
                   F.col("table_name").alias("tablename"),
-                  F.current_timestamp().alias("timeloaded"))
+                  F.current_timestamp().alias("timeloaded"),
+                  F.lit(load_id).cast("string").alias("load_id"))
      .coalesce(1)
      .write.mode("append").parquet(ledger_path))

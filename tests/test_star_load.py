@@ -115,6 +115,37 @@ def test_retry_after_crash_before_ledger_adds_no_duplicates(spark, star_env, mon
     assert _counts(spark, database) == {t: 2 for t in star.STAR_TABLES}
 
 
+SECOND_SALES = {"Sales_2016-001.csv": ("OrderDate,StockDate,OrderNumber,ProductKey,CustomerKey,TerritoryKey,OrderLineItem,"
+                                       "OrderQuantity\n1/3/2016,12/30/2015,SO3,501,100,2,1,4\n")}
+
+
+def test_second_load_from_another_catalog_finds_stored_parents(spark, star_env):
+    folder, ledger, warehouse, database = star_env
+    assert star.load_star(spark, folder, ledger, warehouse, database).loaded
+    _write(folder, SECOND_SALES)
+    # A database without any table stands for a session that has just started.
+    spark.sql(f"CREATE DATABASE {database}_later LOCATION '{warehouse}/later'")
+    result = star.load_star(spark, folder, ledger, warehouse, f"{database}_later")
+    assert result.loaded
+    assert _counts(spark, f"{database}_later") == {t: 3 if t == "sales" else 2 for t in star.STAR_TABLES}
+
+
+def test_crash_leaves_nothing_to_see_and_a_retry_with_more_files_loads(spark, star_env, monkeypatch):
+    folder, ledger, warehouse, database = star_env
+
+    def crash(*args, **kwargs):
+        raise RuntimeError("crash before the ledger write")
+
+    monkeypatch.setattr(star, "record_loaded_files", crash)
+    with pytest.raises(RuntimeError):
+        star.load_star(spark, folder, ledger, warehouse, database)
+    monkeypatch.undo()
+    assert _counts(spark, database) == {t: 0 for t in star.STAR_TABLES}
+    _write(folder, SECOND_SALES)
+    assert star.load_star(spark, folder, ledger, warehouse, database).loaded
+    assert _counts(spark, database) == {t: 3 if t == "sales" else 2 for t in star.STAR_TABLES}
+
+
 def test_primary_key_kinds(spark):
     from lakeetl.operators.keys import primary_key_violations
     batch = spark.createDataFrame([(1,), (1,), (2,), (None,)], "k int")
