@@ -156,9 +156,10 @@ def fit_model(texts: DataFrame) -> Model:
     table = (
         texts.select("text", held_back).mapInArrow(count, "code long, main long, back long")
         .groupBy("code").agg(F.sum("main").alias("main"), F.sum("back").alias("back"))
-        .orderBy(F.desc(F.col("main") + F.col("back")), "code").limit(REMEMBERED).toPandas()
+        .orderBy(F.desc(F.col("main") + F.col("back")), "code").limit(REMEMBERED).toArrow()
     )
-    code, main, back = table["code"].to_numpy(np.int64).view(np.uint64), table["main"].to_numpy(float), table["back"].to_numpy(float)
+    code, main, back = (table.column(c).to_numpy() for c in ("code", "main", "back"))
+    code = code.view(np.uint64)
     return Model(code, main + back, learn_weights(levels(code[main > 0], main[main > 0]), code[back > 0], back[back > 0]))
 
 
