@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from lakeetl.llm.lookup import TABLE_BITS, components, may_contain, membership_table
 from lakeetl.llm.tokens import Texts, mix, ngrams, text_chunks, words
-from lakeetl.session import materialize, table_path
+from lakeetl.session import discard, materialize, table_path
 
 SHINGLE = 5
 GROUPS = 64
@@ -197,7 +197,10 @@ def _linked(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     sets = materialize(sets.join(nodes, "node", "left_semi").dropDuplicates(["node"]), "compared-sets")
     a, b = (sets.select(F.col("node").alias(n), F.col("grams").alias(f"{n}_grams")) for n in ("a", "b"))
     shared = F.size(F.array_intersect("a_grams", "b_grams"))
-    return pairs.join(a, "a").join(b, "b").where(9 * shared >= 4 * (F.size("a_grams") + F.size("b_grams"))).select("a", "b")
+    linked = pairs.join(a, "a").join(b, "b").where(9 * shared >= 4 * (F.size("a_grams") + F.size("b_grams"))).select("a", "b")
+    linked = materialize(linked, "links")
+    discard(pairs, sets)
+    return linked
 
 
 def _mixed(postings: DataFrame, links: DataFrame | None) -> DataFrame:
@@ -264,7 +267,7 @@ def similar_texts(texts: DataFrame) -> DataFrame:
     for turn in range(NEIGHBOUR_ROUNDS):
         pairs = _neighbours(_mixed(postings, links), points, turn)
         fresh = _linked(texts, pairs)
-        links = materialize(fresh if links is None else links.unionByName(fresh), "links")
+        links = fresh if links is None else links.unionByName(fresh)
     rest = (
         _mixed(postings, links).join(points.drop("size"), "node")
         .repartition("gram").sortWithinPartitions("gram").select("gram", "node", "size", "family", "counts")
@@ -272,6 +275,7 @@ def similar_texts(texts: DataFrame) -> DataFrame:
     )
     links = links.unionByName(_linked(texts, rest.distinct()))
     joined = components(links)
+    discard(postings)
     return described.join(joined, "node", "left").select(
         "id", "key", F.col("size").alias("n_shingles"), F.when(F.col("size") > 0, F.coalesce("root", "node")).alias("component")
     )

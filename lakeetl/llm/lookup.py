@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeetl.session import materialize
+from lakeetl.session import discard, materialize
 
 TABLE_BITS = 24
 
@@ -19,7 +19,7 @@ def membership_table(hashes: DataFrame) -> np.ndarray:
     column = hashes.columns[0]
     slots = hashes.select(F.shiftrightunsigned(column, 64 - TABLE_BITS).cast("int").alias("slot")).distinct()
     marked = np.zeros(1 << TABLE_BITS, bool)
-    marked[slots.toPandas()["slot"].to_numpy(np.int64)] = True
+    marked[slots.toArrow().column("slot").to_numpy()] = True
     return np.packbits(marked)
 
 
@@ -39,6 +39,7 @@ def components(links: DataFrame) -> DataFrame:
     links = materialize(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
     before = None
     while True:
+        stored = links
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("root"))
         links = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("root").alias("b")).where("a <> b").distinct()
@@ -46,6 +47,7 @@ def components(links: DataFrame) -> DataFrame:
         smaller = links.join(least, "a")
         links = smaller.select(F.col("b").alias("a"), F.col("root").alias("b")).unionByName(least.withColumnRenamed("root", "b"))
         links = materialize(links.where("a <> b").distinct(), "links")
+        discard(stored)
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
