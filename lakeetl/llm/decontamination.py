@@ -1,13 +1,15 @@
 """Find benchmark items in training texts, also edited or partly paraphrased ones.
 
-Comparing every text with every item is out of the question.  Each item gets seeds: in
-every stretch of it, the run of words that is rarest in the corpus.  Texts that hold a
-seed are candidates, and only the passage around it is aligned with the item
-(Smith-Waterman over words), which tolerates changed, added and missing words.
+Comparing every text with every item is out of the question.  But a copy that scores high
+enough keeps many of the item's pairs of neighbouring words, at most one other word between
+them.  So only the item's commonest pairs, fewer than a copy must keep, can be left out: every
+copy still holds one of the others.  Passages around these that hold enough of all pairs are
+aligned with the item (Smith-Waterman over words), which tolerates changed, added and missing words.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,11 +18,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeetl.llm.lookup import may_contain, membership_table
-from lakeetl.llm.tokens import PLAIN, PLAIN_GAPS, ngrams, text_chunks, words
+from lakeetl.llm.tokens import PLAIN, PLAIN_GAPS, mix, text_chunks, words
 from lakeetl.session import materialize, table_path
 
-#: Words per seed, and seeds' starts among which the rarest is chosen.
-SEED_WORDS, STRETCH = 3, 6
 MATCH, MISMATCH, GAP = 2, -1, -1
 
 
@@ -43,22 +43,35 @@ def align(items: list[np.ndarray], passages: list[np.ndarray]) -> tuple[np.ndarr
     return best, end
 
 
-def _word_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The items' words, and every seed they could get."""
-    for batch in batches:
-        for chunk in text_chunks(batch.column("text")):
-            found = words(chunk, PLAIN, PLAIN_GAPS)
-            hashes = found.hash.view(np.int64)
-            grams = [[] for _ in range(len(chunk))]
-            for n in range(1, SEED_WORDS + 1):
-                gram, at = ngrams(found, n)
-                size = np.diff(found.bounds)[found.text[at]]
-                use = size >= n if n == SEED_WORDS else size == n
-                for text, value in zip(found.text[at[use]], gram.view(np.int64)[use]):
-                    grams[text].append(int(value))
-            listed = [hashes[i:j].tobytes() for i, j in zip(found.bounds[:-1], found.bounds[1:])]
-            ids = batch.column("item_id").slice(chunk.first, len(chunk))
-            yield pa.RecordBatch.from_arrays([ids, pa.array(listed, pa.binary()), pa.array(grams, pa.list_(pa.int64()))], ["item_id", "words", "grams"])
+def _pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return mix(first * np.uint64(0xD6E8FEB86659FD93) + second)
+
+
+def text_grams(text: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Words, pairs of neighbours and pairs with a word between them, and where each starts.
+
+    ``text`` tells which text each of the hashed words belongs to.
+    """
+    grams, places = [word], [np.arange(len(word))]
+    for step in (1, 2):
+        at = np.flatnonzero(text[:-step] == text[step:])
+        grams.append(_pair(word[at], word[at + step]))
+        places.append(at)
+    return np.concatenate(grams), np.concatenate(places)
+
+
+def item_grams(word: np.ndarray, least_score: float) -> tuple[np.ndarray, int]:
+    """An item's pairs of neighbours, and how many of them any copy with ``least_score`` keeps.
+
+    Of n words, let a copy match m and break between two matches a times by losing words of the item
+    and b times by two or more added ones.  It keeps m - 1 - a - b pairs, and 2m - a - 2b is at
+    least 2n * least_score.  As m is at most n - a, that leaves n * (4 * least_score - 1) / 3 - 1 pairs.
+    Where this is none, single words are returned, of which a copy keeps n * least_score.
+    """
+    kept = math.ceil(len(word) * (4 * least_score - 1) / 3 - 1 - 1e-9)
+    if kept > 0:
+        return _pair(word[:-1], word[1:]), min(kept, len(word) - 1)
+    return word, min(max(1, math.ceil(len(word) * least_score - 1e-9)), len(word))
 
 
 def find_items(texts: DataFrame, items: DataFrame, least_score: float = 0.5) -> DataFrame:
@@ -71,30 +84,44 @@ def find_items(texts: DataFrame, items: DataFrame, least_score: float = 0.5) ->
     texts hold nothing, and repeated items are found separately under their ids.
     """
     spark, kind = texts.sparkSession, items.schema["item_id"].dataType.simpleString()
+
+    def word_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in text_chunks(batch.column("text")):
+                found = words(chunk, PLAIN, PLAIN_GAPS)
+                listed = [found.hash[i:j] for i, j in zip(found.bounds[:-1], found.bounds[1:])]
+                grams, kept = zip(*(item_grams(x, least_score) for x in listed))
+                columns = [
+                    batch.column("item_id").slice(chunk.first, len(chunk)), pa.array([x.tobytes() for x in listed], pa.binary()),
+                    pa.array([g.view(np.int64) for g in grams], pa.list_(pa.int64())), pa.array([len(g) - k + 1 for g, k in zip(grams, kept)], pa.int64()),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["item_id", "words", "grams", "n_seeds"])
+
     described = materialize(items.select("item_id", "text").where("text is not null").mapInArrow(
-        _word_rows, f"item_id {kind}, words binary, grams array<long>",
-    ).where("length(words) > 0"), "benchmark-items")
-    listed = described.select("item_id", "words", F.posexplode("grams").alias("at", "gram"))
+        word_rows, f"item_id {kind}, words binary, grams array<long>, n_seeds long",
+    ).where("length(words) > 0").dropDuplicates(["item_id", "words"]), "benchmark-items")
+    listed = described.select("item_id", "words", "n_seeds", F.posexplode("grams").alias("at", "gram"))
     possible = spark.sparkContext.broadcast(membership_table(listed.select("gram")))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in text_chunks(batch.column("text")):
                 found = words(chunk, PLAIN, PLAIN_GAPS)
-                grams = np.concatenate([ngrams(found, n)[0] for n in range(1, SEED_WORDS + 1)])
+                grams, _ = text_grams(found.text, found.hash)
                 gram, n = np.unique(grams[may_contain(possible.value, grams)], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(gram.view(np.int64)), pa.array(n)], ["gram", "n"])
 
     counts = texts.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    stretch = Window.partitionBy("item_id", "words", F.floor(F.col("at") / STRETCH)).orderBy("n", "at")
+    rarest = Window.partitionBy("item_id", "words").orderBy(F.coalesce("n", F.lit(0)), "at")
     seeds = (
-        listed.join(counts, "gram").withColumn("order", F.row_number().over(stretch)).where(F.col("order") == 1)
-        .select("item_id", "words", "gram")
+        listed.join(counts, "gram", "left").withColumn("order", F.row_number().over(rarest))
+        .where("order <= n_seeds and n is not null").select("item_id", "words", "gram").distinct()
     )
     seeds = materialize(seeds, "benchmark-seeds")
     chosen = spark.sparkContext.broadcast(membership_table(seeds.select("gram")))
     longest = (seeds.agg(F.max(F.length("words"))).first()[0] or 0) // 8
-    reach = longest + longest // 2
+    # Added words cost score, which limits how far a copy stretches.
+    reach = math.ceil(longest * max(1, 3 - 2 * least_score))
 
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["key", "start", "passage", "grams"]
@@ -102,8 +129,7 @@ def find_items(texts: DataFrame, items: DataFrame, least_score: float = 0.5) ->
             keys = batch.column("key").to_numpy()
             for chunk in text_chunks(batch.column("text")):
                 found = words(chunk, PLAIN, PLAIN_GAPS)
-                parts = [ngrams(found, n) for n in range(1, SEED_WORDS + 1)]
-                gram, at = (np.concatenate([p[i] for p in parts]) for i in (0, 1))
+                gram, at = text_grams(found.text, found.hash)
                 hit = np.flatnonzero(may_contain(chosen.value, gram))
                 hit = hit[np.argsort(at[hit], kind="stable")]
                 gram, at = gram[hit].view(np.int64), at[hit]
@@ -121,10 +147,20 @@ def find_items(texts: DataFrame, items: DataFrame, least_score: float = 0.5) ->
                 kinds = (pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(rows, kinds)], names)
 
+    def hold_enough(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            enough = []
+            for item, passage in zip(*(batch.column(c).to_pylist() for c in ("words", "passage"))):
+                grams, kept = item_grams(np.frombuffer(item, np.uint64), least_score)
+                word = np.frombuffer(passage, np.uint64)
+                enough.append(np.isin(grams, text_grams(np.zeros(len(word)), word)[0]).sum() >= kept)
+            yield batch.filter(pa.array(enough, pa.bool_()))
+
     candidates = (
         texts.select("key", "text").mapInArrow(passages, "key long, start long, passage binary, grams array<long>")
-        .withColumn("gram", F.explode("grams")).drop("grams").join(seeds, "gram").drop("gram").distinct()
+        .withColumn("gram", F.explode("grams")).drop("grams").join(seeds, "gram").drop("gram")
     )
+    candidates = candidates.mapInArrow(hold_enough, candidates.schema).distinct()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -189,6 +189,23 @@ def test_edited_benchmark_items_are_found(spark):
     assert {r.doc_id for r in decontamination.drop_contaminated(docs, bench).collect()} == {2, 3}
 
 
+def test_heavily_edited_items_are_found_beside_exact_copies(spark):
+    items = [(i, prose(30)) for i in range(4)] + [(7, "lonesome")]
+    split = [t.split() for _, t in items]
+    edited = [
+        " ".join("changed" if k % 3 == 2 else w for k, w in enumerate(split[0])),
+        " added ".join(split[1]),
+        " ".join(w for k, w in enumerate(split[2]) if k % 4),
+        " two added ".join(" ".join(split[3][k : k + 3]) for k in range(0, 30, 3)),
+        "Lonesome!",
+    ]
+    exact = [(i, f"{prose(20)} {t}") for i, t in items]
+    rows = [*exact, *((10 + i, f"{prose(60)} {t} {prose(60)}") for (i, _), t in zip(items, edited))]
+    docs, bench = spark.createDataFrame(rows, "key long, text string"), spark.createDataFrame([*items, items[0]], "item_id long, text string")
+    found = decontamination.find_items(docs, bench).collect()
+    assert sorted((r.key, r.item_id) for r in found) == sorted((k + i, i) for i, _ in items for k in (0, 10))
+
+
 @pytest.mark.parametrize("apply", [
     lambda d: repeats.remove_repeats(d),
     lambda d: quality.score_quality(d),
