@@ -5,6 +5,8 @@ collection isn't affordable.  Three steps keep it small and lose nothing.  Each
 named by the smallest hash of its short substrings, so that equal strings have one name and
 can meet in one task.  Strings whose name occurs once, most of ordinary text, stay behind.  So
 do runs of strings that only occur as exact copies of each other: counting them is enough.
+Where too much would meet under one name, as around a passage that very many texts share,
+the strings are counted one by one instead, spread by their own hashes.
 What meets is sorted by the difference-cover algorithm: the triples at two of three positions are
 sorted and named, the names' order is found by recursion, the other suffixes are merged in, and
 adjacent prefixes are compared.
@@ -16,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +29,10 @@ from lakeetl.session import discard, materialize, table_path
 SHORT = 32
 #: Bytes that are put in one suffix array.
 BATCH_BYTES = 1 << 18
+#: Bytes of different runs up to which the strings of one name are compared in one suffix array.
+NAME_BYTES = 1 << 21
+#: Starts of repeated strings are gathered by stretches of so many bytes.
+STRETCH = 4096
 _SAME = np.arange(256, dtype=np.uint8)
 
 
@@ -141,6 +148,55 @@ def _spans(starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     return at[np.append(0, cut + 1)], at[np.append(cut, len(at) - 1)] + length
 
 
+def _counted_spans(texts: DataFrame, length: int, large: Broadcast, holders: Broadcast) -> tuple[DataFrame, DataFrame]:
+    """Spans (``key``, ``span``) of repeated strings with a name in ``large``, and the stored strings they're read from.
+
+    ``holders`` marks the keys of texts that may have such strings.
+    """
+
+    def strings(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        batch = batch.filter(pa.array(may_contain(holders.value, batch.column("key").to_numpy())))
+        keys = batch.column("key").to_numpy()
+        for chunk in text_chunks(batch.column("text")):
+            first, end, name, _ = named_runs(chunk, length)
+            some = may_contain(large.value, name)
+            first, n = first[some], (end - first)[some]
+            at = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+            text = np.searchsorted(chunk.offsets, at, side="right") - 1
+            yield keys[chunk.first + text], at - chunk.offsets[text], words_at(chunk, _SAME, at, at + length)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for *_, string in strings(batch):
+                string, n = np.unique(string, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(string.view(np.int64)), pa.array(n)], ["string", "n"])
+
+    counts = texts.select("key", "text").mapInArrow(count, "string long, n long").groupBy("string").agg(F.sum("n").alias("n"))
+    repeated = materialize(counts.where("n > 1").select("string"), "repeated-strings")
+    known = texts.sparkSession.sparkContext.broadcast(membership_table(repeated))
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, at, string in strings(batch):
+                some = may_contain(known.value, string)
+                yield pa.RecordBatch.from_arrays([pa.array(c[some]) for c in (key, at, string.view(np.int64))], ["key", "at", "string"])
+
+    def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            starts = batch.column("starts")
+            key = np.repeat(batch.column("key").to_numpy(), starts.value_lengths().to_numpy())
+            at = starts.flatten().to_numpy()
+            edge = np.flatnonzero((key[1:] != key[:-1]) | (at[1:] != at[:-1] + 1)) + 1
+            first, last = np.append(0, edge), np.append(edge, len(at)) - 1
+            if len(at):
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (key[first], at[first], at[last] + length)], ["key", "begin", "end"])
+
+    met = texts.select("key", "text").mapInArrow(places, "key long, at long, string long").join(repeated, "string", "left_semi")
+    starts = met.groupBy("key", F.floor(F.col("at") / STRETCH)).agg(F.sort_array(F.collect_set("at")).alias("starts")).select("key", "starts")
+    spans = starts.mapInArrow(join_up, "key long, begin long, end long")
+    return spans.select("key", F.struct("begin", "end").alias("span")), repeated
+
+
 def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     """Covered stretches of bytes of each ``key``, a sorted list of possibly overlapping ``spans``.
 
@@ -176,8 +232,10 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     kinds = met.groupBy("name", "run_hash").agg(F.count("*").alias("copies"), F.first("starts").alias("starts"), F.max("again").alias("again"))
     whole = kinds.where("copies > 1").select("run_hash", F.lit(0).cast("long").alias("from"), (F.col("starts") + length - 1).alias("to"))
     # Only names with different runs, or with a run that may repeat itself, need a look at the bytes.
-    open_names = materialize(kinds.groupBy("name").agg(F.count("*").alias("runs"), F.max("again").alias("again")).where("runs > 1 or again").select("name"), "open-names")
-    compared = context.broadcast(membership_table(open_names))
+    sizes = kinds.groupBy("name").agg(F.count("*").alias("runs"), F.max("again").alias("again"), F.sum(F.col("starts") + length - 1).alias("n_bytes"))
+    open_names = materialize(sizes.where("runs > 1 or again").select("name", "n_bytes"), "open-names")
+    compared = context.broadcast(membership_table(open_names.select("name")))
+    large = context.broadcast(membership_table(open_names.where(F.col("n_bytes") > NAME_BYTES).select("name")))
     holders = context.broadcast(membership_table(met.join(open_names, "name", "left_semi").select("key")))
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,7 +243,7 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
             batch = batch.filter(pa.array(may_contain(holders.value, batch.column("key").to_numpy())))
             for chunk in text_chunks(batch.column("text")):
                 first, end, name, _ = named_runs(chunk, length)
-                some = may_contain(compared.value, name)
+                some = may_contain(compared.value, name) & ~may_contain(large.value, name)
                 first, end, name = first[some], end[some], name[some]
                 run = words_at(chunk, _SAME, first, end + length - 1)
                 _, once = np.unique(run, return_index=True)
@@ -221,8 +279,13 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     spans = distinct.repartition("name").sortWithinPartitions("name").mapInArrow(compare, "run_hash long, from long, to long")
     found = met.select("key", "begin", "run_hash").distinct().join(whole.unionByName(spans).distinct(), "run_hash")
     found = found.select("key", F.struct((F.col("begin") + F.col("from")).alias("begin"), (F.col("begin") + F.col("to")).alias("end")).alias("span"))
+    stored = [met, open_names]
+    if large.value.any():
+        counted = _counted_spans(texts, length, large, holders)
+        found = found.unionByName(counted[0])
+        stored.append(counted[1])
     found = materialize(found.groupBy("key").agg(F.sort_array(F.collect_set("span")).alias("spans")), "repeats")
-    discard(met, open_names)
+    discard(*stored)
     return found
 
 

@@ -50,7 +50,9 @@ def test_suffix_order_equals_sorting():
         assert repeats.suffix_order(symbols).tolist() == sorted(range(n), key=lambda i: symbols[i:].tolist())
 
 
-def test_repeats_equal_brute_force(docs, texts):
+@pytest.mark.parametrize("name_bytes", [repeats.NAME_BYTES, 900, 0])
+def test_repeats_equal_brute_force(docs, texts, monkeypatch, name_bytes):
+    monkeypatch.setattr(repeats, "NAME_BYTES", name_bytes)
     raw = [(t or "").encode() for _, t in texts]
     seen: dict[bytes, int] = {}
     for b in raw:
@@ -67,6 +69,20 @@ def test_repeats_equal_brute_force(docs, texts):
     assert sorted(map(tuple, found)) == sorted(expected)
 
 
+def test_passage_shared_by_many_texts_stays_out_of_the_suffix_arrays(spark, monkeypatch):
+    shared = prose(120)[:350]
+    rows = [(i, f"{prose(90)} {shared} {prose(90)}") for i in range(40)]
+    frame = spark.createDataFrame([*rows, (40, rows[0][1][200:900])], "doc_id long, text string")
+    marked = []
+    table = repeats.membership_table
+    monkeypatch.setattr(repeats, "NAME_BYTES", 4000)
+    monkeypatch.setattr(repeats, "membership_table", lambda names: marked.append(names.count()) or table(names))
+    found = {r.doc_id: [tuple(x) for x in r.removed] for r in repeats.remove_repeats(frame).collect()}
+    assert found == {i: [] for i in range(1, 40)} | {0: [(200, 900)], 40: [(0, 700)]}
+    _, _, n_large, *_ = marked
+    assert n_large > 0
+
+
 def test_components_equal_brute_force(docs, texts):
     sets = []
     for _, text in texts:
