@@ -7,10 +7,14 @@ more but are rarer, so the estimates are mixed (deleted interpolation): the weig
 each depends on how often its context was seen, and is learnt by expectation-maximisation on
 counts from texts held back from the estimates.  Since words are spelled out, unseen
 ones get sensible probabilities too.
+
+All counts are kept, spread over tasks by the last bytes of the context.  Blocks of texts
+send each of their different strings there once and get its probability back.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -20,11 +24,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeetl.llm.tokens import LOWER, Texts, Words, mix, text_chunks, words
-from lakeetl.session import materialize, table_path
+from lakeetl.session import discard, materialize, table_path
 
 ORDER = 6
-#: Strings of ``ORDER`` bytes the model remembers: the most frequent ones of the whole corpus.
-REMEMBERED = 1 << 21
+#: Strings are spread by so many bytes of context; counts for shorter contexts are few and known to all tasks.
+SPREAD = 3
 GAP, END = 0x20, 0x0A
 #: Bytes of text whose word counts one task adds up.
 PART_BYTES = 32 << 20
@@ -95,22 +99,19 @@ def estimates(level: Level, k: int, code: np.ndarray) -> tuple[np.ndarray, np.nd
     return share, np.ceil(np.log2(context + 1)).astype(np.int64)
 
 
-def learn_weights(counts: list[Level], code: np.ndarray, n: np.ndarray, rounds: int = 30) -> list[np.ndarray]:
-    """For every context length and frequency bucket, the weight of its estimate against all shorter ones'."""
-    chance = np.full(len(code), 1 / 256)
-    weights = []
-    for k, level in enumerate(counts):
-        share, bucket = estimates(level, k, code)
-        weight = np.full(64, 0.5)
-        for _ in range(rounds):
-            part = weight[bucket] * share
-            part /= part + (1 - weight[bucket]) * chance
-            weight = (np.bincount(bucket, n * part, 64) + 0.5) / (np.bincount(bucket, n, 64) + 1)
-        weight = np.minimum(weight, 0.9999)
-        weight[0] = 0
-        chance = weight[bucket] * share + (1 - weight[bucket]) * chance
-        weights.append(weight)
-    return weights
+def learn_weight(bucket: np.ndarray, ratio: np.ndarray, n: np.ndarray, rounds: int = 30) -> np.ndarray:
+    """For every frequency bucket, the weight of an estimate against all shorter contexts' ones.
+
+    ``ratio`` is the estimate's probability by theirs, seen ``n`` times in held-back texts.
+    """
+    weight = np.full(64, 0.5)
+    for _ in range(rounds):
+        part = weight[bucket] * ratio
+        part /= part + 1 - weight[bucket]
+        weight = (np.bincount(bucket, n * part, 64) + 0.5) / (np.bincount(bucket, n, 64) + 1)
+    weight = np.minimum(weight, 0.9999)
+    weight[0] = 0
+    return weight
 
 
 def log_chance(counts: list[Level], weights: list[np.ndarray], code: np.ndarray) -> np.ndarray:
@@ -122,45 +123,123 @@ def log_chance(counts: list[Level], weights: list[np.ndarray], code: np.ndarray)
     return np.log10(chance)
 
 
-class Model:
-    """A fitted model: counts of the longest strings, and the weights of all context lengths.
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts in blocks of some megabytes, each with a number of its own."""
+    for batch in batches:
+        for chunk in text_chunks(batch.column("text"), 4 << 20):
+            ends = pa.array([0, len(chunk)], pa.int32())
+            lists = [pa.ListArray.from_arrays(ends, batch.column(c).slice(chunk.first, len(chunk))) for c in ("key", "side", "text")]
+            yield pa.RecordBatch.from_arrays([pa.array([uuid.uuid4().int >> 65], pa.int64()), *lists], ["block", "keys", "sides", "texts"])
 
-    The counts of shorter contexts follow from these; each process works them out on first use, so
-    that only the longest ones are sent around.
-    """
 
-    def __init__(self, code: np.ndarray, n: np.ndarray, weights: list[np.ndarray]) -> None:
-        self.code, self.n, self.weights = code, n, weights
-        self._levels: list[Level] | None = None
+def _spelled(texts: pa.Array, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Of a block: every symbol's text and string, the different strings by part, and where each part's begin."""
+    chunk = next(text_chunks(texts, 1 << 60))
+    text, code = spell(chunk, words(chunk))
+    value, where = np.unique(code, return_inverse=True)
+    part = (mix(split(value, SPREAD)[0]) % np.uint64(parts)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    return text, place[where], value[order], np.searchsorted(part[order], np.arange(parts + 1))
+
+
+def _zip(values: np.ndarray) -> bytes:
+    return pa.compress(values.tobytes(), "zstd", asbytes=True)
+
+
+def _unzip(packed: bytes, n: int, kind: type) -> np.ndarray:
+    return np.frombuffer(pa.decompress(packed, n * np.dtype(kind).itemsize, "zstd"), kind)
+
+
+def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[tuple[int, int, np.ndarray]], np.ndarray, np.ndarray, np.ndarray]]:
+    """For every part its blocks' strings, and all different ones with their counts in both kinds of training text."""
+    held: dict[int, list[dict]] = {}
+    for batch in batches:
+        for row in batch.to_pylist():
+            held.setdefault(row["part"], []).append(row)
+    for part, rows in held.items():
+        codes = [_unzip(r["codes"], r["n"], np.uint64) for r in rows]
+        code, where = np.unique(np.concatenate(codes), return_inverse=True)
+        main, back = (np.bincount(where, np.concatenate([_unzip(r[c], r["n"], np.int32) for r in rows]), len(code)) for c in ("main", "back"))
+        yield [(r["block"], part, c) for r, c in zip(rows, codes)], code, main, back
+
 
-    def log_chance(self, code: np.ndarray) -> np.ndarray:
-        """log10 of the probability of every symbol given those before it."""
-        if self._levels is None:
-            self._levels = levels(self.code, self.n)
-        return log_chance(self._levels, self.weights, code)
+def _all_levels(short: list[Level], code: np.ndarray, n: np.ndarray) -> list[Level]:
+    return [*short[:SPREAD], *levels(code[n > 0], n[n > 0])[SPREAD:]]
 
 
-def fit_model(texts: DataFrame) -> Model:
-    """Learn from all ``texts``; a tenth of them, by a hash, is held back for the weights."""
+def score_symbols(texts: DataFrame, parts: int) -> DataFrame:
+    """``score`` of each ``key``: log10 probability of its text under a model of the training texts.
+
+    ``texts`` has ``key``, ``text`` and ``side``: 1 for texts that are counted, 2 for those held back
+    until the weights are learnt, 0 for those that aren't training text.
+    """
+    context = texts.sparkSession.sparkContext
+    blocks = materialize(texts.select("key", "side", "text").mapInArrow(_blocks, "block long, keys array<long>, sides array<long>, texts array<string>"), "text-blocks")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            back = batch.column("back").to_numpy(zero_copy_only=False)
-            for chunk in text_chunks(batch.column("text"), 4 << 20):
-                text, code = spell(chunk, words(chunk))
-                value, where = np.unique(code, return_inverse=True)
-                sums = [np.bincount(where[back[chunk.first + text] == side], minlength=len(value)) for side in (0, 1)]
-                yield pa.RecordBatch.from_arrays([pa.array(value.view(np.int64)), *map(pa.array, sums)], ["code", "main", "back"])
-
-    held_back = (F.pmod(F.xxhash64("text"), F.lit(10)) == 0).cast("long").alias("back")
-    table = (
-        texts.select("text", held_back).mapInArrow(count, "code long, main long, back long")
-        .groupBy("code").agg(F.sum("main").alias("main"), F.sum("back").alias("back"))
-        .orderBy(F.desc(F.col("main") + F.col("back")), "code").limit(REMEMBERED).toArrow()
-    )
-    code, main, back = (table.column(c).to_numpy() for c in ("code", "main", "back"))
+            for block, sides, texts in zip(*(batch.column(c) for c in ("block", "sides", "texts"))):
+                text, place, code, cuts = _spelled(texts.values, parts)
+                side = sides.values.to_numpy()[text]
+                main, back = (np.bincount(place[side == k], minlength=len(code)).astype(np.int32) for k in (1, 2))
+                rows = [(p, block.as_py(), j - i, *(_zip(c[i:j]) for c in (code, main, back))) for p, (i, j) in enumerate(zip(cuts[:-1], cuts[1:])) if j > i]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["part", "block", "n", "codes", "main", "back"])
+
+    counted = blocks.mapInArrow(count, "part long, block long, n long, codes binary, main binary, back binary")
+    counted = materialize(counted.repartition(parts, "part"), "string-counts")
+
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, code, main, back in _merged(batches):
+            before = np.uint64(8 * (ORDER - SPREAD + 1))
+            short, where = np.unique(code >> before << before | code & np.uint64(255), return_inverse=True)
+            yield pa.RecordBatch.from_arrays([pa.array(short.view(np.int64)), *(pa.array(np.bincount(where, n, len(short))) for n in (main, back))], ["code", "main", "back"])
+
+    by_part = counted.repartition(parts, "part")
+    short = by_part.mapInArrow(shorten, "code long, main double, back double").groupBy("code").agg(F.sum("main").alias("main"), F.sum("back").alias("back")).toArrow()
+    code, main, back = (short.column(c).to_numpy() for c in ("code", "main", "back"))
     code = code.view(np.uint64)
-    return Model(code, main + back, learn_weights(levels(code[main > 0], main[main > 0]), code[back > 0], back[back > 0]))
+    known = context.broadcast([levels(code[n > 0], n[n > 0]) for n in (main, main + back)])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, code, main, back in _merged(batches):
+            found = [estimates(level, k, code[back > 0]) for k, level in enumerate(_all_levels(known.value[0], code, main))]
+            columns = [pa.array(back[back > 0]), *(pa.array(c) for pair in found for c in pair)]
+            yield pa.RecordBatch.from_arrays(columns, ["n", *(f"{c}{k}" for k in range(ORDER) for c in ("share", "bucket"))])
+
+    held_back = materialize(by_part.mapInArrow(compare, "n double, " + ", ".join(f"share{k} double, bucket{k} long" for k in range(ORDER))), "held-back")
+    weights: list[np.ndarray] = []
+    chance = F.lit(1 / 256)
+    for k in range(ORDER):
+        # Ratios within one per cent of each other are counted together.
+        ratio = F.when(F.col(f"share{k}") > 0, F.round(F.log2(F.col(f"share{k}") / chance) * 64).cast("long"))
+        seen = held_back.groupBy(F.col(f"bucket{k}").alias("bucket"), ratio.alias("ratio")).agg(F.sum("n").alias("n")).orderBy("bucket", "ratio").toArrow()
+        ratio = np.nan_to_num(2 ** (seen.column("ratio").to_numpy().astype(float) / 64))
+        weights.append(learn_weight(seen.column("bucket").to_numpy(), ratio, seen.column("n").to_numpy()))
+        weight = F.element_at(F.array(*map(F.lit, weights[k].tolist())), (F.col(f"bucket{k}") + 1).cast("int"))
+        chance = weight * F.col(f"share{k}") + (1 - weight) * chance
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for asked, code, main, back in _merged(batches):
+            value = log_chance(_all_levels(known.value[1], code, main + back), weights, code)
+            rows = [(block, part, len(c), _zip(value[np.searchsorted(code, c)])) for block, part, c in asked]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["block", "part", "n", "chances"])
+
+    answers = by_part.mapInArrow(answer, "block long, part long, n long, chances binary")
+    answers = answers.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", "n", "chances"))).alias("answers"))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for keys, texts, answers in zip(*(batch.column(c) for c in ("keys", "texts", "answers"))):
+                text, place, _, _ = _spelled(texts.values, parts)
+                value = np.concatenate([_unzip(a["chances"], a["n"], np.float64) for a in answers.as_py()])
+                yield pa.RecordBatch.from_arrays([keys.values, pa.array(np.bincount(text, value[place], len(keys.values)))], ["key", "score"])
+
+    scores = blocks.join(answers, "block").select("keys", "texts", "answers").mapInArrow(add_up, "key long, score double")
+    scores = materialize(scores.groupBy("key").agg(F.first("score").alias("score")), "scores")
+    discard(blocks, counted, held_back)
+    return scores
 
 
 #: Stands for the end of a text among the hashes of words.
@@ -247,19 +326,9 @@ def score_texts(df: DataFrame, learns: Column, text: str = "text") -> DataFrame:
         F.struct(*(df[f"`{c}`"] for c in kept)).alias("row"), content.alias("text"), F.xxhash64(content).alias("key"),
         F.coalesce(learns, F.lit(False)).alias("learns"),
     )
-    model = df.sparkSession.sparkContext.broadcast(fit_model(rows.where("learns").select("text")))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            result = np.zeros(batch.num_rows)
-            for chunk in text_chunks(batch.column("text"), 4 << 20):
-                text, code = spell(chunk, words(chunk))
-                value, where = np.unique(code, return_inverse=True)
-                result[chunk.first : chunk.first + len(chunk)] = np.bincount(text, model.value.log_chance(value)[where], len(chunk))
-            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("key"), pa.array(result)], ["row", "key", "score"])
-
-    scored = rows.select("row", "key", "text").mapInArrow(score, rows.select("row", "key").schema.add("score", "double"))
     parts = max(1, -(-(rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES))
+    side = F.when(~F.col("learns"), 0).when(F.pmod(F.xxhash64("text"), F.lit(10)) == 0, 2).otherwise(1).cast("long")
+    scores = score_symbols(rows.select("key", "text", side.alias("side")), parts)
     kinds = {"part": "long"} | {c: "long" if c.startswith("n_") else "binary" for c in PACKED[1:]}
     packed = rows.select("key", F.col("learns").cast("long").alias("learns"), "text").mapInArrow(
         _word_postings(parts), ", ".join(f"{c} {kind}" for c, kind in kinds.items())
@@ -274,7 +343,7 @@ def score_texts(df: DataFrame, learns: Column, text: str = "text") -> DataFrame:
         "key", F.round(each["tokens"]).cast("long").alias("n_tokens"), F.round(each["known"]).cast("long").alias("n_known"),
         F.lit(int(tokens)).cast("long").alias("train_tokens"), (each["log_sum"] - floor * each["tokens"]).alias("base_score"),
     )
-    return scored.join(counted, "key").select("row.*", *added)
+    return rows.select("row", "key").join(counted, "key").join(scores, "key").select("row.*", *added)
 
 
 def document_probabilities(spark: SparkSession, root: str) -> DataFrame:

@@ -126,6 +126,17 @@ def test_word_probabilities_equal_brute_force(docs, texts):
     assert all(r.score < 0 for r in found)
 
 
+def test_model_keeps_the_counts_of_all_strings(spark):
+    """Two halves of the alphabet, random and alike but for their bytes, with over two million strings together."""
+    letters = np.random.default_rng(3).integers(0, 13, (30, 100_000), dtype=np.uint8) + np.repeat(np.uint8([97, 110]), 15)[:, None]
+    rows = [(i, x.tobytes().decode(), True) for i, x in enumerate(letters)]
+    rows += [(100 + i, text[:5000], False) for i, text, _ in rows]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, learns boolean")
+    found = language_model.score_texts(frame, F.col("learns")).where("not learns").toPandas()
+    first, second = (found[found["doc_id"].between(*ids)]["score"].median() / 5002 for ids in ((100, 114), (115, 129)))
+    assert abs(first - second) < 0.01
+
+
 def test_exact_search_equals_brute_force(spark):
     vectors = SEED.normal(size=(700, 8))
     vectors[5] = vectors[6] = vectors[50]
