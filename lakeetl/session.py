@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
+from collections.abc import Sequence
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,16 +65,17 @@ def table_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}.parquet"
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+def materialize(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` once as Parquet under the shared folder and read it back.
 
     Cuts the lineage in a single pass (a reliable ``checkpoint()`` computes
     its input twice), and later readers get columnar, pruned scans.  The
     folder is new for every call, so a retried job never sees a partial one.
+    With ``partition_by`` each value of these columns gets its own folder.
     """
     path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    stored = df.sparkSession.read.parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
     _written[stored] = path
     return stored
 
