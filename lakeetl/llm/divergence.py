@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeetl.llm.tokens import LOWER, Texts, text_chunks, words
-from lakeetl.session import discard, materialize, table_path
+from lakeetl.session import materialize, table_path
 
 MIN_DOCUMENTS = 10
 TOP_TERMS = 10
@@ -87,12 +87,22 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def different_texts(texts: DataFrame) -> DataFrame:
+    """Every different ``text`` of each ``lang`` once, with its ``owners``: sources and their numbers of copies.
+
+    Only texts whose hash occurs again are shuffled and compared.
+    """
+    keyed = texts.withColumn("key", F.xxhash64("lang", "text"))
+    repeated = materialize(keyed.groupBy("key").count().where("count > 1").select("key"), "repeated-keys")
+    alone = keyed.join(repeated, "key", "left_anti").select("lang", "text", F.array(F.struct("source", F.lit(1).cast("long").alias("copies"))).alias("owners"))
+    # Copies of one source are counted before the shuffle, so a text that fills a third of all rows meets as a few rows.
+    copies = keyed.join(repeated, "key", "left_semi").groupBy("lang", "text", "source").agg(F.count("*").alias("copies"))
+    return alone.unionByName(copies.groupBy("lang", "text").agg(F.collect_list(F.struct("source", "copies")).alias("owners")))
+
+
 def term_counts(texts: DataFrame) -> DataFrame:
     """Documents and occurrences of every term by ``lang`` and ``source``, from ``lang``, ``source`` and ``text``."""
-    # Copies of one source are counted before the shuffle, so a text that fills a third of all rows meets as a few rows.
-    copies = texts.groupBy("lang", "text", "source").agg(F.count("*").alias("copies"))
-    different = copies.groupBy("lang", "text").agg(F.collect_list(F.struct("source", "copies")).alias("owners"))
-    counts = different.mapInArrow(_count_terms, _COUNTS)
+    counts = different_texts(texts).mapInArrow(_count_terms, _COUNTS)
     return counts.groupBy("lang", "source", "term").agg(F.sum("documents").alias("documents"), F.sum("count").alias("count"))
 
 
@@ -124,11 +134,13 @@ def compare_sources(df: DataFrame, min_documents: int = MIN_DOCUMENTS, top_terms
     ``top_terms`` of them are listed.
     """
     texts = df.select(*(F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("lang", "source", "text")))
-    counts = materialize(term_counts(texts), "term-counts")
-    by_lang = counts.groupBy("lang", "term").agg(F.sum("documents").alias("documents"), F.sum("count").alias("lang_count"))
-    kept = by_lang.where(F.col("documents") >= min_documents).drop("documents")
+    # A term has one entry for each source at most.
+    kept = term_counts(texts).groupBy("lang", "term").agg(
+        F.sum("documents").alias("documents"), F.sum("count").alias("lang_count"), F.collect_list(F.struct("source", "count")).alias("sources")
+    )
+    kept = materialize(kept.where(F.col("documents") >= min_documents).drop("documents"), "kept-terms")
     langs = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_count").alias("lang_total"))
-    kept = materialize(counts.join(kept, ["lang", "term"]).drop("documents"), "kept-terms")
+    kept = kept.select("lang", "term", "lang_count", F.inline("sources"))
     totals = kept.groupBy("lang", "source").agg(F.sum("count").alias("total"))
     groups = texts.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(langs, "lang", "left")
     groups = groups.select("lang", "source", F.coalesce("total", F.lit(0)).alias("total"), F.coalesce("terms", F.lit(0)).alias("terms"), "lang_total")
@@ -162,7 +174,6 @@ def compare_sources(df: DataFrame, min_documents: int = MIN_DOCUMENTS, top_terms
         pairs = pairs.unionByName(part)
     pairs = pairs.groupBy("lang", F.col("a_source").alias("source"), F.col("b_source").alias("item")).agg(F.sum("value").alias("value"))
     found = _ranked(pairs.withColumn("part", F.lit("pair"))).unionByName(_ranked(typical).where(F.col("rank") <= top_terms))
-    discard(counts, kept)
     return found.select("lang", "source", "part", "item", "value", "rank")
 
 
