@@ -16,6 +16,7 @@ never loaded again, whatever its content.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -28,7 +29,7 @@ from lakeetl.functions.scalars import (
 from lakeetl.operators.keys import foreign_key_violations, primary_key_violations
 from lakeetl.sinks.writers import ensure_table, record_loaded_files
 from lakeetl.sources.readers import (
-    list_data_files, read_csv_quoted, read_delimited_text, read_parquet, unescape_field,
+    list_data_files, literal_path, read_csv_quoted, read_delimited_text, read_parquet, unescape_field,
 )
 from lakeetl.session import materialize, table_path
 from lakeetl.spec import STAR_LOAD_ORDER, STAR_SPECS, TableSpec
@@ -58,8 +59,8 @@ def typed_value(c: Column, sql_type: str) -> Column:
     return c
 
 
-def type_rows(raw: DataFrame, spec: TableSpec) -> DataFrame:
-    """Typed columns of ``spec`` plus ``source_file`` and ``violations``.
+def type_rows(raw: DataFrame, spec: TableSpec, keep: Sequence[Column] = ()) -> DataFrame:
+    """Typed columns of ``spec`` plus ``source_file``, ``violations`` and what ``keep`` takes from ``raw``.
 
     ``raw`` holds every column as decoded text under its lower-case name.
     ``violations`` lists, in column order, the columns whose non-NULL text
@@ -72,7 +73,7 @@ def type_rows(raw: DataFrame, spec: TableSpec) -> DataFrame:
         if col.type != "string":
             broken.append(F.when(F.col(col.name).isNotNull() & value.isNull(), F.lit(col.name)))
     violations = F.array_compact(F.array(*broken)) if broken else F.array().cast("array<string>")
-    return raw.select(*typed, "source_file", violations.alias("violations"))
+    return raw.select(*typed, "source_file", violations.alias("violations"), *keep)
 
 
 def violation_cells(raw: DataFrame, spec: TableSpec) -> DataFrame:
@@ -100,6 +101,7 @@ def violation_cells(raw: DataFrame, spec: TableSpec) -> DataFrame:
 def read_raw(spark: SparkSession, paths: list[str], spec: TableSpec) -> DataFrame:
     """Decoded text fields of the files of one table, plus ``source_file`` and
     ``bad_record`` (the raw line or record when its field count is wrong)."""
+    paths = [literal_path(p) for p in paths]
     if spec.reader == "escaped":
         df = read_delimited_text(spark, paths, spec.column_names)
         n = len(spec.columns)
@@ -349,6 +351,15 @@ def reference_violations(inputs: KeyInputs) -> DataFrame:
     return out
 
 
+def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
+    """The load ledger; before the first load there is none, and it has no rows."""
+    schema = f"filename string, tablename string, timeloaded timestamp, {LOAD_ID} string"
+    folder = spark._jvm.org.apache.hadoop.fs.Path(ledger_path)
+    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(ledger_path)
+
+
 # -- the all-or-nothing load ---------------------------------------------------------
 
 _VIOLATION_SCHEMA = "check string, table_name string, detail string, rows bigint"
@@ -376,7 +387,7 @@ def open_star_tables(spark: SparkSession, ledger_path: str, warehouse: str, data
     for spec in STAR_LOAD_ORDER:
         ensure_table(spark, star_table_name(database, spec.name), spec.ddl() + f", {LOAD_ID} string",
                      f"{warehouse.rstrip('/')}/{spec.name}", [LOAD_ID], recover=False)
-    loads = (spark.read.schema(f"tablename string, {LOAD_ID} string").parquet(ledger_path)
+    loads = (read_ledger(spark, ledger_path)
              .where(F.col(LOAD_ID).isNotNull() & F.col("tablename").isin(STAR_TABLES))
              .groupBy("tablename").agg(F.collect_set(LOAD_ID).alias("ids")))
     for table, ids in loads.collect():
@@ -512,10 +523,11 @@ def load_star(spark: SparkSession, folder: str, ledger_path: str, warehouse: str
     4. Create missing tables from their declared model and write the rows
        and the ledger (``write_batch``).
 
-    Returns the status of every file (``seen``, ``ignored``, ``loaded`` or
-    ``failed``) and, on failure, the violations.
+    The first load creates the ledger.  Returns the status of every file
+    (``seen``, ``ignored``, ``loaded`` or ``failed``), with the target table of
+    new files, and, on failure, the violations.
     """
-    plan = file_plan(spark, folder, read_parquet(spark, ledger_path))
+    plan = file_plan(spark, folder, read_ledger(spark, ledger_path))
     new = [f for f in plan if f.candidate and not f.seen]
     batch = parse_batch(spark, new)
     open_star_tables(spark, ledger_path, warehouse, database)
@@ -535,7 +547,7 @@ def load_star(spark: SparkSession, folder: str, ledger_path: str, warehouse: str
         return "failed" if failed else "loaded"
 
     status_df = spark.createDataFrame(
-        [(f.file_name, f.target if f.candidate else None, status(f)) for f in plan],
+        [(f.file_name, f.target if f.candidate and not f.seen else None, status(f)) for f in plan],
         "file_name string, table_name string, status string")
     if failed and raise_on_failure:
         raise StarLoadError(f"star load refused: {violations.limit(20).collect()}")

@@ -6,6 +6,7 @@ Schemas are always passed in, so no reader infers types by scanning data.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,12 +18,18 @@ from lakeetl.functions.scalars import percent_decode
 # A value that never occurs in text data; set as the CSV reader's null marker
 # so that only a bare empty field reads as NULL and a quoted "" stays "".
 _NO_NULL_MARKER = "\u0000"
+_GLOB_CHARS = re.compile(r"([\\\[\]{}*?])")
 
 
 def _paths(paths: str | Sequence[str]) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
 
+def literal_path(path: str) -> str:
+    """Escape glob characters so a reader opens exactly this path."""
+    return _GLOB_CHARS.sub(r"\\\1", path)
+
+
 def source_file_name() -> Column:
     """Base name of the file a row came from, percent-decoded."""
     return percent_decode(F.col("_metadata.file_name"))

@@ -13,24 +13,15 @@ the same partitions instead of adding duplicates.
 
 from __future__ import annotations
 
-import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeetl.plans.video import created_category_objects, flatten_categories, object_paths
-from lakeetl.sources.readers import read_json_documents
+from lakeetl.sources.readers import literal_path, read_json_documents
 from lakeetl.spec import CATEGORY_DOCUMENT_SCHEMA, CATEGORY_TABLE_SCHEMA, NOTIFICATION_SCHEMA
 from lakeetl.streaming.jobs import file_stream, run_until_done
 
-_GLOB_CHARS = re.compile(r"([\\\[\]{}*?])")
-
-
-def _literal_path(path: str) -> str:
-    """Escape glob characters so a reader opens exactly this path."""
-    return _GLOB_CHARS.sub(r"\\\1", path)
-
-
 def _exists(spark: SparkSession, path: str) -> bool:
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).isFile(jpath)
@@ -77,7 +68,7 @@ def ingest_announced_documents(spark: SparkSession, events_source: str, store_ro
         missing = [t for t, ok in zip(targets, present) if not ok]
         schema = "bucket string, object_key string, path string"
         if found:
-            docs = read_json_documents(session, [_literal_path(p) for _, _, p in found], CATEGORY_DOCUMENT_SCHEMA)
+            docs = read_json_documents(session, [literal_path(p) for _, _, p in found], CATEGORY_DOCUMENT_SCHEMA)
             _write_batch(flatten_categories(docs.drop("file_name")), rows_path, batch_id)
         _write_batch(session.createDataFrame(found, schema), processed_path, batch_id)
         _write_batch(session.createDataFrame(missing, schema)
