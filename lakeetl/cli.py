@@ -22,7 +22,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from lakeetl.plans import bookings, star, video
+from lakeetl.plans import bookings, sales, star, video
 
 # Reports that read typed tables stored as <tables>/<name>.parquet.
 REPORTS = {
@@ -42,6 +42,12 @@ REPORTS = {
     "customer_order_summary": star.customer_order_summary,
     "product_revenue_rank": star.product_revenue_rank,
     "sales_monthly_subcategory_revenue": star.sales_monthly_subcategory_revenue,
+    "sales_profit_as_sold": sales.sales_profit_as_sold,
+    "sales_daily_monitor": sales.sales_daily_monitor,
+    "products_bought_together": sales.products_bought_together,
+    "customer_cohort_retention": sales.customer_cohort_retention,
+    "booking_conversion": bookings.booking_conversion,
+    "video_region_spread": video.video_region_spread,
     "trending_with_category": video.trending_with_category,
     "category_views_by_region": video.category_views_by_region,
     "video_latest_stats": video.video_latest_stats,

@@ -30,6 +30,7 @@ from lakeetl.operators.relational import (
     anti_join, desc_nulls_last_key, join_roles, max_length_rule, min_value_rule, not_null_rule,
     pick_one_per_key, split_by_rules,
 )
+from lakeetl.operators.temporal import exact_median
 from lakeetl.session import table_path, zone_dir
 from lakeetl.sinks.writers import publish_if_present, write_compacted, write_overwrite
 from lakeetl.sources.readers import read_csv_typed, read_parquet
@@ -440,6 +441,37 @@ def booking_movement_transitions(spark: SparkSession, tables_root: str) -> DataF
     return movement_transitions(curate_movements(_read(spark, tables_root, MOVEMENTS)))
 
 
+#: Stages of a request's life that the funnel counts, by the movement that reaches them.
+FUNNEL = {"quoted": "QUOTE_SENT", "deposited": "DEPOSIT", "ticketed": "TICKETED", "cancelled": "CANCELLED"}
+_MICROS_PER_DAY = 86_400_000_000
+
+
+def conversion(requests: DataFrame, movements: DataFrame) -> DataFrame:
+    """Requests that reach each stage, per month of the request and office type, and the median days to ticketing.
+
+    A request counts once in a group, from its earliest request date there.  Movement codes compare
+    without regard to case, a blank being the same as ``_``.  Repeated rows change nothing.
+    """
+    code = F.upper(F.replace("movement", F.lit(" "), F.lit("_")))
+    reached = movements.where(code.isin(*FUNNEL.values())).groupBy("id_request").agg(
+        *(F.max(code == c).alias(stage) for stage, c in FUNNEL.items()),
+        F.min(F.when(code == FUNNEL["ticketed"], F.col("movement_date"))).alias("ticket_date"),
+    )
+    group = ["request_month", "office_type"]
+    asked = requests.groupBy("id_request", month_start(utc_date("request_date")).alias("request_month"), "office_type").agg(F.min("request_date").alias("asked"))
+    lives = asked.join(reached, "id_request", "left").withColumn("micros", F.unix_micros("ticket_date") - F.unix_micros("asked"))
+    counts = lives.groupBy(*group).agg(F.count("*").alias("requests"), *(F.count_if(F.col(stage)).alias(stage) for stage in FUNNEL))
+    medians = exact_median(lives, group, "micros", _MICROS_PER_DAY)
+    same = [F.col(f"c.{k}").eqNullSafe(F.col(f"m.{k}")) for k in group]
+    return counts.alias("c").join(medians.alias("m"), same, "left").select("c.*", (F.col("median") / _MICROS_PER_DAY).alias("median_days_to_ticket"))
+
+
+def booking_conversion(spark: SparkSession, tables_root: str) -> DataFrame:
+    """How many requests reach quote, deposit and ticketing, and how long ticketing takes."""
+    requests, movements, _ = curated_tables(spark, tables_root)
+    return conversion(requests, movements)
+
+
 # -- reference SQL (DuckDB) over the typed tables, used by the tests -------------------
 
 CURATED_REQUESTS_SQL = """
@@ -581,3 +613,15 @@ UNION ALL
 SELECT 'airports', 'incomplete_airport', count(*) FROM airports
 WHERE IATA IS NULL OR ICAO IS NULL OR NAME IS NULL OR COUNTRY IS NULL HAVING count(*) > 0
 """
+
+BOOKING_CONVERSION_SQL = f"""
+WITH r AS (SELECT CAST(date_trunc('month', request_date) AS DATE) AS request_month, office_type, id_request, min(request_date) AS asked
+           FROM ({CURATED_REQUESTS_SQL}) GROUP BY ALL),
+m AS (SELECT id_request, replace(upper(movement), ' ', '_') AS code, min(movement_date) AS moved FROM ({CURATED_MOVEMENTS_SQL}) GROUP BY ALL),
+f AS (SELECT r.*, {", ".join(f"coalesce(bool_or(code = '{c}'), false) AS {stage}" for stage, c in FUNNEL.items())},
+             min(moved) FILTER (WHERE code = 'TICKETED') AS ticket_date
+      FROM r LEFT JOIN m USING (id_request) GROUP BY ALL)
+SELECT request_month, office_type, count(*) AS requests, {", ".join(f"count(*) FILTER (WHERE {stage}) AS {stage}" for stage in FUNNEL)},
+       median(date_diff('microsecond', asked, ticket_date)) / 86400000000 AS median_days_to_ticket
+FROM f GROUP BY 1, 2
+"""

@@ -647,30 +647,36 @@ def monthly_subcategory_revenue(enriched: DataFrame) -> DataFrame:
                  F.sum("orderquantity").cast("long").alias("units"), F.sum("revenue").alias("revenue")))
 
 
-def _shop(spark: SparkSession, tables_root: str, table: str, shop_table: str) -> DataFrame:
-    return typed_from_table(read_parquet(spark, table_path(tables_root, shop_table)), table)
+#: The shop table that holds the field text of each star table's files.
+SHOP_TABLES = {"territories": "shop_territories", "product_subcategories": "shop_subcategories",
+               "customers": "shop_customers", "products": "shop_products", "sales": "shop_orders"}
+
+
+def shop_rows(spark: SparkSession, tables_root: str, table: str) -> DataFrame:
+    """Typed rows of one star table, with ``violations``, from the shop tables."""
+    return typed_from_table(read_parquet(spark, table_path(tables_root, SHOP_TABLES[table])), table)
 
 
 def sales_enriched(spark: SparkSession, tables_root: str) -> DataFrame:
     """Denormalised order lines from the shop tables (field text as in the files)."""
     return enriched_sales(
-        _shop(spark, tables_root, "sales", "shop_orders"),
-        _shop(spark, tables_root, "products", "shop_products"),
-        _shop(spark, tables_root, "product_subcategories", "shop_subcategories"),
-        _shop(spark, tables_root, "customers", "shop_customers"),
-        _shop(spark, tables_root, "territories", "shop_territories"),
+        shop_rows(spark, tables_root, "sales"),
+        shop_rows(spark, tables_root, "products"),
+        shop_rows(spark, tables_root, "product_subcategories"),
+        shop_rows(spark, tables_root, "customers"),
+        shop_rows(spark, tables_root, "territories"),
     )
 
 
 def sales_units_by_territory_month(spark: SparkSession, tables_root: str) -> DataFrame:
     """Monthly lines, orders and units per sales territory from the shop tables."""
-    return units_by_territory_month(_shop(spark, tables_root, "sales", "shop_orders"),
-                                    _shop(spark, tables_root, "territories", "shop_territories"))
+    return units_by_territory_month(shop_rows(spark, tables_root, "sales"),
+                                    shop_rows(spark, tables_root, "territories"))
 
 
 def customer_order_summary(spark: SparkSession, tables_root: str) -> DataFrame:
     """Per-customer orders, lines, units and order date range from the shop tables."""
-    return order_summary(_shop(spark, tables_root, "sales", "shop_orders"))
+    return order_summary(shop_rows(spark, tables_root, "sales"))
 
 
 def product_revenue_rank(spark: SparkSession, tables_root: str) -> DataFrame:
@@ -731,6 +737,9 @@ def _sql_one_per_key(spec: TableSpec, shop_table: str, key: str) -> str:
 
 
 _ORDERS_SQL = sql_parsed(STAR_SPECS["sales"], "shop_orders")
+CLEAN_ORDERS_SQL = f"SELECT * FROM ({_ORDERS_SQL}) WHERE len(violations) = 0"
+PRODUCTS_SQL = sql_parsed(STAR_SPECS["products"], "shop_products")
+TERRITORIES_SQL = sql_parsed(STAR_SPECS["territories"], "shop_territories")
 
 SALES_ENRICHED_SQL = f"""
 SELECT o.ordernumber, o.orderlineitem, o.orderdate, o.orderquantity, o.productkey, p.productname,

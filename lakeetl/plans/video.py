@@ -335,6 +335,28 @@ def publish_to_trend_lag(spark: SparkSession, tables_root: str) -> DataFrame:
     return trend_lag(_stats(spark, tables_root))
 
 
+def region_spread(stats: DataFrame) -> DataFrame:
+    """Ordered pairs of regions with the videos that trended in the first on an earlier day, and the mean days between.
+
+    A video starts in a region on its first trending day there; a start on the same day counts for
+    neither direction.  Regions compare without regard to case.  Rows of unknown videos
+    (``#NAME?``) or days are left out; repeated rows change nothing.
+    """
+    rows = with_trending_day(stats).where("trending_day is not null and video_id <> '#NAME?'")
+    starts = rows.groupBy("video_id", F.lower("region").alias("region")).agg(F.min("trending_day").alias("day"))
+    # A video has one start for each region at most.
+    spread = starts.groupBy("video_id").agg(F.collect_list(F.struct("region", "day")).alias("starts")).where("size(starts) > 1")
+    earlier = spread.select("starts", F.inline("starts")).select(F.col("region").alias("from_region"), F.col("day").alias("from_day"), F.inline("starts"))
+    lag = F.datediff("day", "from_day")
+    return (earlier.where(lag > 0).groupBy("from_region", F.col("region").alias("to_region"))
+            .agg(F.count("*").alias("videos"), F.avg(lag).alias("mean_lag_days")))
+
+
+def video_region_spread(spark: SparkSession, tables_root: str) -> DataFrame:
+    """In which regions videos trend first and where they follow."""
+    return region_spread(_stats(spark, tables_root))
+
+
 def late_rows(stats: DataFrame, lateness_hours: int = 48) -> DataFrame:
     """Rows captured more than ``lateness_hours`` after their trending day ended."""
     rows = with_trending_day(stats).where(F.col("trending_day").isNotNull())
@@ -609,3 +631,10 @@ k AS (SELECT *, count(*) OVER (PARTITION BY video_id, region) AS streaks,
 SELECT video_id, region, streaks, days AS longest_streak_days, s AS longest_start, e AS longest_end
 FROM k WHERE rn = 1
 """
+
+VIDEO_REGION_SPREAD_SQL = f"""
+WITH s AS (SELECT video_id, lower(region) AS region, min({TRENDING_DAY_SQL}) AS day FROM trending_stats
+           WHERE video_id <> '#NAME?' AND {TRENDING_DAY_SQL} IS NOT NULL GROUP BY 1, 2)
+SELECT a.region AS from_region, b.region AS to_region, count(*) AS videos, avg(b.day - a.day) AS mean_lag_days
+FROM s a JOIN s b ON a.video_id = b.video_id AND a.day < b.day GROUP BY 1, 2
+"""

@@ -6,14 +6,15 @@ file names and counts for summaries.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeetl.session import materialize
-from lakeetl.sources.readers import list_data_files
+from lakeetl.sources.readers import list_data_files, literal_path
 
 WRITE_MODES = ("append", "overwrite", "overwrite_partitions")
 
@@ -54,8 +55,9 @@ def write_compacted(df: DataFrame, path: str, num_files: int | None = None,
                     mode: str = "overwrite") -> str:
     """Write a Parquet directory with a controlled number of files.
 
-    With ``num_files`` the rows are spread round-robin over exactly that many
-    tasks, one file each.  Without it, a rebalance lets adaptive execution
+    With ``num_files`` the rows are spread round-robin over that many tasks,
+    one file each; an overwritten directory gets files without a row if there
+    are too few rows.  Without it, a rebalance lets adaptive execution
     pick evenly sized partitions, which avoids funnelling a large dataset
     through one task.
     """
@@ -68,6 +70,10 @@ def write_compacted(df: DataFrame, path: str, num_files: int | None = None,
     else:
         shaped = df.hint("rebalance")
     shaped.write.mode(mode).option("maxRecordsPerFile", 0).parquet(path)
+    if num_files is not None and mode == "overwrite":
+        # Tasks without rows leave no file.
+        for _ in range(num_files - list_data_files(df.sparkSession, path, ".parquet").count()):
+            df.sparkSession.createDataFrame([], df.schema).coalesce(1).write.mode("append").parquet(path)
     return path
 
 
@@ -101,11 +107,15 @@ def write_dataset(df: DataFrame, table: str, path: str, mode: str = "append",
 
     ``mode``: ``append`` adds rows, ``overwrite`` replaces the table,
     ``overwrite_partitions`` replaces only the partitions of ``keys`` present
-    in ``df`` (the whole table when there are no keys).
+    in ``df`` (the whole table when there are no keys).  A table registered at
+    another folder is an error, as it would not show the rows written.
     """
     if mode not in WRITE_MODES:
         raise ValueError(f"unknown write mode {mode!r}")
     spark = df.sparkSession
+    location = table_location(spark, table)
+    if location is not None and not _same_folder(spark, location, path):
+        raise ValueError(f"table {table} is stored at {location}, not at {path}")
     if mode != "append":
         check_replaceable(spark, path)
     # The files are the truth: they are written by path in the requested mode,
@@ -155,36 +165,69 @@ def append_rows(df: DataFrame, table: str) -> None:
     df.select(*target_cols).write.insertInto(table)
 
 
-def _checked_input(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Bind ``df`` to ``schema`` by name; any missing or extra column is an error."""
-    have = set(df.columns)
-    want = [f.name for f in schema.fields]
-    missing = [c for c in want if c not in have]
-    extra = sorted(have - set(want))
-    if missing or extra:
-        raise ValueError(f"input does not match the table schema: missing {missing}, extra {extra}")
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+def table_location(spark: SparkSession, table: str) -> str | None:
+    """The folder of a catalog table, or None if there is no such table."""
+    if not spark.catalog.tableExists(table):
+        return None
+    row = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()
+    return row.data_type if row else None
+
+
+def _same_folder(spark: SparkSession, a: str, b: str) -> bool:
+    paths = [spark._jvm.org.apache.hadoop.fs.Path(p) for p in (a, b)]
+    return len({p.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(p).toString() for p in paths}) == 1
+
+
+def check_columns(spark: SparkSession, paths: Sequence[str], schema: T.StructType) -> None:
+    """Raise ValueError unless every Parquet file has exactly the columns of ``schema``, in any order.
+
+    Reads only the files' footers, several at a time.  Spark itself fills a column that some
+    files lack with NULL, so it can't tell.
+    """
+    jvm, conf, want = spark._jvm, spark._jsc.hadoopConfiguration(), set(schema.names)
+
+    def problem(path: str) -> str | None:
+        source = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(jvm.org.apache.hadoop.fs.Path(path), conf)
+        reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(source)
+        try:
+            have = {f.getName() for f in reader.getFileMetaData().getSchema().getFields()}
+        finally:
+            reader.close()
+        return None if have == want else f"{path}: missing {sorted(want - have)}, extra {sorted(have - want)}"
+
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        problems = [p for p in pool.map(problem, paths) if p]
+    if problems:
+        raise ValueError("input does not match the table schema: " + "; ".join(problems))
 
 
 def replace_table(spark: SparkSession, path: str, table: str, schema: T.StructType,
                   table_path: str) -> DataFrame:
     """Full refresh of ``table`` from every Parquet file under ``path``.
 
-    Files are found at any depth; columns are matched by name to ``schema``.
-    The rows are converted and written beside the table first, so an input that
-    can't be converted leaves the table as it was.  A table is never
-    overwritten from its own files.
+    Files are found at any depth and must each have the columns of ``schema``,
+    which are matched by name.  The rows are written once, to a new folder
+    ``version-<id>`` below ``table_path``; then the table is pointed at it.  A
+    failure at any step leaves the table as it was, and readers
+    never see half a refresh.  Earlier versions stay for queries still running on them.
     """
-    if table_path.rstrip("/") == path.rstrip("/"):
-        raise ValueError("refusing to overwrite a table from its own files")
-    check_replaceable(spark, table_path)
-    source = (spark.read
-              .option("recursiveFileLookup", True)
-              .option("pathGlobFilter", "*.parquet")
-              .option("mergeSchema", True)
-              .parquet(path))
-    rows = materialize(_checked_input(source, schema), "publish")
-    rows.write.format("parquet").option("path", table_path).mode("overwrite").saveAsTable(table)
+    files = [r.path for r in list_data_files(spark, path, ".parquet", recursive=True).select("path").collect()]
+    return _publish_files(spark, files, table, schema, table_path)
+
+
+def _publish_files(spark: SparkSession, files: Sequence[str], table: str, schema: T.StructType, table_path: str) -> DataFrame:
+    check_columns(spark, files, schema)
+    exists = spark.catalog.tableExists(table)
+    if exists and [(f.name, f.dataType) for f in spark.table(table).schema] != [(f.name, f.dataType) for f in schema]:
+        raise ValueError(f"table {table} has other columns than the rows to publish")
+    version = f"{table_path.rstrip('/')}/version-{uuid.uuid4().hex[:12]}"
+    source = spark.read.option("mergeSchema", True).parquet(*(literal_path(f) for f in files))
+    source.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in schema)).write.parquet(version)
+    if exists:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
+        spark.catalog.refreshTable(table)
+    else:
+        ensure_table(spark, table, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema), version)
     return spark.table(table)
 
 
@@ -197,9 +240,10 @@ def publish_if_present(spark: SparkSession, path: str, table: str, schema: T.Str
     a folder, so siblings that merely share its prefix are not read.
     Returns True when the table was replaced.
     """
-    if list_data_files(spark, path, ".parquet", recursive=True).isEmpty():
+    files = [r.path for r in list_data_files(spark, path, ".parquet", recursive=True).select("path").collect()]
+    if not files:
         return False
-    replace_table(spark, path, table, schema, table_path)
+    _publish_files(spark, files, table, schema, table_path)
     return True
 
 

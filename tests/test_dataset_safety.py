@@ -42,6 +42,46 @@ def test_failed_publishing_leaves_the_table(spark):
     assert spark.table("published").count() == 3
 
 
+def test_a_column_missing_from_one_file_leaves_the_table(spark):
+    source, path = fresh_dir(spark, "parts"), fresh_dir(spark, "published")
+    rows = spark.range(4).withColumn("name", F.lit("x"))
+    rows.write.parquet(source)
+    replace_table(spark, source, "published_parts", rows.schema, path)
+    rows.drop("name").coalesce(1).write.mode("append").parquet(source)
+    with pytest.raises(ValueError, match="missing \\['name'\\]"):
+        replace_table(spark, source, "published_parts", rows.schema, path)
+    assert spark.table("published_parts").count() == 4
+
+
+def test_a_failed_last_step_leaves_the_table(spark, monkeypatch):
+    source, path = fresh_dir(spark, "source"), fresh_dir(spark, "published")
+    spark.range(3).write.parquet(source)
+    schema = spark.read.parquet(source).schema
+    replace_table(spark, source, "published_last", schema, path)
+    spark.range(9).write.mode("append").parquet(source)
+    sql = type(spark).sql
+
+    def fail(self, text, *args, **kwargs):
+        if text.startswith("ALTER"):
+            raise RuntimeError("made-up catalog failure")
+        return sql(self, text, *args, **kwargs)
+
+    monkeypatch.setattr(type(spark), "sql", fail)
+    with pytest.raises(RuntimeError):
+        replace_table(spark, source, "published_last", schema, path)
+    assert spark.table("published_last").count() == 3
+    monkeypatch.undo()
+    assert replace_table(spark, source, "published_last", schema, path).count() == 12
+
+
+def test_a_table_stored_elsewhere_is_not_written(spark):
+    write_dataset(_rows(spark, "ca", "gb"), "stored_elsewhere", fresh_dir(spark, "first"), "overwrite")
+    other = fresh_dir(spark, "second")
+    with pytest.raises(ValueError, match="stored at"):
+        write_dataset(_rows(spark, "us"), "stored_elsewhere", other, "overwrite")
+    assert spark.table("stored_elsewhere").count() == 2
+
+
 def test_every_file_is_listed(spark, tmp_path):
     for name in ("a.csv", "_b.csv", "c[1].csv"):
         (tmp_path / name).write_text("x\n")

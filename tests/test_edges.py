@@ -159,12 +159,12 @@ def test_partition_overwrite_leaves_other_partitions(spark, tmp_path):
 
 def test_compaction_writes_exactly_n_files(spark, tmp_path):
     df = spark.range(1000).repartition(7)
-    for n in (1, 3):
-        out = str(tmp_path / f"c{n}")
-        write_compacted(df, out, n)
+    for rows, n in ((1000, 1), (1000, 3), (1, 3), (0, 2)):
+        out = str(tmp_path / f"c{rows}_{n}")
+        write_compacted(df.limit(rows), out, n)
         files = [f for f in os.listdir(out) if f.endswith(".parquet")]
         assert len(files) == n
-        assert spark.read.parquet(out).count() == 1000
+        assert spark.read.parquet(out).count() == rows
 
 
 def test_catalog_partition_overwrite_keeps_other_partitions(spark, tmp_path):
