@@ -7,6 +7,8 @@ Examples::
         --warehouse s3a://warehouse/group_booking
     python -m lakeetl.cli load-star --files s3a://landing/shop --ledger s3a://lake/ledger \\
         --warehouse s3a://lake/star --database shop
+    python -m lakeetl.cli refresh-video-report --files s3a://landing/statistics \\
+        --docs s3a://landing/categories --root s3a://lake/video-report --table video_report
     python -m lakeetl.cli cleanse-statistics --raw-table raw_statistics --out s3a://lake/stats
     python -m lakeetl.cli report booking_route_summary --tables s3a://lake/typed --out s3a://reports/routes
 
@@ -23,6 +25,11 @@ import sys
 from pyspark.sql import SparkSession
 
 from lakeetl.plans import bookings, sales, star, video
+from lakeetl.plans.star_quarantine import load_outcomes, load_star_with_quarantine
+from lakeetl.sources.readers import read_json_documents
+from lakeetl.spec import CATEGORY_DOCUMENT_SCHEMA, RAW_STATISTICS_SCHEMA
+from lakeetl.streaming import jobs
+from lakeetl.streaming.video_report import refresh_video_report
 
 # Reports that read typed tables stored as <tables>/<name>.parquet.
 REPORTS = {
@@ -88,6 +95,30 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--warehouse", required=True)
     s.add_argument("--database", default=None)
 
+    s.add_argument("--quarantine", default=None, help="set rows that break a rule aside here instead of refusing the load")
+
+    b = sub.add_parser("publish-bookings", help="publish the files of a mart folder, if it has any")
+    b.add_argument("--mart", required=True)
+    b.add_argument("--table", required=True)
+    b.add_argument("--warehouse", required=True)
+
+    n = sub.add_parser("new-statistics", help="cleanse and append the statistics files that no earlier run took")
+    n.add_argument("--files", required=True)
+    n.add_argument("--out", required=True)
+    n.add_argument("--checkpoint", required=True)
+
+    v = sub.add_parser("refresh-video-report", help="bring the trending report up to date with new statistics files")
+    v.add_argument("--files", required=True)
+    v.add_argument("--docs", required=True)
+    v.add_argument("--root", required=True)
+    v.add_argument("--table", default=None)
+
+    i = sub.add_parser("new-categories", help="flatten and append the category documents that no earlier run took")
+    i.add_argument("--docs", required=True)
+    i.add_argument("--table", required=True)
+    i.add_argument("--path", required=True)
+    i.add_argument("--checkpoint", required=True)
+
     c = sub.add_parser("cleanse-statistics", help="append the three regions' cleansed statistics")
     c.add_argument("--raw-table", required=True)
     c.add_argument("--out", required=True)
@@ -115,6 +146,18 @@ def main(argv: list[str] | None = None) -> int:
             spark, {bookings.REQUESTS: args.requests, bookings.MOVEMENTS: args.movements,
                     bookings.AIRPORTS: args.airports},
             args.zones, args.table, args.warehouse)
+    elif args.command == "publish-bookings":
+        bookings.publish_bookings(spark, args.mart, args.table, args.warehouse)
+    elif args.command == "new-statistics":
+        jobs.process_new_data(spark, args.files, RAW_STATISTICS_SCHEMA, video.cleanse_statistics, args.out, args.checkpoint, partition_by=["region"])
+    elif args.command == "refresh-video-report":
+        docs = read_json_documents(spark, args.docs, CATEGORY_DOCUMENT_SCHEMA)
+        refresh_video_report(spark, args.files, docs, args.root, args.table)
+    elif args.command == "new-categories":
+        jobs.ingest_on_arrival(spark, args.docs, CATEGORY_DOCUMENT_SCHEMA, video.flatten_categories, args.path, args.checkpoint, table=args.table)
+    elif args.command == "load-star" and args.quarantine:
+        load_star_with_quarantine(spark, args.files, args.ledger, args.warehouse, args.quarantine, args.database).files.show(truncate=False)
+        load_outcomes(spark, args.ledger, args.quarantine, args.database).show(truncate=False)
     elif args.command == "load-star":
         result = star.load_star(spark, args.files, args.ledger, args.warehouse, args.database)
         result.status.show(truncate=False)
