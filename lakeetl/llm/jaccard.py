@@ -9,7 +9,8 @@ order.  So only texts with such a shingle in common are compared, in three steps
 2. Among texts with a shingle in common, neighbours in size are tried first, which joins
    most of any large family of copies.  For the rest an R-tree over the points finds
    every pair of different families that the bound doesn't rule out.
-3. The full sets of the surviving pairs are intersected.
+3. A finer table of each set, with about one shingle in each group, bounds the surviving pairs
+   again.  The full sets of the few that pass are intersected.
 """
 
 from __future__ import annotations
@@ -61,6 +62,30 @@ def _node(gram: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return mix(sums[bounds[1:]] - sums[bounds[:-1]] + np.diff(bounds).astype(np.uint64)).view(np.int64)
 
 
+def _sketches(gram: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Shingles of each set per group, in a power of two of groups, at least as many as the set has shingles.
+
+    One byte holds each count: shingles are told apart by 64-bit hashes, so no group comes near 255.
+    """
+    size = np.diff(bounds)
+    groups = 1 << np.ceil(np.log2(np.maximum(size, 1))).astype(np.int64)
+    starts = np.concatenate(([0], np.cumsum(groups)))
+    group = (gram >> np.uint64(8)).astype(np.int64) & np.repeat(groups - 1, size)
+    counts = np.bincount(np.repeat(starts[:-1], size) + group, minlength=starts[-1]).astype(np.uint8)
+    return pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(starts.astype(np.int32)), pa.py_buffer(counts)])
+
+
+def _close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs that the finer tables of both sets allow to link; the larger table is folded to the smaller one's groups."""
+    for batch in batches:
+        keep = np.zeros(batch.num_rows, bool)
+        for i, pair in enumerate(zip(batch.column("a_sketch"), batch.column("b_sketch"))):
+            few, many = sorted((np.frombuffer(x.as_buffer(), np.uint8) for x in pair), key=len)
+            many = many.reshape(-1, len(few)).sum(0)
+            keep[i] = 9 * int(np.minimum(few, many).sum()) >= 4 * int(few.sum() + many.sum())
+        yield batch.select(["a", "b"]).filter(pa.array(keep))
+
+
 def _listed(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32()), pa.array(values))
 
@@ -178,9 +203,12 @@ def _within_bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield batch.select(["a", "b"]).filter(pa.array(9 * shared >= 4 * size))
 
 
-def _linked(texts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs whose sets' intersection is large enough; only their texts are read into sets again."""
-    pairs = materialize(pairs, "compared-pairs")
+def _linked(texts: DataFrame, sketches: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs whose sets' intersection is large enough; only the texts of close ones are read into sets again."""
+    near = materialize(pairs, "near-pairs")
+    needed = sketches.join(near.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "left_semi").dropDuplicates(["node"])
+    a, b = (needed.select(F.col("node").alias(n), F.col("sketch").alias(f"{n}_sketch")) for n in ("a", "b"))
+    pairs = materialize(near.join(a, "a").join(b, "b").mapInArrow(_close, "a long, b long"), "compared-pairs")
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     needed = texts.sparkSession.sparkContext.broadcast(membership_table(nodes))
 
@@ -199,7 +227,7 @@ def _linked(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     shared = F.size(F.array_intersect("a_grams", "b_grams"))
     linked = pairs.join(a, "a").join(b, "b").where(9 * shared >= 4 * (F.size("a_grams") + F.size("b_grams"))).select("a", "b")
     linked = materialize(linked, "links")
-    discard(pairs, sets)
+    discard(near, pairs, sets)
     return linked
 
 
@@ -249,31 +277,31 @@ def similar_texts(texts: DataFrame) -> DataFrame:
                 rows = [batch.column(c).slice(chunk.first, len(chunk)) for c in ("id", "key")]
                 packed = pa.array([c.tobytes() for c in counts], pa.binary())
                 yield pa.RecordBatch.from_arrays(
-                    [*rows, pa.array(_node(gram, bounds)), pa.array(size), packed, _listed(*_leading(gram, bounds, late.value))],
-                    ["id", "key", "node", "size", "counts", "leading"],
+                    [*rows, pa.array(_node(gram, bounds)), pa.array(size), packed, _sketches(gram, bounds), _listed(*_leading(gram, bounds, late.value))],
+                    ["id", "key", "node", "size", "counts", "sketch", "leading"],
                 )
 
     described = materialize(texts.select("id", "key", "text").mapInArrow(
-        describe, f"id {kind}, key long, node long, size long, counts binary, leading array<long>"
+        describe, f"id {kind}, key long, node long, size long, counts binary, sketch binary, leading array<long>"
     ), "shingle-sets")
     sets = described.where("size > 0").dropDuplicates(["node"])
     by_gram = Window.partitionBy("gram")
     postings = sets.select(F.explode("leading").alias("gram"), "node", "size").withColumn("n", F.count("*").over(by_gram))
     postings = materialize(postings.where("n > 1").drop("n"), "shared-shingles")
-    points = sets.select("node", "size", "counts")
+    points, sketches = sets.select("node", "size", "counts"), described.where("size > 0").select("node", "sketch")
 
     # Sets meet a few neighbours first, then all of other families that their bound allows.
     links = None
     for turn in range(NEIGHBOUR_ROUNDS):
         pairs = _neighbours(_mixed(postings, links), points, turn)
-        fresh = _linked(texts, pairs)
+        fresh = _linked(texts, sketches, pairs)
         links = fresh if links is None else links.unionByName(fresh)
     rest = (
         _mixed(postings, links).join(points.drop("size"), "node")
         .repartition("gram").sortWithinPartitions("gram").select("gram", "node", "size", "family", "counts")
         .mapInArrow(_pairs_within, "a long, b long")
     )
-    links = links.unionByName(_linked(texts, rest.distinct()))
+    links = links.unionByName(_linked(texts, sketches, rest.distinct()))
     joined = components(links)
     discard(postings)
     return described.join(joined, "node", "left").select(
