@@ -58,7 +58,6 @@ NEAR = 6
 BEGINNINGS = (5, 7)
 #: Toxic texts that an entry must occur in, and the part of its texts that must be toxic.
 LEAST_TEXTS, LEAST_PURITY = 3, 0.5
-LEXICON_SIZE = 20_000
 
 _ANY = np.ones(256, bool)
 _LETTERS = byte_table(bytes([*range(65, 91), *range(97, 123)]))
@@ -93,8 +92,8 @@ def entries(texts: Texts, found: Words) -> list[np.ndarray]:
 def lexicon_features(texts: Texts, found: Words, lexicon: Lexicon, label: np.ndarray) -> np.ndarray:
     """Words in the lexicon: how many, their share, and the highest purity.
 
-    ``label`` is 1, 0 or NaN.  A labelled text doesn't count as evidence for itself,
-    so that the features mean the same for texts learnt from and for new ones.
+    ``label`` is 1, 0 or NaN.  A text given with its label doesn't count as evidence for itself.  That
+    is for texts that the trees learn from; texts to be scored come without labels.
     """
     purity = np.zeros(len(found.hash))
     if len(lexicon.hash):
@@ -161,14 +160,15 @@ def _densest(found: Words, marked: np.ndarray) -> np.ndarray:
 
 def score_toxicity(
     df: DataFrame, labels: DataFrame, key: Sequence[str], may_learn: Column, text: str = "text",
-    sample: int = 20_000, threshold: float = 0.7,
+    sample: int = 20_000, threshold: float = 0.7, least_labels: int = 10,
 ) -> DataFrame:
     """Add ``score`` (0 to 1) and ``predicted`` (1 from ``threshold`` on) to every row.
 
     ``labels`` has the ``key`` columns and ``toxic`` (0 or 1; null means no label).  Rows
     where ``may_learn`` holds, with a label, train the model: at most about ``sample`` of them,
     chosen by a hash of the key.  Keys with contradicting labels aren't learnt from.
-    Without labels of both kinds every score is the known share of toxic ones, or 0.
+    With fewer than ``least_labels`` of either kind every score is the known share of toxic ones, or 0.
+    A score depends on the text alone, so a labelled text and its unlabelled copy get the same.
     Null texts count as empty; repeated rows are scored alike.  Columns already named
     ``score`` or ``predicted`` are replaced.
     """
@@ -188,24 +188,30 @@ def score_toxicity(
     ).join(known, names, "left")
     rows = rows.select("row", "hash", F.when(F.col("may_learn"), F.col("label")).alias("label"), "text")
     lexicon = df.sparkSession.sparkContext.broadcast(learn_lexicon(rows.where("label is not null")))
-    fields = rows.drop("text").schema.add("features", ArrayType(DoubleType()))
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = np.zeros((batch.num_rows, len(FEATURES)))
-            label = batch.column("label").to_numpy(zero_copy_only=False).astype(float)
-            for chunk in text_chunks(batch.column("text")):
-                part = slice(chunk.first, chunk.first + len(chunk))
-                values[part] = toxicity_features(chunk, lexicon.value, label[part])
-            ends = pa.array(np.arange(batch.num_rows + 1) * len(FEATURES), pa.int32())
-            listed = pa.ListArray.from_arrays(ends, pa.array(values.ravel()))
-            yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in fields[:-1]), listed], [f.name for f in fields])
-
-    described = materialize(rows.mapInArrow(describe, fields), "toxicity").withColumn("vector", array_to_vector("features"))
-    examples = described.where("label is not null")
+    def described_rows(rows: DataFrame, name: str) -> DataFrame:
+        """The rows with a vector of features instead of their text; a column ``label`` marks texts to learn from."""
+        fields = rows.drop("text").schema.add("features", ArrayType(DoubleType()))
+
+        def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                values, label = np.zeros((batch.num_rows, len(FEATURES))), np.full(batch.num_rows, np.nan)
+                if "label" in fields.names:
+                    label = batch.column("label").to_numpy(zero_copy_only=False).astype(float)
+                for chunk in text_chunks(batch.column("text")):
+                    part = slice(chunk.first, chunk.first + len(chunk))
+                    values[part] = toxicity_features(chunk, lexicon.value, label[part])
+                ends = pa.array(np.arange(batch.num_rows + 1) * len(FEATURES), pa.int32())
+                listed = pa.ListArray.from_arrays(ends, pa.array(values.ravel()))
+                yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in fields[:-1]), listed], [f.name for f in fields])
+
+        return materialize(rows.mapInArrow(describe, fields), name).withColumn("vector", array_to_vector("features"))
+
+    examples = described_rows(rows.where("label is not null").select("hash", "label", "text"), "labelled-texts")
+    described = described_rows(rows.select("row", "text"), "toxicity")
     counts = {r["label"]: r["n"] for r in examples.groupBy("label").agg(F.count("*").alias("n")).collect()}
     total = sum(counts.values())
-    if len(counts) < 2 or min(counts.values()) < 10:
+    if len(counts) < 2 or min(counts.values()) < least_labels:
         share = counts.get(1.0, 0) / max(total, 1)
         scored = described.withColumn("score", F.lit(float(share)))
     else:
@@ -224,7 +230,7 @@ def score_toxicity(
 
 
 def learn_lexicon(labelled: DataFrame) -> Lexicon:
-    """The entries that occur mostly in toxic texts, at most ``LEXICON_SIZE``, those in most texts first."""
+    """The entries that occur mostly in toxic texts; the number of labelled texts bounds how many there are."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -242,7 +248,7 @@ def learn_lexicon(labelled: DataFrame) -> Lexicon:
         labelled.select("label", "text").mapInArrow(count, "entry long, toxic long, clean long")
         .groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where((F.col("toxic") >= LEAST_TEXTS) & (F.col("toxic") >= LEAST_PURITY * (F.col("toxic") + F.col("clean"))))
-        .orderBy(F.desc("toxic"), "entry").limit(LEXICON_SIZE).toPandas()
+        .toPandas()
     )
     hashes = found["entry"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(hashes)
