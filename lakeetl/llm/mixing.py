@@ -61,6 +61,7 @@ def mix_sources(
     budget: float | None = None,
     max_epochs: int = 1,
     seed: int = 0,
+    least_epochs: int = 0,
 ) -> DataFrame:
     """Return the drawn rows of ``df`` with the ``epoch`` (from 0) each is drawn for.
 
@@ -69,7 +70,8 @@ def mix_sources(
     ``budget``: tokens to draw; by default as many as the table holds.  A leaf's last epoch
     takes rows while the tokens before them are within its budget, so that it
     exceeds the budget by less than one row.  A leaf without any tokens is taken
-    once.  Repeated rows are drawn separately.  A column named ``epoch`` is replaced.
+    once.  Every leaf is drawn for ``least_epochs``, even beyond its budget: with 1 no row is
+    left out, and weights only settle what is repeated.  Repeated rows are drawn separately.  A column named ``epoch`` is replaced.
     """
     names = [f"level_{i}" for i in range(len(levels))]
     kept = [c for c in df.columns if c.lower() != "epoch"]
@@ -91,6 +93,7 @@ def mix_sources(
         budget = sizes.agg(F.sum("size")).first()[0] or 0
     plan = leaf_budgets(sizes, names, {n: weights.get(level, {}) for n, level in zip(names, levels)}, budget)
     whole = F.when(F.col("size") > 0, F.floor(F.col("budget") / F.col("size") + 1e-9)).otherwise(1).cast("int")
+    whole = F.greatest(whole, F.lit(least_epochs))
     plan = plan.withColumn("whole", whole).withColumn("rest", F.col("budget") - F.col("whole") * F.col("size"))
     bins = bins.join(plan, names).select(*names, "bin", "before", "whole", "rest")
 
