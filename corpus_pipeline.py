@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from lakeetl.llm import decontamination, jaccard, mixing, quality, sharding
 from lakeetl.session import materialize, table_path
 
-#: The mix takes this part of the corpus's words, so that every branch can get its weight.
-MIX_SHARE = 0.8
+#: Favoured branches of the mix are repeated up to so many times.
+MIX_EPOCHS = 4
 SHARDS = 40
 
 
@@ -34,12 +34,11 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A selection in which forms, languages and sources have their target weights."""
+    """All documents; those of forms, languages and sources that are short of their target weights are repeated."""
     rows = docs.select(F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("document"))
-    tokens = mixing.word_count("document.text")
-    total = rows.agg(F.sum(tokens)).first()[0] or 0
     mixed = mixing.mix_sources(
-        rows, mixing.document_levels("document."), mixing.MIX_WEIGHTS, tokens, F.col("document.doc_id"), budget=MIX_SHARE * total,
+        rows, mixing.document_levels("document."), mixing.MIX_WEIGHTS, mixing.word_count("document.text"), F.col("document.doc_id"),
+        max_epochs=MIX_EPOCHS, least_epochs=1,
     )
     return mixed.select("document.*")
 
