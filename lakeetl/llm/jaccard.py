@@ -27,7 +27,8 @@ from lakeetl.llm.tokens import Texts, mix, ngrams, text_chunks, words
 from lakeetl.session import discard, materialize, table_path
 
 SHINGLE = 5
-GROUPS = 64
+#: Groups of a point, and of those in the R-tree, which adds neighbouring groups up.
+GROUPS, TREE_GROUPS = 256, 64
 FAN_OUT = 16
 NEIGHBOUR_ROUNDS, NEIGHBOURS = 2, 8
 #: Texts that a shingle may lead in before it counts as common.
@@ -121,9 +122,17 @@ def common_shingles(texts: DataFrame) -> np.ndarray:
 
 def _points(column: pa.Array) -> np.ndarray:
     """Stored group counts, one row per set."""
-    counts = np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, GROUPS).astype(np.int32)
-    counts[counts == FULL] = 1 << 24
-    return counts
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, GROUPS)
+
+
+def _unbounded(counts: np.ndarray) -> np.ndarray:
+    return np.where(counts == FULL, 1 << 24, counts.astype(np.int32))
+
+
+def _shared_at_most(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each pair of points, the most shingles that both sets can have."""
+    parts = [_unbounded(np.minimum(a[i : i + 16384], b[i : i + 16384])).sum(1) for i in range(0, len(a), 16384)]
+    return np.concatenate([np.zeros(0, np.int64), *parts])
 
 
 def surviving_pairs(counts: np.ndarray, size: np.ndarray, family: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -133,7 +142,8 @@ def surviving_pairs(counts: np.ndarray, size: np.ndarray, family: np.ndarray) ->
     """
     order = np.lexsort((counts[:, 0], size))
     counts, size, family = counts[order], size[order], family[order]
-    levels = [(counts, size)]
+    coarse = [_unbounded(counts[i : i + 16384]).reshape(-1, TREE_GROUPS, GROUPS // TREE_GROUPS).sum(2, dtype=np.int32) for i in range(0, len(size), 16384)]
+    levels = [(np.concatenate(coarse), size)]
     while len(levels[-1][1]) > FAN_OUT:
         starts = np.arange(0, len(levels[-1][1]), FAN_OUT)
         levels.append((np.maximum.reduceat(levels[-1][0], starts), np.minimum.reduceat(levels[-1][1], starts)))
@@ -153,10 +163,15 @@ def surviving_pairs(counts: np.ndarray, size: np.ndarray, family: np.ndarray) ->
                 keep = keep[(box[keep] < query[keep]) & (family[box[keep]] != family[query[keep]])]
             query, box = query[keep], box[keep]
             possible = np.concatenate([
-                9 * np.minimum(counts[query[i : i + 65536]], largest[box[i : i + 65536]]).sum(1) >= 4 * (size[query[i : i + 65536]] + smallest[box[i : i + 65536]])
+                9 * np.minimum(levels[0][0][query[i : i + 65536]], largest[box[i : i + 65536]]).sum(1) >= 4 * (size[query[i : i + 65536]] + smallest[box[i : i + 65536]])
                 for i in range(0, len(query), 65536)
             ] or [np.zeros(0, bool)])
             query, box = query[possible], box[possible]
+        possible = np.concatenate([np.zeros(0, bool), *(
+            9 * _shared_at_most(counts[query[i : i + 16384]], counts[box[i : i + 16384]]) >= 4 * (size[query[i : i + 16384]] + size[box[i : i + 16384]])
+            for i in range(0, len(query), 16384)
+        )])
+        query, box = query[possible], box[possible]
         found.append((order[query], order[box]))
     return np.concatenate([q for q, _ in found]), np.concatenate([b for _, b in found])
 
@@ -199,29 +214,29 @@ def _within_bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """The pairs that the group counts of both sets allow to link."""
     for batch in batches:
         size = batch.column("a_size").to_numpy() + batch.column("b_size").to_numpy()
-        shared = np.minimum(_points(batch.column("a_counts")), _points(batch.column("b_counts"))).sum(1)
+        shared = _shared_at_most(_points(batch.column("a_counts")), _points(batch.column("b_counts")))
         yield batch.select(["a", "b"]).filter(pa.array(9 * shared >= 4 * size))
 
 
-def _linked(texts: DataFrame, sketches: DataFrame, pairs: DataFrame) -> DataFrame:
+def _linked(texts: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs whose sets' intersection is large enough; only the texts of close ones are read into sets again."""
     near = materialize(pairs, "near-pairs")
-    needed = sketches.join(near.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "left_semi").dropDuplicates(["node"])
+    needed = sets.select("node", "sketch").join(near.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "left_semi").dropDuplicates(["node"])
     a, b = (needed.select(F.col("node").alias(n), F.col("sketch").alias(f"{n}_sketch")) for n in ("a", "b"))
     pairs = materialize(near.join(a, "a").join(b, "b").mapInArrow(_close, "a long, b long"), "compared-pairs")
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    needed = texts.sparkSession.sparkContext.broadcast(membership_table(nodes))
+    # One text of each set is enough, and texts are told apart by their keys before their words are looked at.
+    keys = sets.select("node", "key").join(nodes, "node", "left_semi").groupBy("node").agg(F.min("key").alias("key"))
+    needed = texts.sparkSession.sparkContext.broadcast(membership_table(keys.select("key")))
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(may_contain(needed.value, batch.column("key").to_numpy())))
             for chunk in text_chunks(batch.column("text")):
                 gram, bounds = shingle_sets(chunk)
-                node, size = _node(gram, bounds), np.diff(bounds)
-                wanted = (size > 0) & may_contain(needed.value, node)
-                grams = gram[np.repeat(wanted, size)].view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(node[wanted]), _listed(grams, size[wanted])], ["node", "grams"])
+                yield pa.RecordBatch.from_arrays([pa.array(_node(gram, bounds)), _listed(gram.view(np.int64), np.diff(bounds))], ["node", "grams"])
 
-    sets = texts.select("text").mapInArrow(full_sets, "node long, grams array<long>")
+    sets = texts.select("key", "text").mapInArrow(full_sets, "node long, grams array<long>")
     sets = materialize(sets.join(nodes, "node", "left_semi").dropDuplicates(["node"]), "compared-sets")
     a, b = (sets.select(F.col("node").alias(n), F.col("grams").alias(f"{n}_grams")) for n in ("a", "b"))
     shared = F.size(F.array_intersect("a_grams", "b_grams"))
@@ -288,20 +303,20 @@ def similar_texts(texts: DataFrame) -> DataFrame:
     by_gram = Window.partitionBy("gram")
     postings = sets.select(F.explode("leading").alias("gram"), "node", "size").withColumn("n", F.count("*").over(by_gram))
     postings = materialize(postings.where("n > 1").drop("n"), "shared-shingles")
-    points, sketches = sets.select("node", "size", "counts"), described.where("size > 0").select("node", "sketch")
+    points = sets.select("node", "size", "counts")
 
     # Sets meet a few neighbours first, then all of other families that their bound allows.
     links = None
     for turn in range(NEIGHBOUR_ROUNDS):
         pairs = _neighbours(_mixed(postings, links), points, turn)
-        fresh = _linked(texts, sketches, pairs)
+        fresh = _linked(texts, described.where("size > 0"), pairs)
         links = fresh if links is None else links.unionByName(fresh)
     rest = (
         _mixed(postings, links).join(points.drop("size"), "node")
         .repartition("gram").sortWithinPartitions("gram").select("gram", "node", "size", "family", "counts")
         .mapInArrow(_pairs_within, "a long, b long")
     )
-    links = links.unionByName(_linked(texts, sketches, rest.distinct()))
+    links = links.unionByName(_linked(texts, described.where("size > 0"), rest.distinct()))
     joined = components(links)
     discard(postings)
     return described.join(joined, "node", "left").select(
