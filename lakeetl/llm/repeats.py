@@ -26,7 +26,8 @@ from lakeetl.llm.lookup import may_contain, membership_table
 from lakeetl.llm.tokens import Texts, text_chunks, words_at
 from lakeetl.session import discard, materialize, table_path
 
-SHORT = 32
+#: Shortest strings that can be looked for.
+LEAST_LENGTH = 64
 #: Bytes that are put in one suffix array.
 BATCH_BYTES = 1 << 18
 #: Bytes of different runs up to which the strings of one name are compared in one suffix array.
@@ -100,9 +101,11 @@ def named_runs(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray, np.nd
     repeats itself within a few bytes has it more than once.
     """
     data = texts.data
-    start = np.arange(max(0, len(data) - SHORT + 1))
-    short = words_at(texts, _SAME, start, start + SHORT)
-    name = smallest_of(short, length - SHORT + 1)
+    # Longer substrings are seldom shared by chance; shorter ones change the name less often.
+    width = length // 3
+    start = np.arange(max(0, len(data) - width + 1))
+    short = words_at(texts, _SAME, start, start + width)
+    name = smallest_of(short, length - width + 1)
     text = np.searchsorted(texts.offsets, np.arange(len(name)), side="right") - 1
     inside = np.arange(len(name)) + length <= texts.offsets[text + 1]
     edge = np.ones(len(name), bool)
@@ -113,12 +116,12 @@ def named_runs(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray, np.nd
     first, end = first[keep], end[keep]
     known, kind = np.unique(name[first], return_inverse=True)
     # A substring that names a string around it equals the largest name around it.
-    window = length - SHORT + 1
+    window = length - width + 1
     around = np.pad(~name, window - 1, constant_values=np.iinfo(name.dtype).max)
     at = np.flatnonzero(short == ~smallest_of(around, window)) if len(name) else first
     at = at[np.isin(short[at], known)]
     places = np.sort(np.searchsorted(known, short[at]) * (len(data) + 1) + at)
-    low, high = (np.searchsorted(places, kind * (len(data) + 1) + x) for x in (first, end + length - SHORT))
+    low, high = (np.searchsorted(places, kind * (len(data) + 1) + x) for x in (first, end + length - width))
     return first, end, name[first], high - low
 
 
@@ -239,6 +242,7 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     holders = context.broadcast(membership_table(met.join(open_names, "name", "left_semi").select("key")))
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        passed = np.zeros(0, np.uint64)
         for batch in batches:
             batch = batch.filter(pa.array(may_contain(holders.value, batch.column("key").to_numpy())))
             for chunk in text_chunks(batch.column("text")):
@@ -246,7 +250,9 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
                 some = may_contain(compared.value, name) & ~may_contain(large.value, name)
                 first, end, name = first[some], end[some], name[some]
                 run = words_at(chunk, _SAME, first, end + length - 1)
-                _, once = np.unique(run, return_index=True)
+                different, once = np.unique(run, return_index=True)
+                new = ~np.isin(different, passed)
+                once, passed = once[new], np.concatenate((passed, different[new]))
                 raw = chunk.data.tobytes()
                 strings = [raw[i : j + length - 1] for i, j in zip(first[once], end[once])]
                 yield pa.RecordBatch.from_arrays(
@@ -254,7 +260,8 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
                 )
 
     sent = texts.select("key", "text").mapInArrow(runs, "name long, run_hash long, run binary")
-    distinct = sent.groupBy("name", "run_hash").agg(F.first("run").alias("run"))
+    # Once the runs lie by name, copies from different tasks are dropped without moving the bytes again.
+    distinct = sent.repartition("name").groupBy("name", "run_hash").agg(F.first("run").alias("run"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def flush(rows: list[tuple]) -> pa.RecordBatch:
@@ -276,7 +283,7 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
         if held:
             yield flush(held)
 
-    spans = distinct.repartition("name").sortWithinPartitions("name").mapInArrow(compare, "run_hash long, from long, to long")
+    spans = distinct.sortWithinPartitions("name").mapInArrow(compare, "run_hash long, from long, to long")
     found = met.select("key", "begin", "run_hash").distinct().join(whole.unionByName(spans).distinct(), "run_hash")
     found = found.select("key", F.struct((F.col("begin") + F.col("from")).alias("begin"), (F.col("begin") + F.col("to")).alias("end")).alias("span"))
     stored = [met, open_names]
@@ -297,8 +304,8 @@ def remove_repeats(df: DataFrame, text: str = "text", length: int = 400) -> Data
     ones count; all are judged on the input, so that no copy is spared.  Repeated rows are copies of
     each other.  Columns so named are replaced.
     """
-    if length < 2 * SHORT:
-        raise ValueError(f"length must be at least {2 * SHORT}")
+    if length < LEAST_LENGTH:
+        raise ValueError(f"length must be at least {LEAST_LENGTH}")
     columns = [c for c in df.columns if c.lower() not in ("kept", "removed", "n_bytes")]
     rows = df.select(F.struct(*(df[f"`{c}`"] for c in columns)).alias("row"), F.xxhash64(text).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
     spans = repeated_spans(rows.select("key", "text"), length)
