@@ -16,6 +16,8 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -30,8 +32,8 @@ ORDER = 6
 #: Strings are spread by so many bytes of context; counts for shorter contexts are few and known to all tasks.
 SPREAD = 3
 GAP, END = 0x20, 0x0A
-#: Bytes of text whose word counts one task adds up.
-PART_BYTES = 32 << 20
+#: Bytes of text whose counts one task adds up at a time.
+PART_BYTES = 16 << 20
 
 
 def spell(texts: Texts, found: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -134,12 +136,19 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _spelled(texts: pa.Array, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Of a block: every symbol's text and string, the different strings by part, and where each part's begin."""
-    chunk = next(text_chunks(texts, 1 << 60))
-    text, code = spell(chunk, words(chunk))
-    value, where = np.unique(code, return_inverse=True)
+    # Small pieces are spelled one by one, as that takes many times their size.
+    pieces = []
+    for chunk in text_chunks(texts):
+        text, code = spell(chunk, words(chunk))
+        value, where = np.unique(code, return_inverse=True)
+        pieces.append(((text + chunk.first).astype(np.int32), value, where.astype(np.int32)))
+    text = np.concatenate([t for t, _, _ in pieces])
+    value, merged = np.unique(np.concatenate([v for _, v, _ in pieces]), return_inverse=True)
+    begins = np.cumsum([0, *(len(v) for _, v, _ in pieces)])
+    where = np.concatenate([merged.astype(np.int32)[i + w] for i, (_, _, w) in zip(begins.tolist(), pieces)])
     part = (mix(split(value, SPREAD)[0]) % np.uint64(parts)).astype(np.int64)
     order = np.argsort(part, kind="stable")
-    place = np.empty(len(order), np.int64)
+    place = np.empty(len(order), np.int32)
     place[order] = np.arange(len(order))
     return text, place[where], value[order], np.searchsorted(part[order], np.arange(parts + 1))
 
@@ -154,11 +163,9 @@ def _unzip(packed: bytes, n: int, kind: type) -> np.ndarray:
 
 def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[tuple[int, int, np.ndarray]], np.ndarray, np.ndarray, np.ndarray]]:
     """For every part its blocks' strings, and all different ones with their counts in both kinds of training text."""
-    held: dict[int, list[dict]] = {}
-    for batch in batches:
-        for row in batch.to_pylist():
-            held.setdefault(row["part"], []).append(row)
-    for part, rows in held.items():
+    sorted_rows = (row for batch in batches for row in batch.to_pylist())
+    for part, group in groupby(sorted_rows, itemgetter("part")):
+        rows = list(group)
         codes = [_unzip(r["codes"], r["n"], np.uint64) for r in rows]
         code, where = np.unique(np.concatenate(codes), return_inverse=True)
         main, back = (np.bincount(where, np.concatenate([_unzip(r[c], r["n"], np.int32) for r in rows]), len(code)) for c in ("main", "back"))
@@ -196,7 +203,7 @@ def score_symbols(texts: DataFrame, parts: int) -> DataFrame:
             short, where = np.unique(code >> before << before | code & np.uint64(255), return_inverse=True)
             yield pa.RecordBatch.from_arrays([pa.array(short.view(np.int64)), *(pa.array(np.bincount(where, n, len(short))) for n in (main, back))], ["code", "main", "back"])
 
-    by_part = counted.repartition(parts, "part")
+    by_part = counted.repartition(parts, "part").sortWithinPartitions("part")
     short = by_part.mapInArrow(shorten, "code long, main double, back double").groupBy("code").agg(F.sum("main").alias("main"), F.sum("back").alias("back")).toArrow()
     code, main, back = (short.column(c).to_numpy() for c in ("code", "main", "back"))
     code = code.view(np.uint64)
@@ -291,11 +298,9 @@ def _unpack(row: dict) -> list[np.ndarray]:
 
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per text the sums over its words; with key null, the different words and all tokens of training."""
-    packed: dict[int, list[list[np.ndarray]]] = {}
-    for batch in batches:
-        for row in batch.to_pylist():
-            packed.setdefault(row["part"], []).append(_unpack(row))
-    for blocks in packed.values():
+    sorted_rows = (row for batch in batches for row in batch.to_pylist())
+    for _, group in groupby(sorted_rows, itemgetter("part")):
+        blocks = [_unpack(row) for row in group]
         word, where = np.unique(np.concatenate([b[0] for b in blocks]), return_inverse=True)
         count = np.bincount(where, np.concatenate([b[1] for b in blocks]), len(word))
         sums, at = [], 0
@@ -333,7 +338,7 @@ def score_texts(df: DataFrame, learns: Column, text: str = "text") -> DataFrame:
     packed = rows.select("key", F.col("learns").cast("long").alias("learns"), "text").mapInArrow(
         _word_postings(parts), ", ".join(f"{c} {kind}" for c, kind in kinds.items())
     )
-    sums = packed.repartition(parts, "part").mapInArrow(_add_up, ", ".join(f"{c} {'long' if c == 'key' else 'double'}" for c in SUMS))
+    sums = packed.repartition(parts, "part").sortWithinPartitions("part").mapInArrow(_add_up, ", ".join(f"{c} {'long' if c == 'key' else 'double'}" for c in SUMS))
     sums = materialize(sums.groupBy("key").agg(*(F.sum(c).alias(c) for c in SUMS[1:])), "word-sums")
     distinct, tokens = sums.where("key is null").select("log_sum", "known").first() or (0.0, 0.0)
     floor = float(np.log10(tokens + 0.5 * (distinct + 1)))

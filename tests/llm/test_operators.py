@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -126,6 +127,57 @@ def test_word_probabilities_equal_brute_force(docs, texts):
     assert all(r.score < 0 for r in found)
 
 
+def test_text_probabilities_equal_brute_force(spark):
+    """Mixed estimates of every context length, written with dictionaries and loops."""
+    rows = [(i, prose(int(n)), i % 4 != 0) for i, n in enumerate(SEED.integers(1, 120, 60))] + [(60, "", False), (61, None, True), (62, "Zz \t zz", False)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, learns boolean")
+    held_back = {r.doc_id for r in frame.where("pmod(xxhash64(coalesce(text, '')), 10) = 0").collect()}
+    assert any(learns and i in held_back for i, _, learns in rows)
+
+    def strings(text):
+        symbols = "".join(w + " " for w in tokens(text)) + "\n"
+        return [(symbols[max(0, i - 5) : i].rjust(5, "\0"), s) for i, s in enumerate(symbols)]
+
+    def count(texts):
+        return [Counter((c[5 - k :], s) for t in texts for c, s in strings(t)) for k in range(6)]
+
+    def estimate(counts, k, context, symbol):
+        seen = contexts[id(counts)][k][context[5 - k :]]
+        return counts[k][context[5 - k :], symbol] / max(seen, 1), int(np.ceil(np.log2(seen + 1)))
+
+    main = count([t for i, t, learns in rows if learns and i not in held_back])
+    every = count([t for _, t, learns in rows if learns])
+    contexts = {}
+    for counts in (main, every):
+        contexts[id(counts)] = [Counter() for _ in range(6)]
+        for k in range(6):
+            for (context, _), n in counts[k].items():
+                contexts[id(counts)][k][context] += n
+    back = [x for i, t, learns in rows if learns and i in held_back for x in strings(t)]
+    chance, weights = [1 / 256] * len(back), []
+    for k in range(6):
+        found = [estimate(main, k, *x) for x in back]
+        weight = [0.5] * 64
+        for _ in range(30):
+            taken, n = [0.5] * 64, [1.0] * 64
+            for (share, bucket), rest in zip(found, chance):
+                taken[bucket] += weight[bucket] * share / (weight[bucket] * share + (1 - weight[bucket]) * rest)
+                n[bucket] += 1
+            weight = [t / m for t, m in zip(taken, n)]
+        weights.append([0, *(min(w, 0.9999) for w in weight[1:])])
+        chance = [weights[k][b] * share + (1 - weights[k][b]) * rest for (share, b), rest in zip(found, chance)]
+    scores = {r.doc_id: r.score for r in language_model.score_texts(frame, F.col("learns")).collect()}
+    for i, text, _ in rows:
+        total = 0.0
+        for x in strings(text):
+            p = 1 / 256
+            for k in range(6):
+                share, bucket = estimate(every, k, *x)
+                p = weights[k][bucket] * share + (1 - weights[k][bucket]) * p
+            total += np.log10(p)
+        assert scores[i] == pytest.approx(total, rel=0.005), (i, text)
+
+
 def test_model_keeps_the_counts_of_all_strings(spark):
     """Two halves of the alphabet, random and alike but for their bytes, with over two million strings together."""
     letters = np.random.default_rng(3).integers(0, 13, (30, 100_000), dtype=np.uint8) + np.repeat(np.uint8([97, 110]), 15)[:, None]
