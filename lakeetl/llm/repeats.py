@@ -233,6 +233,7 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     met = texts.select("key", "text").mapInArrow(places, "key long, begin long, name long, run_hash long, starts long, again boolean")
     met = materialize(met, "repeat-places")
     kinds = met.groupBy("name", "run_hash").agg(F.count("*").alias("copies"), F.first("starts").alias("starts"), F.max("again").alias("again"))
+    kinds = materialize(kinds, "different-runs")
     whole = kinds.where("copies > 1").select("run_hash", F.lit(0).cast("long").alias("from"), (F.col("starts") + length - 1).alias("to"))
     # Only names with different runs, or with a run that may repeat itself, need a look at the bytes.
     sizes = kinds.groupBy("name").agg(F.count("*").alias("runs"), F.max("again").alias("again"), F.sum(F.col("starts") + length - 1).alias("n_bytes"))
@@ -284,9 +285,16 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
             yield flush(held)
 
     spans = distinct.sortWithinPartitions("name").mapInArrow(compare, "run_hash long, from long, to long")
-    found = met.select("key", "begin", "run_hash").distinct().join(whole.unionByName(spans).distinct(), "run_hash")
+
+    def different(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.Table.from_batches([batch]).group_by(batch.schema.names).aggregate([]).to_batches()
+
+    # Copies of a text have the same places; most are dropped before the join, the rest when spans are gathered.
+    once = met.select("key", "begin", "run_hash").mapInArrow(different, "key long, begin long, run_hash long")
+    found = once.join(whole.unionByName(spans), "run_hash")
     found = found.select("key", F.struct((F.col("begin") + F.col("from")).alias("begin"), (F.col("begin") + F.col("to")).alias("end")).alias("span"))
-    stored = [met, open_names]
+    stored = [met, kinds, open_names]
     if large.value.any():
         counted = _counted_spans(texts, length, large, holders)
         found = found.unionByName(counted[0])
