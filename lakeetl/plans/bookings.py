@@ -22,7 +22,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeetl.functions.scalars import month_start, utc_date
@@ -30,7 +30,7 @@ from lakeetl.operators.relational import (
     anti_join, desc_nulls_last_key, join_roles, max_length_rule, min_value_rule, not_null_rule,
     pick_one_per_key, split_by_rules,
 )
-from lakeetl.operators.temporal import exact_median
+from lakeetl.operators.temporal import dense_days, exact_median
 from lakeetl.session import table_path, zone_dir
 from lakeetl.sinks.writers import publish_if_present, write_compacted, write_overwrite
 from lakeetl.sources.readers import read_csv_typed, read_parquet
@@ -446,13 +446,18 @@ FUNNEL = {"quoted": "QUOTE_SENT", "deposited": "DEPOSIT", "ticketed": "TICKETED"
 _MICROS_PER_DAY = 86_400_000_000
 
 
+def movement_code() -> Column:
+    """The movement's code in upper case, with ``_`` for each blank."""
+    return F.upper(F.replace("movement", F.lit(" "), F.lit("_")))
+
+
 def conversion(requests: DataFrame, movements: DataFrame) -> DataFrame:
     """Requests that reach each stage, per month of the request and office type, and the median days to ticketing.
 
     A request counts once in a group, from its earliest request date there.  Movement codes compare
     without regard to case, a blank being the same as ``_``.  Repeated rows change nothing.
     """
-    code = F.upper(F.replace("movement", F.lit(" "), F.lit("_")))
+    code = movement_code()
     reached = movements.where(code.isin(*FUNNEL.values())).groupBy("id_request").agg(
         *(F.max(code == c).alias(stage) for stage, c in FUNNEL.items()),
         F.min(F.when(code == FUNNEL["ticketed"], F.col("movement_date"))).alias("ticket_date"),
@@ -472,6 +477,42 @@ def booking_conversion(spark: SparkSession, tables_root: str) -> DataFrame:
     return conversion(requests, movements)
 
 
+#: Days that the report on open stages covers.
+FIRST_STAGE_DAY, LAST_STAGE_DAY = "2023-01-01", "2024-12-31"
+
+
+def stages_by_day(requests: DataFrame, movements: DataFrame, first: str = FIRST_STAGE_DAY, last: str = LAST_STAGE_DAY) -> DataFrame:
+    """Requests that stand at each movement code at the end of every day, and for how many days on average.
+
+    A request enters a code on one day and leaves it on another, so adding up the entries and exits gives the
+    numbers of all days: no row is made for each request and day.  Of movements at the same time the highest id, then the
+    last code counts.  Repeated rows change nothing.
+    """
+    start, end = (F.lit(d).cast("date") for d in (first, last))
+    state = F.struct(F.unix_micros("movement_date").alias("since"), "id_request_movement", movement_code().alias("movement"))
+    known = movements.join(requests, "id_request", "left_semi")
+    daily = known.groupBy("id_request", utc_date("movement_date").alias("day")).agg(F.max(state).alias("state"))
+    left = F.lead("day").over(Window.partitionBy("id_request").orderBy("day"))
+    stays = daily.select(F.greatest("day", start).alias("entered"), left.alias("left"), "state.movement", F.col("state.since").cast("decimal(20,0)").alias("since"))
+    stays = stays.where(F.col("left").isNull() | (F.col("left") > F.col("entered")))
+    entry = F.struct(F.col("entered").alias("day"), F.lit(1).alias("requests"), F.col("since"))
+    leave = F.struct(F.col("left").alias("day"), F.lit(-1).alias("requests"), (-F.col("since")).alias("since"))
+    changes = stays.select("movement", F.inline(F.array(entry, leave))).where(F.col("day") <= end)
+    changes = changes.groupBy("day", "movement").agg(F.sum("requests").alias("requests"), F.sum("since").alias("since"))
+    days = dense_days(changes.select("movement").distinct(), first, last).join(changes, ["day", "movement"], "left")
+    so_far = Window.partitionBy("movement").orderBy("day")
+    standing = days.select("day", "movement", *(F.sum(c).over(so_far).alias(c) for c in ("requests", "since"))).where("requests > 0")
+    day_end = ((F.unix_date("day") + 1) * F.lit(_MICROS_PER_DAY)).cast("decimal(20,0)")
+    waited = (day_end * F.col("requests") - F.col("since")).cast("double")
+    return standing.select("day", "movement", "requests", (waited / F.col("requests") / _MICROS_PER_DAY).alias("mean_days"))
+
+
+def booking_stage_daily(spark: SparkSession, tables_root: str) -> DataFrame:
+    """How many requests stand at each stage at the end of every day, and for how long."""
+    requests, movements, _ = curated_tables(spark, tables_root)
+    return stages_by_day(requests, movements)
+
+
 # -- reference SQL (DuckDB) over the typed tables, used by the tests -------------------
 
 CURATED_REQUESTS_SQL = """
@@ -625,3 +666,13 @@ SELECT request_month, office_type, count(*) AS requests, {", ".join(f"count(*) F
        median(date_diff('microsecond', asked, ticket_date)) / 86400000000 AS median_days_to_ticket
 FROM f GROUP BY 1, 2
 """
+
+BOOKING_STAGE_DAILY_SQL = f"""
+WITH m AS (SELECT DISTINCT id_request, id_request_movement, movement_date, replace(upper(movement), ' ', '_') AS movement
+           FROM ({CURATED_MOVEMENTS_SQL}) WHERE id_request IN (SELECT id_request FROM ({CURATED_REQUESTS_SQL}))),
+s AS (SELECT CAST(d AS DATE) AS day, date_diff('microsecond', CAST(movement_date AS TIMESTAMP), d + INTERVAL 1 DAY) AS waited, movement,
+             row_number() OVER (PARTITION BY d, id_request ORDER BY movement_date DESC, id_request_movement DESC, movement DESC) AS n
+      FROM range(TIMESTAMP '{FIRST_STAGE_DAY}', TIMESTAMP '{LAST_STAGE_DAY}' + INTERVAL 1 DAY, INTERVAL 1 DAY) r(d)
+      JOIN m ON CAST(movement_date AS TIMESTAMP) < d + INTERVAL 1 DAY)
+SELECT day, movement, count(*) AS requests, avg(waited) / 86400000000 AS mean_days FROM s WHERE n = 1 GROUP BY 1, 2
+"""

@@ -430,8 +430,8 @@ def approx_channel_heavy_hitters(spark: SparkSession, tables_root: str) -> DataF
 # -- storage notifications -----------------------------------------------------------------
 
 
-def object_paths(notices: DataFrame) -> DataFrame:
-    """One row per record of every notice: bucket, decoded key and URI."""
+def object_records(notices: DataFrame) -> DataFrame:
+    """One row per record of every notice: bucket, decoded key, URI and size."""
     records = notices.select("notice_id", F.explode("Records").alias("r"))
     bucket = F.col("r.s3.bucket.name")
     raw_key = F.col("r.s3.object.key")
@@ -444,14 +444,39 @@ def object_paths(notices: DataFrame) -> DataFrame:
         raw_key.alias("raw_key"),
         decoded.alias("object_key"),
         F.concat(F.lit("s3://"), bucket, F.lit("/"), decoded).alias("uri"),
+        F.col("r.s3.object.size").alias("size"),
     )
 
 
+def object_paths(notices: DataFrame) -> DataFrame:
+    """One row per record of every notice: bucket, decoded key and URI."""
+    return object_records(notices).drop("size")
+
+
 def notification_object_paths(spark: SparkSession, tables_root: str) -> DataFrame:
     """One row per notification record with bucket, decoded key and URI."""
     return object_paths(_read(spark, tables_root, "object_events"))
 
 
+def object_inventory(records: DataFrame) -> DataFrame:
+    """The objects that exist after all ``records``, each as its last creation left it.
+
+    The latest event of an object decides, whenever its notice arrived; of equal times a removal, then the
+    largest size.  Only one state per object and map task is shuffled.
+    """
+    removed = F.col("event_name").startswith("ObjectRemoved")
+    events = records.where(removed | F.col("event_name").startswith("ObjectCreated"))
+    events = events.where("event_time is not null and bucket is not null and object_key is not null")
+    state = F.struct("event_time", removed.alias("removed"), "size", "uri")
+    last = events.groupBy("bucket", "object_key").agg(F.max(state).alias("last")).where("not last.removed")
+    return last.select("bucket", "object_key", "last.uri", "last.size", F.col("last.event_time").alias("modified_at"))
+
+
+def lake_object_inventory(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Which objects each bucket holds now, worked out from the notification feed."""
+    return object_inventory(object_records(_read(spark, tables_root, "object_events")))
+
+
 CATEGORY_SUFFIX = "_category_id.json"
 
 
@@ -595,17 +620,29 @@ SELECT region, trending_day, count(*) AS rows, count(*) FILTER (WHERE delay > 48
 FROM d GROUP BY 1, 2
 """
 
-NOTIFICATION_OBJECT_PATHS_SQL = """
+OBJECT_RECORDS_SQL = """
 WITH r AS (SELECT notice_id, unnest(Records) AS rec FROM object_events),
 k AS (SELECT notice_id, rec.eventName AS event_name, rec.eventTime AS event_time, rec.s3.bucket.name AS bucket,
-             rec.s3.object.key AS raw_key FROM r),
+             rec.s3.object.key AS raw_key, rec.s3.object.size AS size FROM r),
 d AS (SELECT *, CASE WHEN regexp_matches(raw_key, '%([^0-9A-Fa-f]|[0-9A-Fa-f][^0-9A-Fa-f]|[0-9A-Fa-f]?$)')
                      THEN raw_key ELSE coalesce(TRY(url_decode(replace(raw_key, '+', ' '))), raw_key) END AS object_key
       FROM k)
-SELECT notice_id, event_name, event_time, bucket, raw_key, object_key, 's3://' || bucket || '/' || object_key AS uri
+SELECT notice_id, event_name, event_time, bucket, raw_key, object_key, 's3://' || bucket || '/' || object_key AS uri, size
 FROM d
 """
 
+NOTIFICATION_OBJECT_PATHS_SQL = f"SELECT * EXCLUDE (size) FROM ({OBJECT_RECORDS_SQL})"
+
+LAKE_OBJECT_INVENTORY_SQL = f"""
+SELECT bucket, object_key, uri, size, event_time AS modified_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY bucket, object_key
+                                 ORDER BY event_time DESC, starts_with(event_name, 'ObjectRemoved') DESC, size DESC NULLS LAST) AS n
+    FROM ({OBJECT_RECORDS_SQL})
+    WHERE (starts_with(event_name, 'ObjectCreated') OR starts_with(event_name, 'ObjectRemoved'))
+      AND event_time IS NOT NULL AND bucket IS NOT NULL AND object_key IS NOT NULL)
+WHERE n = 1 AND starts_with(event_name, 'ObjectCreated')
+"""
+
 CATEGORY_FILES_TO_INGEST_SQL = f"""
 SELECT bucket, object_key, min(uri) AS uri, min(event_time) AS first_event, count(DISTINCT notice_id) AS notices,
        count(*) AS deliveries

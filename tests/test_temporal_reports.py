@@ -18,7 +18,10 @@ CASES = [
     (sales.products_bought_together, sales.PRODUCTS_BOUGHT_TOGETHER_SQL),
     (sales.customer_cohort_retention, sales.CUSTOMER_COHORT_RETENTION_SQL),
     (bookings.booking_conversion, bookings.BOOKING_CONVERSION_SQL),
+    (bookings.booking_stage_daily, bookings.BOOKING_STAGE_DAILY_SQL),
     (video.video_region_spread, video.VIDEO_REGION_SPREAD_SQL),
+    (video.lake_object_inventory, video.LAKE_OBJECT_INVENTORY_SQL),
+    (video.notification_object_paths, video.NOTIFICATION_OBJECT_PATHS_SQL),
 ]
 
 
