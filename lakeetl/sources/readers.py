@@ -18,6 +18,11 @@ from lakeetl.functions.scalars import percent_decode
 # A value that never occurs in text data; set as the CSV reader's null marker
 # so that only a bare empty field reads as NULL and a quoted "" stays "".
 _NO_NULL_MARKER = "\u0000"
+#: Strict quoted CSV with a header line; ``_corrupt_record`` takes records with a wrong number of fields.
+QUOTED_CSV = {
+    "header": True, "enforceSchema": True, "mode": "PERMISSIVE", "multiLine": True, "escape": '"', "nullValue": _NO_NULL_MARKER,
+    "columnNameOfCorruptRecord": "_corrupt_record",
+}
 _GLOB_CHARS = re.compile(r"([\\\[\]{}*?])")
 
 
@@ -56,6 +61,11 @@ def read_csv_typed(spark: SparkSession, path: str | Sequence[str], schema: T.Str
             .csv(_paths(path)))
 
 
+def quoted_schema(columns: Sequence[str]) -> T.StructType:
+    """Text ``columns`` and the column for broken records, for use with ``QUOTED_CSV``."""
+    return T.StructType([T.StructField(c, T.StringType()) for c in (*columns, "_corrupt_record")])
+
+
 def read_csv_quoted(spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Strict quoted CSV, every field as text, plus ``source_file`` and
     ``bad_record``.
@@ -65,17 +75,7 @@ def read_csv_quoted(spark: SparkSession, paths: str | Sequence[str], columns: Se
     ``bad_record`` holds the raw record when its field count is wrong, so a
     caller can fail the load instead of guessing.
     """
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns]
-                          + [T.StructField("_corrupt_record", T.StringType())])
-    df = (spark.read.schema(schema)
-          .option("header", True)
-          .option("enforceSchema", True)
-          .option("mode", "PERMISSIVE")
-          .option("multiLine", True)
-          .option("escape", '"')
-          .option("nullValue", _NO_NULL_MARKER)
-          .option("columnNameOfCorruptRecord", "_corrupt_record")
-          .csv(_paths(paths)))
+    df = spark.read.schema(quoted_schema(columns)).options(**QUOTED_CSV).csv(_paths(paths))
     return df.select(*columns, source_file_name().alias("source_file"),
                      F.col("_corrupt_record").alias("bad_record"))
 
