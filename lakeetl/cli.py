@@ -25,10 +25,12 @@ import sys
 from pyspark.sql import SparkSession
 
 from lakeetl.plans import bookings, sales, star, video
+from lakeetl.plans.forecast import FIRST_DAY, forecast_error, refresh_forecast
 from lakeetl.plans.star_quarantine import load_outcomes, load_star_with_quarantine
 from lakeetl.sources.readers import read_json_documents
 from lakeetl.spec import CATEGORY_DOCUMENT_SCHEMA, RAW_STATISTICS_SCHEMA
 from lakeetl.streaming import jobs
+from lakeetl.streaming.customer_history import files_without_date, refresh_customer_history
 from lakeetl.streaming.video_report import refresh_video_report
 
 # Reports that read typed tables stored as <tables>/<name>.parquet.
@@ -113,6 +115,16 @@ def _parser() -> argparse.ArgumentParser:
     v.add_argument("--root", required=True)
     v.add_argument("--table", default=None)
 
+    h = sub.add_parser("refresh-customer-history", help="add new customer files to the history of customer records")
+    h.add_argument("--files", required=True)
+    h.add_argument("--root", required=True)
+
+    f = sub.add_parser("forecast-views", help="forecast each trending video's views on its next day")
+    f.add_argument("--statistics", required=True)
+    f.add_argument("--root", required=True)
+    f.add_argument("--start", default=FIRST_DAY, help="first day to forecast from; the model learns from the days before")
+    f.add_argument("--keep-model", action="store_true", help="use the model that an earlier run stored")
+
     i = sub.add_parser("new-categories", help="flatten and append the category documents that no earlier run took")
     i.add_argument("--docs", required=True)
     i.add_argument("--table", required=True)
@@ -153,6 +165,11 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "refresh-video-report":
         docs = read_json_documents(spark, args.docs, CATEGORY_DOCUMENT_SCHEMA)
         refresh_video_report(spark, args.files, docs, args.root, args.table)
+    elif args.command == "refresh-customer-history":
+        refresh_customer_history(spark, args.files, args.root)
+        files_without_date(spark, args.root).show(truncate=False)
+    elif args.command == "forecast-views":
+        forecast_error(refresh_forecast(spark.read.parquet(args.statistics), args.root, args.start, not args.keep_model)).show()
     elif args.command == "new-categories":
         jobs.ingest_on_arrival(spark, args.docs, CATEGORY_DOCUMENT_SCHEMA, video.flatten_categories, args.path, args.checkpoint, table=args.table)
     elif args.command == "load-star" and args.quarantine:

@@ -33,6 +33,7 @@ from lakeetl.sources.readers import (
 )
 from lakeetl.session import materialize, table_path
 from lakeetl.spec import STAR_LOAD_ORDER, STAR_SPECS, TableSpec
+from lakeetl.spec import Column as ColumnSpec
 
 STAR_TABLES = [spec.name for spec in STAR_LOAD_ORDER]
 LOAD_ID = "load_id"
@@ -59,6 +60,13 @@ def typed_value(c: Column, sql_type: str) -> Column:
     return c
 
 
+def field_value(col: ColumnSpec, spec: TableSpec) -> Column:
+    """Typed value of one field of a raw row; blanks around numbers are allowed in quoted tables only."""
+    text = F.col(col.name)
+    value = typed_value(text, col.type)
+    return F.when(~text.rlike(r"\s"), value) if spec.reader == "escaped" and col.type != "string" else value
+
+
 def type_rows(raw: DataFrame, spec: TableSpec, keep: Sequence[Column] = ()) -> DataFrame:
     """Typed columns of ``spec`` plus ``source_file``, ``violations`` and what ``keep`` takes from ``raw``.
 
@@ -68,7 +76,7 @@ def type_rows(raw: DataFrame, spec: TableSpec, keep: Sequence[Column] = ()) -> D
     """
     typed, broken = [], []
     for col in spec.columns:
-        value = typed_value(F.col(col.name), col.type)
+        value = field_value(col, spec)
         typed.append(value.alias(col.name))
         if col.type != "string":
             broken.append(F.when(F.col(col.name).isNotNull() & value.isNull(), F.lit(col.name)))
@@ -82,7 +90,7 @@ def violation_cells(raw: DataFrame, spec: TableSpec) -> DataFrame:
     for col in spec.columns:
         if col.type == "string":
             continue
-        value = typed_value(F.col(col.name), col.type)
+        value = field_value(col, spec)
         cells.append(F.struct(
             (F.col(col.name).isNotNull() & value.isNull()).alias("bad"),
             F.lit(col.name).alias("column_name"),
@@ -717,12 +725,18 @@ def sql_typed(x: str, sql_type: str) -> str:
     return x
 
 
+def sql_field(x: str, col: ColumnSpec, spec: TableSpec) -> str:
+    """DuckDB expression typing one text field the way ``field_value`` does."""
+    value = sql_typed(x, col.type)
+    return f"(CASE WHEN NOT regexp_matches({x}, '\\s') THEN {value} END)" if spec.reader == "escaped" and col.type != "string" else value
+
+
 def sql_parsed(spec: TableSpec, shop_table: str, with_violations: bool = True) -> str:
     """SELECT of typed rows (plus ``source_file`` and ``violations``) from a shop table."""
     texts = {c.name: (sql_unescape(f'"{c.header}"') if spec.reader == "escaped" else f'"{c.header}"')
              for c in spec.columns}
-    cols = [f"{sql_typed(texts[c.name], c.type)} AS {c.name}" for c in spec.columns]
-    checks = [f"CASE WHEN {texts[c.name]} IS NOT NULL AND {sql_typed(texts[c.name], c.type)} IS NULL "
+    cols = [f"{sql_field(texts[c.name], c, spec)} AS {c.name}" for c in spec.columns]
+    checks = [f"CASE WHEN {texts[c.name]} IS NOT NULL AND {sql_field(texts[c.name], c, spec)} IS NULL "
               f"THEN '{c.name}' END" for c in spec.columns if c.type != "string"]
     viol = (f", list_filter([{', '.join(checks)}]::VARCHAR[], lambda v: v IS NOT NULL) AS violations"
             if with_violations else "")

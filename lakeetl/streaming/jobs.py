@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from lakeetl.functions.scalars import trending_day
+from lakeetl.functions.scalars import trending_day, utc_date
 from lakeetl.sinks.writers import check_replaceable, write_dataset
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -191,7 +191,7 @@ def region_day_totals(spark: SparkSession, source: str, schema: T.StructType, si
 
 def watermarked_day_counts(spark: SparkSession, source: str, schema: T.StructType, sink: str,
                            checkpoint: str, lateness: str = "48 hours",
-                           max_files_per_trigger: int | None = 1) -> None:
+                           max_files_per_trigger: int | None = 1, set_aside: str | None = None) -> None:
     """Per region and trending day counts that close once the stream has moved
     ``lateness`` past the day's end; rows for a closed day are dropped.
 
@@ -201,12 +201,18 @@ def watermarked_day_counts(spark: SparkSession, source: str, schema: T.StructTyp
     day are dropped; a row already behind the watermark that arrives while
     its day is still open may still be counted, as Spark guarantees only
     that rows within the lateness limit are kept.
+
+    A row dated after the day it was captured on is wrong, and would close all days before
+    its own.  Such rows aren't counted; ``set_aside`` names a Parquet dataset to keep them in.
     """
     keep_state_on_disk(spark)
     stream = file_stream(spark, source, schema, max_files_per_trigger=max_files_per_trigger)
     day = trending_day("trending_date")
     day_end = F.timestamp_micros((F.unix_date(day).cast("long") + 1) * F.lit(86_400_000_000))
-    events = (stream.select("region", "views", day_end.alias("day_end"))
+    ahead = F.coalesce(day > utc_date("captured_at"), F.lit(False))
+    if set_aside is not None:
+        append_to_parquet(stream.where(ahead), set_aside, f"{checkpoint}-set-aside")
+    events = (stream.where(~ahead).select("region", "views", day_end.alias("day_end"))
               .where(F.col("day_end").isNotNull())
               .withWatermark("day_end", lateness))
     counts = (events.groupBy("region", F.window("day_end", "1 day").alias("w"))

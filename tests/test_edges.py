@@ -58,9 +58,10 @@ def test_escaped_text_fields(spark, tmp_path):
                     ("3", "a\\b", "c  ", "Territories_1.csv", 3)]
 
 
-def test_escaped_table_type_error_fails_the_parse(spark, tmp_path):
+@pytest.mark.parametrize("key", ["", " 7 ", "7\t", "x"])
+def test_escaped_table_type_error_fails_the_parse(spark, tmp_path, key):
     folder = str(tmp_path / "files")
-    _write(f"{folder}/Territories_1.csv", "SalesTerritoryKey,Region,Country,Continent\n,R,C,E\n")
+    _write(f"{folder}/Territories_1.csv", f"SalesTerritoryKey,Region,Country,Continent\n{key},R,C,E\n")
     with pytest.raises(star.StarLoadError):
         star.parse_table_files(spark, folder, "territories")
 

@@ -162,3 +162,15 @@ def test_watermarked_counts_close_a_day_and_drop_later_rows(spark, tmp_path):
     jobs.watermarked_day_counts(spark, f"{source}/*", RAW_STATISTICS_SCHEMA, sink, cp)
     got = [(r.region, r.trending_day, r.rows) for r in spark.read.parquet(sink).collect()]
     assert got == [("ca", dt.date(2024, 1, 1), 2)]
+
+
+def test_a_row_dated_ahead_closes_no_day(spark, tmp_path):
+    source, sink, cp, aside = (str(tmp_path / x) for x in ("in", "out", "cp", "aside"))
+    os.makedirs(source)
+    t0, now = dt.datetime(2024, 1, 1, 8), time.time()
+    _land(spark, [_row("a", "24.01.01", "ca", t0), _row("b", "30.01.01", "ca", t0)], source, "f1", now)
+    _land(spark, [_row("c", "24.01.01", "ca", t0 + dt.timedelta(hours=1))], source, "f2", now + 1)
+    _land(spark, [_row("d", "24.05.01", "ca", t0 + dt.timedelta(days=4))], source, "f3", now + 2)
+    jobs.watermarked_day_counts(spark, f"{source}/*", RAW_STATISTICS_SCHEMA, sink, cp, set_aside=aside)
+    assert [(r.trending_day, r.rows) for r in spark.read.parquet(sink).collect()] == [(dt.date(2024, 1, 1), 2)]
+    assert [r.video_id for r in spark.read.parquet(aside).collect()] == ["b"]
