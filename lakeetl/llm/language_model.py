@@ -129,9 +129,16 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts in blocks of some megabytes, each with a number of its own."""
     for batch in batches:
         for chunk in text_chunks(batch.column("text"), 4 << 20):
-            ends = pa.array([0, len(chunk)], pa.int32())
-            lists = [pa.ListArray.from_arrays(ends, batch.column(c).slice(chunk.first, len(chunk))) for c in ("key", "side", "text")]
-            yield pa.RecordBatch.from_arrays([pa.array([uuid.uuid4().int >> 65], pa.int64()), *lists], ["block", "keys", "sides", "texts"])
+            # Compressed, as Spark passes many blocks to a task at once.
+            file = pa.BufferOutputStream()
+            with pa.ipc.new_stream(file, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+                writer.write_batch(batch.slice(chunk.first, len(chunk)))
+            yield pa.RecordBatch.from_arrays([pa.array([uuid.uuid4().int >> 65], pa.int64()), pa.array([file.getvalue().to_pybytes()])], ["block", "rows"])
+
+
+def _block_rows(packed: pa.BinaryScalar) -> pa.RecordBatch:
+    with pa.ipc.open_stream(packed.as_buffer()) as reader:
+        return reader.read_next_batch()
 
 
 def _spelled(texts: pa.Array, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -161,15 +168,31 @@ def _unzip(packed: bytes, n: int, kind: type) -> np.ndarray:
     return np.frombuffer(pa.decompress(packed, n * np.dtype(kind).itemsize, "zstd"), kind)
 
 
-def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[tuple[int, int, np.ndarray]], np.ndarray, np.ndarray, np.ndarray]]:
-    """For every part its blocks' strings, and all different ones with their counts in both kinds of training text."""
+#: All different strings of a part with their counts in both kinds of training text, and each block's ones by their place among them.
+GATHERED = {"n": "long", "codes": "binary", "main": "binary", "back": "binary", "part": "long", "blocks": "array<long>", "sizes": "array<long>", "steps": "array<binary>"}
+
+
+def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merge the blocks' strings of every part."""
     sorted_rows = (row for batch in batches for row in batch.to_pylist())
     for part, group in groupby(sorted_rows, itemgetter("part")):
         rows = list(group)
-        codes = [_unzip(r["codes"], r["n"], np.uint64) for r in rows]
-        code, where = np.unique(np.concatenate(codes), return_inverse=True)
+        sizes = [r["n"] for r in rows]
+        code, where = np.unique(np.concatenate([_unzip(r["codes"], r["n"], np.uint64) for r in rows]), return_inverse=True)
         main, back = (np.bincount(where, np.concatenate([_unzip(r[c], r["n"], np.int32) for r in rows]), len(code)) for c in ("main", "back"))
-        yield [(r["block"], part, c) for r, c in zip(rows, codes)], code, main, back
+        # A block's strings are in order, so their places take little room as steps.
+        steps = [_zip(np.diff(w, prepend=0).astype(np.int32)) for w in np.split(where, np.cumsum(sizes)[:-1])]
+        row = (len(code), *map(_zip, (code, main, back)), part, [r["block"] for r in rows], sizes, steps)
+        yield pa.RecordBatch.from_arrays([pa.array([x]) for x in row], list(GATHERED))
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
+    """Every part's row, and its strings and their counts."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            row = batch.slice(i, 1)
+            n, *packed = (row.column(c)[0].as_py() for c in ("n", "codes", "main", "back"))
+            yield row, *(_unzip(x, n, kind) for x, kind in zip(packed, (np.uint64, float, float)))
 
 
 def _all_levels(short: list[Level], code: np.ndarray, n: np.ndarray) -> list[Level]:
@@ -183,39 +206,41 @@ def score_symbols(texts: DataFrame, parts: int) -> DataFrame:
     until the weights are learnt, 0 for those that aren't training text.
     """
     context = texts.sparkSession.sparkContext
-    blocks = materialize(texts.select("key", "side", "text").mapInArrow(_blocks, "block long, keys array<long>, sides array<long>, texts array<string>"), "text-blocks")
+    blocks = materialize(texts.select("key", "side", "text").mapInArrow(_blocks, "block long, rows binary"), "text-blocks")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, sides, texts in zip(*(batch.column(c) for c in ("block", "sides", "texts"))):
-                text, place, code, cuts = _spelled(texts.values, parts)
-                side = sides.values.to_numpy()[text]
+            for block, packed in zip(batch.column("block"), batch.column("rows")):
+                rows = _block_rows(packed)
+                text, place, code, cuts = _spelled(rows.column("text"), parts)
+                side = rows.column("side").to_numpy().astype(np.int8)[text]
                 main, back = (np.bincount(place[side == k], minlength=len(code)).astype(np.int32) for k in (1, 2))
                 rows = [(p, block.as_py(), j - i, *(_zip(c[i:j]) for c in (code, main, back))) for p, (i, j) in enumerate(zip(cuts[:-1], cuts[1:])) if j > i]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["part", "block", "n", "codes", "main", "back"])
 
     counted = blocks.mapInArrow(count, "part long, block long, n long, codes binary, main binary, back binary")
-    counted = materialize(counted.repartition(parts, "part"), "string-counts")
+    gathered = counted.repartition(parts, "part").sortWithinPartitions("part").mapInArrow(_gather, ", ".join(f"{c} {kind}" for c, kind in GATHERED.items()))
+    gathered = materialize(gathered, "string-counts")
+    counts = gathered.select("n", "codes", "main", "back")
 
     def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, code, main, back in _merged(batches):
+        for _, code, main, back in _gathered(batches):
             before = np.uint64(8 * (ORDER - SPREAD + 1))
             short, where = np.unique(code >> before << before | code & np.uint64(255), return_inverse=True)
             yield pa.RecordBatch.from_arrays([pa.array(short.view(np.int64)), *(pa.array(np.bincount(where, n, len(short))) for n in (main, back))], ["code", "main", "back"])
 
-    by_part = counted.repartition(parts, "part").sortWithinPartitions("part")
-    short = by_part.mapInArrow(shorten, "code long, main double, back double").groupBy("code").agg(F.sum("main").alias("main"), F.sum("back").alias("back")).toArrow()
+    short = counts.mapInArrow(shorten, "code long, main double, back double").groupBy("code").agg(F.sum("main").alias("main"), F.sum("back").alias("back")).toArrow()
     code, main, back = (short.column(c).to_numpy() for c in ("code", "main", "back"))
     code = code.view(np.uint64)
     known = context.broadcast([levels(code[n > 0], n[n > 0]) for n in (main, main + back)])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, code, main, back in _merged(batches):
+        for _, code, main, back in _gathered(batches):
             found = [estimates(level, k, code[back > 0]) for k, level in enumerate(_all_levels(known.value[0], code, main))]
             columns = [pa.array(back[back > 0]), *(pa.array(c) for pair in found for c in pair)]
             yield pa.RecordBatch.from_arrays(columns, ["n", *(f"{c}{k}" for k in range(ORDER) for c in ("share", "bucket"))])
 
-    held_back = materialize(by_part.mapInArrow(compare, "n double, " + ", ".join(f"share{k} double, bucket{k} long" for k in range(ORDER))), "held-back")
+    held_back = materialize(counts.mapInArrow(compare, "n double, " + ", ".join(f"share{k} double, bucket{k} long" for k in range(ORDER))), "held-back")
     weights: list[np.ndarray] = []
     chance = F.lit(1 / 256)
     for k in range(ORDER):
@@ -228,24 +253,26 @@ def score_symbols(texts: DataFrame, parts: int) -> DataFrame:
         chance = weight * F.col(f"share{k}") + (1 - weight) * chance
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for asked, code, main, back in _merged(batches):
+        for row, code, main, back in _gathered(batches):
             value = log_chance(_all_levels(known.value[1], code, main + back), weights, code)
-            rows = [(block, part, len(c), _zip(value[np.searchsorted(code, c)])) for block, part, c in asked]
+            part, blocks, sizes, steps = (row.column(c)[0].as_py() for c in ("part", "blocks", "sizes", "steps"))
+            rows = [(block, part, n, _zip(value[np.cumsum(_unzip(step, n, np.int32))])) for block, n, step in zip(blocks, sizes, steps)]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["block", "part", "n", "chances"])
 
-    answers = by_part.mapInArrow(answer, "block long, part long, n long, chances binary")
+    answers = gathered.mapInArrow(answer, "block long, part long, n long, chances binary")
     answers = answers.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", "n", "chances"))).alias("answers"))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for keys, texts, answers in zip(*(batch.column(c) for c in ("keys", "texts", "answers"))):
-                text, place, _, _ = _spelled(texts.values, parts)
+            for packed, answers in zip(batch.column("rows"), batch.column("answers")):
+                rows = _block_rows(packed)
+                text, place, _, _ = _spelled(rows.column("text"), parts)
                 value = np.concatenate([_unzip(a["chances"], a["n"], np.float64) for a in answers.as_py()])
-                yield pa.RecordBatch.from_arrays([keys.values, pa.array(np.bincount(text, value[place], len(keys.values)))], ["key", "score"])
+                yield pa.RecordBatch.from_arrays([rows.column("key"), pa.array(np.bincount(text, value[place], rows.num_rows))], ["key", "score"])
 
-    scores = blocks.join(answers, "block").select("keys", "texts", "answers").mapInArrow(add_up, "key long, score double")
+    scores = blocks.join(answers, "block").select("rows", "answers").mapInArrow(add_up, "key long, score double")
     scores = materialize(scores.groupBy("key").agg(F.first("score").alias("score")), "scores")
-    discard(blocks, counted, held_back)
+    discard(blocks, gathered, held_back)
     return scores
 
 
