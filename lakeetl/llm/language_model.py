@@ -21,6 +21,7 @@ from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,24 @@ SPREAD = 3
 GAP, END = 0x20, 0x0A
 #: Bytes of text whose counts one task adds up at a time.
 PART_BYTES = 16 << 20
+#: Tasks for each part.  Parts are spread by hash, so with as many tasks as parts some would get several.
+SPARE = 3
+
+
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different values in order, and the place of each value among them; hashing is faster than sorting where many repeat."""
+    where, value = pd.factorize(values)
+    order = np.argsort(value)
+    place = np.empty(len(order), np.int32)
+    place[order] = np.arange(len(order))
+    return value[order], place[where]
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Rows one at a time, as they can be large."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield batch.slice(i, 1).to_pylist()[0]
 
 
 def spell(texts: Texts, found: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -147,12 +166,11 @@ def _spelled(texts: pa.Array, parts: int) -> tuple[np.ndarray, np.ndarray, np.nd
     pieces = []
     for chunk in text_chunks(texts):
         text, code = spell(chunk, words(chunk))
-        value, where = np.unique(code, return_inverse=True)
-        pieces.append(((text + chunk.first).astype(np.int32), value, where.astype(np.int32)))
+        pieces.append(((text + chunk.first).astype(np.int32), *distinct(code)))
     text = np.concatenate([t for t, _, _ in pieces])
-    value, merged = np.unique(np.concatenate([v for _, v, _ in pieces]), return_inverse=True)
+    value, merged = distinct(np.concatenate([v for _, v, _ in pieces]))
     begins = np.cumsum([0, *(len(v) for _, v, _ in pieces)])
-    where = np.concatenate([merged.astype(np.int32)[i + w] for i, (_, _, w) in zip(begins.tolist(), pieces)])
+    where = np.concatenate([merged[i + w] for i, (_, _, w) in zip(begins.tolist(), pieces)])
     part = (mix(split(value, SPREAD)[0]) % np.uint64(parts)).astype(np.int64)
     order = np.argsort(part, kind="stable")
     place = np.empty(len(order), np.int32)
@@ -174,11 +192,10 @@ GATHERED = {"n": "long", "codes": "binary", "main": "binary", "back": "binary",
 
 def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Merge the blocks' strings of every part."""
-    sorted_rows = (row for batch in batches for row in batch.to_pylist())
-    for part, group in groupby(sorted_rows, itemgetter("part")):
+    for part, group in groupby(_rows(batches), itemgetter("part")):
         rows = list(group)
         sizes = [r["n"] for r in rows]
-        code, where = np.unique(np.concatenate([_unzip(r["codes"], r["n"], np.uint64) for r in rows]), return_inverse=True)
+        code, where = distinct(np.concatenate([_unzip(r["codes"], r["n"], np.uint64) for r in rows]))
         main, back = (np.bincount(where, np.concatenate([_unzip(r[c], r["n"], np.int32) for r in rows]), len(code)) for c in ("main", "back"))
         # A block's strings are in order, so their places take little room as steps.
         steps = [_zip(np.diff(w, prepend=0).astype(np.int32)) for w in np.split(where, np.cumsum(sizes)[:-1])]
@@ -219,7 +236,7 @@ def score_symbols(texts: DataFrame, parts: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["part", "block", "n", "codes", "main", "back"])
 
     counted = blocks.mapInArrow(count, "part long, block long, n long, codes binary, main binary, back binary")
-    gathered = counted.repartition(parts, "part").sortWithinPartitions("part").mapInArrow(_gather, ", ".join(f"{c} {kind}" for c, kind in GATHERED.items()))
+    gathered = counted.repartition(SPARE * parts, "part").sortWithinPartitions("part").mapInArrow(_gather, ", ".join(f"{c} {kind}" for c, kind in GATHERED.items()))
     gathered = materialize(gathered, "string-counts")
     counts = gathered.select("n", "codes", "main", "back")
 
@@ -293,10 +310,10 @@ def _word_postings(parts: int):
                 key, text = np.unique(keys[chunk.first : chunk.first + len(chunk)], return_inverse=True)
                 every = np.arange(len(chunk))
                 # The end of a text counts as a word of its own; its hash can't be that of a word by more than chance.
-                word, where = np.unique(np.concatenate((found.hash, np.full(len(chunk), END_OF_TEXT))), return_inverse=True)
+                word, where = distinct(np.concatenate((found.hash, np.full(len(chunk), END_OF_TEXT))))
                 owner = np.concatenate((found.text, every))
                 training = np.bincount(where, learns[chunk.first + owner], len(word)).astype(np.int64)
-                pair, n = np.unique(where * len(key) + text[owner], return_counts=True)
+                pair, n = np.unique(where.astype(np.int64) * len(key) + text[owner], return_counts=True)
                 part = (mix(word) % np.uint64(parts)).astype(np.int64)
                 order = np.argsort(part[pair // len(key)], kind="stable")
                 pair, n = pair[order], n[order]
@@ -325,10 +342,9 @@ def _unpack(row: dict) -> list[np.ndarray]:
 
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per text the sums over its words; with key null, the different words and all tokens of training."""
-    sorted_rows = (row for batch in batches for row in batch.to_pylist())
-    for _, group in groupby(sorted_rows, itemgetter("part")):
+    for _, group in groupby(_rows(batches), itemgetter("part")):
         blocks = [_unpack(row) for row in group]
-        word, where = np.unique(np.concatenate([b[0] for b in blocks]), return_inverse=True)
+        word, where = distinct(np.concatenate([b[0] for b in blocks]))
         count = np.bincount(where, np.concatenate([b[1] for b in blocks]), len(word))
         sums, at = [], 0
         for kinds, _, key, step, held, n in blocks:
@@ -365,7 +381,7 @@ def score_texts(df: DataFrame, learns: Column, text: str = "text") -> DataFrame:
     packed = rows.select("key", F.col("learns").cast("long").alias("learns"), "text").mapInArrow(
         _word_postings(parts), ", ".join(f"{c} {kind}" for c, kind in kinds.items())
     )
-    sums = packed.repartition(parts, "part").sortWithinPartitions("part").mapInArrow(_add_up, ", ".join(f"{c} {'long' if c == 'key' else 'double'}" for c in SUMS))
+    sums = packed.repartition(SPARE * parts, "part").sortWithinPartitions("part").mapInArrow(_add_up, ", ".join(f"{c} {'long' if c == 'key' else 'double'}" for c in SUMS))
     sums = materialize(sums.groupBy("key").agg(*(F.sum(c).alias(c) for c in SUMS[1:])), "word-sums")
     distinct, tokens = sums.where("key is null").select("log_sum", "known").first() or (0.0, 0.0)
     floor = float(np.log10(tokens + 0.5 * (distinct + 1)))
