@@ -8,6 +8,7 @@ import os
 import shutil
 import time
 
+import pyarrow as pa
 import pytest
 
 from lakeetl.plans import video
@@ -112,6 +113,24 @@ def test_first_rows_keep_the_earliest_row_per_key(spark, tmp_path):
     assert got == [("", 10), ("a", 1), ("b", 10)]
 
 
+def test_first_rows_run_no_python_call_per_key(spark, tmp_path):
+    stream = jobs.file_stream(spark, str(tmp_path), RAW_STATISTICS_SCHEMA)
+    plan = jobs.first_rows(stream, ["video_id", "region"], "captured_at")._jdf.queryExecution().analyzed().toString()
+    assert "Deduplicate" in plan and "FlatMapGroupsInPandasWithState" not in plan
+
+
+def test_earliest_rows_across_arrow_batches():
+    keys = [None if i % 70_001 == 0 else str(i % 70_001) for i in range(180_000)]
+    times = [None if i < 70_001 else -i for i in range(180_000)]
+    rows = pa.table({"k": keys, "at": pa.array(times, pa.int64()), "i": range(180_000)})
+    got = pa.Table.from_batches(jobs._earliest_rows(["k"], "at")(iter(rows.to_batches(max_chunksize=50_000))))
+    want = {}
+    for i, (k, at) in enumerate(zip(keys, times)):
+        if k not in want or at is not None:
+            want[k] = i
+    assert got.num_rows == 70_001 and dict(zip(got["k"].to_pylist(), got["i"].to_pylist())) == want
+
+
 def test_ingest_registers_a_table_and_supports_overwrite(spark, tmp_path):
     source = str(tmp_path / "in")
     os.makedirs(source)
