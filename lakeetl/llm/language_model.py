@@ -35,6 +35,8 @@ SPREAD = 3
 GAP, END = 0x20, 0x0A
 #: Bytes of text whose counts one task adds up at a time.
 PART_BYTES = 16 << 20
+#: Bytes of text that are looked at together, which takes many times their size.
+PIECE_BYTES = 1 << 19
 #: Tasks for each part.  Parts are spread by hash, so with as many tasks as parts some would get several.
 SPARE = 3
 
@@ -160,22 +162,31 @@ def _block_rows(packed: pa.BinaryScalar) -> pa.RecordBatch:
         return reader.read_next_batch()
 
 
-def _spelled(texts: pa.Array, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Of a block: every symbol's text and string, the different strings by part, and where each part's begin."""
-    # Small pieces are spelled one by one, as that takes many times their size.
-    pieces = []
-    for chunk in text_chunks(texts):
-        text, code = spell(chunk, words(chunk))
-        pieces.append(((text + chunk.first).astype(np.int32), *distinct(code)))
-    text = np.concatenate([t for t, _, _ in pieces])
-    value, merged = distinct(np.concatenate([v for _, v, _ in pieces]))
-    begins = np.cumsum([0, *(len(v) for _, v, _ in pieces)])
-    where = np.concatenate([merged[i + w] for i, (_, _, w) in zip(begins.tolist(), pieces)])
-    part = (mix(split(value, SPREAD)[0]) % np.uint64(parts)).astype(np.int64)
+def _by_part(values: np.ndarray, part: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each value's place once they lie by part, the values in that order, and where each part's begin."""
+    part = part.astype(np.int64)
     order = np.argsort(part, kind="stable")
     place = np.empty(len(order), np.int32)
     place[order] = np.arange(len(order))
-    return text, place[where], value[order], np.searchsorted(part[order], np.arange(parts + 1))
+    return place, values[order], np.searchsorted(part[order], np.arange(parts + 1))
+
+
+def _spelled(texts: pa.Array, parts: int) -> tuple[Iterator[tuple[np.ndarray, np.ndarray]], np.ndarray, np.ndarray]:
+    """Of a block: every symbol's text and string in pieces of whole texts, the different strings by part, and where each part's begin."""
+    # Small pieces are spelled one by one, as that takes many times their size.
+    symbols, values, places = [], [], []
+    for chunk in text_chunks(texts, PIECE_BYTES):
+        text, code = spell(chunk, words(chunk))
+        symbols.append(np.bincount(text, minlength=len(chunk)))
+        value, place = distinct(code)
+        values.append(value)
+        places.append(place)
+    value, merged = distinct(np.concatenate(values))
+    place, value, cuts = _by_part(value, mix(split(value, SPREAD)[0]) % np.uint64(parts), parts)
+    own = np.split(place[merged], np.cumsum([len(v) for v in values])[:-1])
+    first = np.cumsum([0, *map(len, symbols)])
+    pieces = ((np.repeat(np.arange(i, i + len(n)), n), among[where]) for i, n, among, where in zip(first, symbols, own, places))
+    return pieces, value, cuts
 
 
 def _zip(values: np.ndarray) -> bytes:
@@ -216,22 +227,31 @@ def _all_levels(short: list[Level], code: np.ndarray, n: np.ndarray) -> list[Lev
     return [*short[:SPREAD], *levels(code[n > 0], n[n > 0])[SPREAD:]]
 
 
-def score_symbols(texts: DataFrame, parts: int) -> DataFrame:
+def _with_answers(blocks: DataFrame, answers: DataFrame, value: str, parts: int) -> DataFrame:
+    """Each block with its ``answers``, a list of ``n`` values packed in column ``value`` for every part."""
+    # Blocks and their answers are large, so that a task should get few of them.
+    answers = answers.repartition(SPARE * parts, "block").groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", "n", value))).alias("answers"))
+    return blocks.repartition(SPARE * parts, "block").join(answers, "block").select("rows", "answers")
+
+
+def score_symbols(blocks: DataFrame, parts: int) -> DataFrame:
     """``score`` of each ``key``: log10 probability of its text under a model of the training texts.
 
-    ``texts`` has ``key``, ``text`` and ``side``: 1 for texts that are counted, 2 for those held back
+    The rows in ``blocks`` have ``key``, ``text`` and ``side``: 1 for texts that are counted, 2 for those held back
     until the weights are learnt, 0 for those that aren't training text.
     """
-    context = texts.sparkSession.sparkContext
-    blocks = materialize(texts.select("key", "side", "text").mapInArrow(_blocks, "block long, rows binary"), "text-blocks")
+    context = blocks.sparkSession.sparkContext
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, packed in zip(batch.column("block"), batch.column("rows")):
                 rows = _block_rows(packed)
-                text, place, code, cuts = _spelled(rows.column("text"), parts)
-                side = rows.column("side").to_numpy().astype(np.int8)[text]
-                main, back = (np.bincount(place[side == k], minlength=len(code)).astype(np.int32) for k in (1, 2))
+                pieces, code, cuts = _spelled(rows.column("text"), parts)
+                side = rows.column("side").to_numpy()
+                main, back = np.zeros((2, len(code)), np.int32)
+                for text, place in pieces:
+                    for k, count in ((1, main), (2, back)):
+                        count += np.bincount(place[side[text] == k], minlength=len(code)).astype(np.int32)
                 rows = [(p, block.as_py(), j - i, *(_zip(c[i:j]) for c in (code, main, back))) for p, (i, j) in enumerate(zip(cuts[:-1], cuts[1:])) if j > i]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["part", "block", "n", "codes", "main", "back"])
 
@@ -277,86 +297,84 @@ def score_symbols(texts: DataFrame, parts: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["block", "part", "n", "chances"])
 
     answers = gathered.mapInArrow(answer, "block long, part long, n long, chances binary")
-    answers = answers.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", "n", "chances"))).alias("answers"))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for packed, answers in zip(batch.column("rows"), batch.column("answers")):
                 rows = _block_rows(packed)
-                text, place, _, _ = _spelled(rows.column("text"), parts)
+                pieces, _, _ = _spelled(rows.column("text"), parts)
                 value = np.concatenate([_unzip(a["chances"], a["n"], np.float64) for a in answers.as_py()])
-                yield pa.RecordBatch.from_arrays([rows.column("key"), pa.array(np.bincount(text, value[place], rows.num_rows))], ["key", "score"])
+                score = sum(np.bincount(text, value[place], rows.num_rows) for text, place in pieces)
+                yield pa.RecordBatch.from_arrays([rows.column("key"), pa.array(score)], ["key", "score"])
 
-    scores = blocks.join(answers, "block").select("rows", "answers").mapInArrow(add_up, "key long, score double")
+    scores = _with_answers(blocks, answers, "chances", parts).mapInArrow(add_up, "key long, score double")
     scores = materialize(scores.groupBy("key").agg(F.first("score").alias("score")), "scores")
-    discard(blocks, gathered, held_back)
+    discard(gathered, held_back)
     return scores
 
 
 #: Stands for the end of a text among the hashes of words.
 END_OF_TEXT = np.uint64(0x2545F4914F6CDD1D)
-SUMS = ["key", "log_sum", "known", "tokens", "copies"]
-PACKED = ["part", "words", "training", "keys", "step", "held", "n", "n_words", "n_keys", "n_pairs"]
 
 
-def _word_postings(parts: int):
-    """Which texts hold which words, packed by the part of all words that a task will count."""
+def _worded(texts: pa.Array, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Of a block: every token's text and word, the different words by part, and where each part's begin."""
+    # The words of small pieces are found one by one, as that takes many times their size.
+    pieces = [(piece.first, words(piece)) for piece in text_chunks(texts, PIECE_BYTES)]
+    text = np.concatenate((*(first + found.text for first, found in pieces), np.arange(len(texts))))
+    # The end of a text counts as a word of its own; its hash can't be that of a word by more than chance.
+    word, where = distinct(np.concatenate((*(found.hash for _, found in pieces), np.full(len(texts), END_OF_TEXT))))
+    place, word, cuts = _by_part(word, mix(word) % np.uint64(parts), parts)
+    return text, place[where], word, cuts
+
+
+def _merge_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give every block its words' counts in all training text; with block null, a part's different words and all tokens of training."""
+    for part, group in groupby(_rows(batches), itemgetter("part")):
+        rows = list(group)
+        sizes = [r["n"] for r in rows]
+        word, where = distinct(np.concatenate([_unzip(r["words"], r["n"], np.uint64) for r in rows]))
+        count = np.bincount(where, np.concatenate([_unzip(r["training"], r["n"], np.int32) for r in rows]), len(word)).astype(np.int64)
+        answers = [(r["block"], part, r["n"], _zip(count[own]), 0) for r, own in zip(rows, np.split(where, np.cumsum(sizes)[:-1]))]
+        answers.append((None, part, int((count > 0).sum()), None, int(count.sum())))
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*answers)], ["block", "part", "n", "counts", "tokens"])
+
+
+def score_words(blocks: DataFrame, parts: int) -> DataFrame:
+    """``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score`` of each ``key`` in ``blocks`` (see ``score_symbols``)."""
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, learns = batch.column("key").to_numpy(), batch.column("learns").to_numpy(zero_copy_only=False)
-            for chunk in text_chunks(batch.column("text"), 4 << 20):
-                found = words(chunk)
-                key, text = np.unique(keys[chunk.first : chunk.first + len(chunk)], return_inverse=True)
-                every = np.arange(len(chunk))
-                # The end of a text counts as a word of its own; its hash can't be that of a word by more than chance.
-                word, where = distinct(np.concatenate((found.hash, np.full(len(chunk), END_OF_TEXT))))
-                owner = np.concatenate((found.text, every))
-                training = np.bincount(where, learns[chunk.first + owner], len(word)).astype(np.int64)
-                pair, n = np.unique(where.astype(np.int64) * len(key) + text[owner], return_counts=True)
-                part = (mix(word) % np.uint64(parts)).astype(np.int64)
-                order = np.argsort(part[pair // len(key)], kind="stable")
-                pair, n = pair[order], n[order]
-                cuts = np.searchsorted(part[pair // len(key)], np.arange(parts + 1))
-                rows = []
-                for p in np.flatnonzero(np.diff(cuts)):
-                    own = slice(cuts[p], cuts[p + 1])
-                    kinds, kind = np.unique(pair[own] // len(key), return_inverse=True)
-                    owners, held = np.unique(pair[own] % len(key), return_inverse=True)
-                    step = np.diff(kind, prepend=0)
-                    columns = (word[kinds], training[kinds], key[owners], step.astype(np.uint8), held.astype(np.int32), n[own].astype(np.int32))
-                    rows.append((int(p), *(pa.compress(c.tobytes(), "zstd", asbytes=True) for c in columns), *map(len, (kinds, owners, held))))
-                if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], PACKED)
-
-    return pack
-
-
-def _unpack(row: dict) -> list[np.ndarray]:
-    kinds = {
-        "words": (np.uint64, "n_words"), "training": (np.int64, "n_words"),
-        "keys": (np.int64, "n_keys"), "step": (np.uint8, "n_pairs"), "held": (np.int32, "n_pairs"), "n": (np.int32, "n_pairs"),
-    }
-    return [np.frombuffer(pa.decompress(row[c], row[size] * np.dtype(t).itemsize, "zstd"), t) for c, (t, size) in kinds.items()]
-
-
-def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per text the sums over its words; with key null, the different words and all tokens of training."""
-    for _, group in groupby(_rows(batches), itemgetter("part")):
-        blocks = [_unpack(row) for row in group]
-        word, where = distinct(np.concatenate([b[0] for b in blocks]))
-        count = np.bincount(where, np.concatenate([b[1] for b in blocks]), len(word))
-        sums, at = [], 0
-        for kinds, _, key, step, held, n in blocks:
-            own = where[at : at + len(kinds)][np.cumsum(step.astype(np.int64))]
-            at += len(kinds)
-            values = (n * np.log10(count[own] + 0.5), n * (count[own] > 0), n, n * (word[own] == END_OF_TEXT))
-            sums.append((key, *(np.bincount(held, v, len(key)) for v in values)))
-        key, *values = (np.concatenate(c) for c in zip(*sums))
-        key, where = np.unique(key, return_inverse=True)
-        yield pa.RecordBatch.from_arrays([pa.array(key), *(pa.array(np.bincount(where, v, len(key))) for v in values)], SUMS)
-        whole = [pa.array([float(v)]) for v in ((count > 0).sum(), count.sum(), 0, 0)]
-        yield pa.RecordBatch.from_arrays([pa.array([None], pa.int64()), *whole], SUMS)
+            for block, packed in zip(batch.column("block"), batch.column("rows")):
+                rows = _block_rows(packed)
+                text, place, word, cuts = _worded(rows.column("text"), parts)
+                learns = rows.column("side").to_numpy() > 0
+                training = np.bincount(place[learns[text]], minlength=len(word)).astype(np.int32)
+                found = [(p, block.as_py(), j - i, _zip(word[i:j]), _zip(training[i:j])) for p, (i, j) in enumerate(zip(cuts[:-1], cuts[1:])) if j > i]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], ["part", "block", "n", "words", "training"])
+
+    counted = blocks.mapInArrow(count, "part long, block long, n long, words binary, training binary")
+    merged = counted.repartition(SPARE * parts, "part").sortWithinPartitions("part").mapInArrow(_merge_words, "block long, part long, n long, counts binary, tokens long")
+    merged = materialize(merged, "word-counts")
+    different, total = (int(x or 0) for x in merged.where("block is null").agg(F.sum("n"), F.sum("tokens")).first())
+    floor = float(np.log10(total + 0.5 * (different + 1)))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for packed, answers in zip(batch.column("rows"), batch.column("answers")):
+                rows = _block_rows(packed)
+                text, place, _, _ = _worded(rows.column("text"), parts)
+                count = np.concatenate([_unzip(a["counts"], a["n"], np.int64) for a in answers.as_py()])
+                n, known = np.bincount(text), np.bincount(text[count[place] > 0], minlength=rows.num_rows)
+                base = np.bincount(text, np.log10(count + 0.5)[place]) - floor * n
+                yield pa.RecordBatch.from_arrays([rows.column("key"), *map(pa.array, (n, known, base))], ["key", "n_tokens", "n_known", "base_score"])
+
+    answered = _with_answers(blocks, merged.where("block is not null"), "counts", parts)
+    found = answered.mapInArrow(add_up, "key long, n_tokens long, n_known long, base_score double")
+    # Copies of a text have one key and the same values.
+    found = materialize(found.groupBy("key").agg(*(F.first(c).alias(c) for c in found.columns[1:])), "word-scores")
+    discard(merged)
+    return found.withColumn("train_tokens", F.lit(total).cast("long"))
 
 
 def score_texts(df: DataFrame, learns: Column, text: str = "text") -> DataFrame:
@@ -376,21 +394,10 @@ def score_texts(df: DataFrame, learns: Column, text: str = "text") -> DataFrame:
     )
     parts = max(1, -(-(rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES))
     side = F.when(~F.col("learns"), 0).when(F.pmod(F.xxhash64("text"), F.lit(10)) == 0, 2).otherwise(1).cast("long")
-    scores = score_symbols(rows.select("key", "text", side.alias("side")), parts)
-    kinds = {"part": "long"} | {c: "long" if c.startswith("n_") else "binary" for c in PACKED[1:]}
-    packed = rows.select("key", F.col("learns").cast("long").alias("learns"), "text").mapInArrow(
-        _word_postings(parts), ", ".join(f"{c} {kind}" for c, kind in kinds.items())
-    )
-    sums = packed.repartition(SPARE * parts, "part").sortWithinPartitions("part").mapInArrow(_add_up, ", ".join(f"{c} {'long' if c == 'key' else 'double'}" for c in SUMS))
-    sums = materialize(sums.groupBy("key").agg(*(F.sum(c).alias(c) for c in SUMS[1:])), "word-sums")
-    distinct, tokens = sums.where("key is null").select("log_sum", "known").first() or (0.0, 0.0)
-    floor = float(np.log10(tokens + 0.5 * (distinct + 1)))
-    # Copies of a text have one key, so their sums are divided by the number of copies.
-    each = {c: F.col(c) / F.col("copies") for c in SUMS[1:-1]}
-    counted = sums.where("key is not null").select(
-        "key", F.round(each["tokens"]).cast("long").alias("n_tokens"), F.round(each["known"]).cast("long").alias("n_known"),
-        F.lit(int(tokens)).cast("long").alias("train_tokens"), (each["log_sum"] - floor * each["tokens"]).alias("base_score"),
-    )
+    texts = rows.select("key", side.alias("side"), "text")
+    blocks = materialize(texts.mapInArrow(_blocks, "block long, rows binary"), "text-blocks")
+    counted, scores = score_words(blocks, parts), score_symbols(blocks, parts)
+    discard(blocks)
     return rows.select("row", "key").join(counted, "key").join(scores, "key").select("row.*", *added)
 
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import hashlib
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -127,6 +129,37 @@ def test_word_probabilities_equal_brute_force(docs, texts):
     assert all(r.score < 0 for r in found)
 
 
+def test_many_parts_give_the_same_scores_from_few_rows(spark, monkeypatch):
+    chosen = np.random.default_rng(8).choice(WORDS, (400, 50))
+    frame = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(chosen)], "doc_id long, text string").coalesce(1)
+    stored, materialize = {}, language_model.materialize
+
+    def counting(df, name):
+        result = materialize(df, name)
+        stored[name] = result.count()
+        return result
+
+    monkeypatch.setattr(language_model, "materialize", counting)
+    found = []
+    for size in (language_model.PART_BYTES, 4000):
+        monkeypatch.setattr(language_model, "PART_BYTES", size)
+        found.append(language_model.score_texts(frame, F.col("doc_id") % 5 != 1).drop("text").orderBy("doc_id").toPandas().to_numpy())
+    assert np.allclose(*found, rtol=1e-9)
+    # Parts pass counts on by block of texts, not by text.
+    assert stored["word-counts"] < 100
+
+
+def test_finding_words_takes_little_memory():
+    chosen = np.random.default_rng(9).choice(WORDS, (2000, 300))
+    texts = pa.array([" ".join(words) for words in chosen])
+    language_model._worded(texts, 3)
+    tracemalloc.start()
+    language_model._worded(texts, 3)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20 * texts.nbytes
+
+
 def test_text_probabilities_equal_brute_force(spark):
     """Mixed estimates of every context length, written with dictionaries and loops."""
     rows = [(i, prose(int(n)), i % 4 != 0) for i, n in enumerate(SEED.integers(1, 120, 60))] + [(60, "", False), (61, None, True), (62, "Zz \t zz", False)]
